@@ -195,7 +195,7 @@ def typed_order_scan(feed: DataFrame) -> DataFrame:
     )
 
 
-def _typed_for_cleaning(df: DataFrame) -> DataFrame:
+def parse_feed_fields(df: DataFrame) -> DataFrame:
     """Parse the fields cleaning judges; other columns pass through unchanged."""
     replacements = {
         "order_date": _parsed_date(df),
@@ -233,7 +233,7 @@ def _ensure_columns(df: DataFrame, names: list[str]) -> DataFrame:
 
 def validate_and_price(first_records: DataFrame) -> DataFrame:
     """Steps 2 to 5 of cleaning, applied to rows already reduced by keep-first."""
-    typed = _typed_for_cleaning(_ensure_columns(first_records, [ORDER_KEY, "customer_id", "product_id"]))
+    typed = parse_feed_fields(_ensure_columns(first_records, [ORDER_KEY, "customer_id", "product_id"]))
     valid = typed.filter(reject_reason().isNull())
     priced = valid.withColumn(
         "revenue", revenue_expr(F.col("quantity"), F.col("unit_price"), F.col("discount_pct"))

@@ -24,6 +24,7 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -34,6 +35,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    ship_package(spark)
     return spark
 
 
@@ -52,3 +54,28 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, as ``--py-files`` would.
+
+    Grouped pandas steps pickle references to functions of this package, so
+    workers must be able to import it. When the package is already installed
+    on every node this is unnecessary but harmless. Runs once per context.
+    """
+    import os
+    import shutil
+
+    app_id = spark.sparkContext.applicationId
+    if app_id in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="storelens-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "storelens"), "zip", root_dir=os.path.dirname(package_dir), base_dir="storelens"
+    )
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app_id)
