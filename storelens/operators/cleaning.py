@@ -12,10 +12,11 @@ The order feed arrives with text dates and numbers, repeated order ids
 4. keep rows whose quantity and unit price exceed zero;
 5. recompute revenue in cents.
 
-Keep-first is planned to survive skew: the smallest ``feed_seq`` per order id
-is a map-side-combined aggregate over two longs, and the full feed is then
-joined back on ``(order_id, feed_seq)``, a nearly unique key, so even a hot
-or NULL order id never lands in one task.
+Keep-first is planned to survive skew: it is one aggregate per order id that
+Spark combines map-side before the shuffle, so a hot or NULL order id
+arrives as one row per task. The reject report, which must keep every row,
+joins the feed back to its first sequence numbers on ``(order_id, feed_seq)``,
+a nearly unique key.
 """
 
 from __future__ import annotations
@@ -111,10 +112,18 @@ def dedup_keep_first(df: DataFrame, key: str = ORDER_KEY, order_by: str = SEQUEN
 
     All columns are returned raw and unchanged. The result depends only on
     ``order_by`` (``feed_seq``), not on file order or partitioning.
+
+    Planned as a single aggregate: the minimum of (order_by, other columns)
+    per key. Spark combines it map-side before the one shuffle, so a hot or
+    NULL key is reduced to one row per task before it travels, and the sort
+    behind the aggregate spills instead of holding a group in memory. Exact
+    copies are identical, so the tie among them is immaterial.
     """
-    marked = mark_first_records(df, key, order_by)
-    keep = marked.filter(F.col(_FIRST) & (F.col(_COPY) == 1))
-    return keep.drop(_FIRST, _COPY, _ORDINAL)
+    df, seq = _with_arrival(df, order_by)
+    rest = [c for c in df.columns if c not in (key, seq)]
+    first = df.groupBy(key).agg(F.min(F.struct(seq, *rest)).alias("_first"))
+    kept = first.select(key, *[F.col(f"_first.{c}").alias(c) for c in (seq, *rest)])
+    return kept.select(*[c for c in df.columns if c != _ORDINAL])
 
 
 def coerce_dates(feed: DataFrame) -> DataFrame:

@@ -144,6 +144,9 @@ _CSV_OPTIONS = {
 }
 
 
+_NULL_SENTINEL = "\u0000"
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a CSV folder with a header row, replacing any earlier export.
 
@@ -159,7 +162,10 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType = CLEAN_ORDERS_SCHEMA) -> DataFrame:
     """Read an exported CSV folder by header name into the given types."""
-    reader = spark.read.option("inferSchema", "false")
+    # Writers leave NULL as an unquoted empty field and write an empty string
+    # as "". The reader's NULL token is set to a value no field holds, so the
+    # unquoted empty field maps to NULL and the quoted one stays "".
+    reader = spark.read.option("inferSchema", "false").option("nullValue", _NULL_SENTINEL).option("emptyValue", "")
     for key, value in _CSV_OPTIONS.items():
         if key != "emptyValue":
             reader = reader.option(key, value)
