@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Surrounding whitespace that upstream exports leave around values.
-_EDGE_BLANKS = r"^\s+|\s+$"
+_BLANKS = " \t\n\r\f\u000b"
 
 # The three accepted timestamp layouts: a date, or a date and a time joined
 # by a blank or by 'T'. Hours run 00-23; the calendar check is left to the cast.
@@ -29,8 +29,8 @@ _INF = float("inf")
 
 
 def strip_blanks(col: Column) -> Column:
-    """Remove leading and trailing whitespace."""
-    return F.regexp_replace(col, _EDGE_BLANKS, "")
+    """Remove leading and trailing whitespace (blanks, tabs, line breaks)."""
+    return F.trim(col, F.lit(_BLANKS))
 
 
 def parse_timestamp_text(col: Column) -> Column:
@@ -45,8 +45,9 @@ def parse_timestamp_text(col: Column) -> Column:
 
 def parse_number_text(col: Column) -> Column:
     """Parse decimal text into a finite double, else NULL."""
-    value = F.when(strip_blanks(col).rlike(NUMBER_TEXT), strip_blanks(col).try_cast("double"))
-    return F.when(F.abs(value) < F.lit(_INF), value)
+    text = strip_blanks(col)
+    value = text.try_cast("double")
+    return F.when(text.rlike(NUMBER_TEXT) & (F.abs(value) < F.lit(_INF)), value)
 
 
 def as_timestamp(col: Column, dtype: T.DataType) -> Column:

@@ -318,3 +318,49 @@ def region_monthly_kpis(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .withColumn("avg_order_value", round_half_even(F.col("revenue") / F.col("orders"), 2))
         .orderBy("region", "month")
     )
+
+
+def status_mix_monthly(orders: DataFrame) -> DataFrame:
+    """Orders and revenue per month and status, with each status' share of the month's orders.
+
+    Every clean order counts here, whatever its status, so cancellation and
+    return rates can be read next to the completed-order KPIs. Status is
+    grouped exactly as stored.
+    """
+    per_status = orders.groupBy(order_month().alias("month"), "status").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(to_cents(F.col("revenue"))).alias("_cents")
+    )
+    month_total = F.sum("orders").over(Window.partitionBy("month"))
+    return per_status.select(
+        "month",
+        "status",
+        F.col("orders").cast("long").alias("orders"),
+        cents_to_money(F.col("_cents")).alias("revenue"),
+        (F.col("orders") / month_total).cast("double").alias("order_share"),
+    ).orderBy("month", "status")
+
+
+def category_revenue_mix(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each catalog category's share of a month's completed revenue.
+
+    Orders are reduced to one row per product and month before the catalog
+    lookup; unknown products drop out, a NULL category is its own group.
+    Shares are NULL in a month whose total is 0.
+    """
+    per_product = (
+        completed_orders(orders)
+        .groupBy("product_id", order_month().alias("month"))
+        .agg(F.sum(to_cents(F.col("revenue"))).alias("_cents"))
+    )
+    per_category = (
+        per_product.join(catalog.select("product_id", "category"), "product_id", "inner")
+        .groupBy("category", "month")
+        .agg(F.sum("_cents").alias("_cents"))
+    )
+    month_total = F.sum("_cents").over(Window.partitionBy("month"))
+    return per_category.select(
+        "category",
+        "month",
+        cents_to_money(F.col("_cents")).alias("revenue"),
+        F.when(month_total != 0, F.col("_cents") / month_total).cast("double").alias("share"),
+    ).orderBy("month", "category")

@@ -15,7 +15,8 @@ _NUM_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
 def _strip(col: str) -> str:
-    return f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    # Blank, tab, line feed, carriage return, form feed and vertical tab.
+    return f"trim({col}, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
 
 
 def _ts(col: str) -> str:
@@ -533,3 +534,26 @@ WITH {CLEAN_ORDERS_CTE}
 SELECT CAST(order_date AS DATE) AS date, {_cents_sum('revenue')} AS revenue, count(*) AS orders
 FROM completed GROUP BY 1
 """
+
+STATUS_MIX_MONTHLY_SQL = f"""
+WITH {CLEAN_ORDERS_CTE},
+per_status AS (
+  SELECT strftime(order_date, '%Y-%m') AS month, status, count(*) AS orders, {_cents_sum('revenue')} AS revenue
+  FROM clean_orders GROUP BY 1, 2
+)
+SELECT month, status, orders, revenue, orders / sum(orders) OVER (PARTITION BY month) AS order_share
+FROM per_status
+"""
+
+CATEGORY_REVENUE_MIX_SQL = f"""
+WITH {CLEAN_ORDERS_CTE},
+per_category AS (
+  SELECT p.category, strftime(o.order_date, '%Y-%m') AS month,
+         CAST(sum(CAST(round_even(o.revenue * 100, 0) AS BIGINT)) AS BIGINT) AS cents
+  FROM completed o JOIN product_catalog p ON o.product_id = p.product_id
+  GROUP BY 1, 2
+)
+SELECT category, month, cents / 100.0 AS revenue,
+       CASE WHEN sum(cents) OVER (PARTITION BY month) <> 0 THEN cents / sum(cents) OVER (PARTITION BY month) END AS share
+FROM per_category
+"""

@@ -188,6 +188,14 @@ def region_monthly_kpis(spark, base_dir):
     return kpis.region_monthly_kpis(_clean(spark, base_dir), _customers(spark, base_dir))
 
 
+def status_mix_monthly(spark, base_dir):
+    return kpis.status_mix_monthly(_clean(spark, base_dir))
+
+
+def category_revenue_mix(spark, base_dir):
+    return kpis.category_revenue_mix(_clean(spark, base_dir), _catalog(spark, base_dir))
+
+
 # ---------------------------------------------------------------- series
 
 

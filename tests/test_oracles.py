@@ -33,6 +33,8 @@ CASES = {
     "data_quality_summary": SQL.DATA_QUALITY_SUMMARY_SQL,
     "category_monthly_kpis": SQL.CATEGORY_MONTHLY_KPIS_SQL,
     "region_monthly_kpis": SQL.REGION_MONTHLY_KPIS_SQL,
+    "status_mix_monthly": SQL.STATUS_MIX_MONTHLY_SQL,
+    "category_revenue_mix": SQL.CATEGORY_REVENUE_MIX_SQL,
     "daily_revenue": SQL.DAILY_REVENUE_SQL,
     "daily_series": SQL.DAILY_SERIES_SQL,
     "lag_calendar_features": SQL.LAG_CALENDAR_FEATURES_SQL,
