@@ -56,7 +56,8 @@ class IncrementalOrderLoad:
         ledger = self._ledger()
         if ledger is None:
             return []
-        return [r["day"] for r in ledger.select("day").distinct().orderBy("day").collect()]
+        days = ledger.filter(F.col("day").isNotNull()).select("day").distinct().orderBy("day")
+        return [r["day"] for r in days.collect()]
 
     def _committed_ids(self) -> list[int]:
         ledger = self._ledger()
@@ -117,24 +118,54 @@ class IncrementalOrderLoad:
             (F.col("ingested_at") >= F.lit(str(lo)).cast("timestamp_ntz"))
             & (F.col("ingested_at") < F.lit(str(hi)).cast("timestamp_ntz"))
             & self.delivery_day().isin([str(d) for d in days])
-        ).filter(F.col("order_id").isNotNull())
-        firsts = dedup_keep_first(batch)
-        decided_before = self.decided_ids().select("order_id")
-        new_firsts = firsts.join(decided_before, "order_id", "left_anti").checkpoint(eager=True)
-
-        accepted = validate_and_price(new_firsts).select(*[f.name for f in CLEAN_ORDERS_SCHEMA.fields])
-        accepted.write.mode("overwrite").parquet(f"{self.root}/orders/commit={commit_id}")
-
-        inserted = self.spark.read.parquet(f"{self.root}/orders/commit={commit_id}").select(
-            "order_id", F.lit(True).alias("_ok")
         )
-        decided = new_firsts.select("order_id").join(inserted, "order_id", "left").select(
-            "order_id", F.col("_ok").isNotNull().alias("accepted")
-        )
-        decided.write.mode("overwrite").parquet(f"{self.root}/decided/commit={commit_id}")
+        self.commit_records(batch, commit_id, days)
 
-        ledger = self.spark.createDataFrame([(commit_id, d) for d in days], _LEDGER_SCHEMA)
+    def _finished(self, folder: str) -> bool:
+        try:
+            self.spark.read.text(f"{folder}/_SUCCESS")
+            return True
+        except AnalysisException:
+            return False
+
+    def commit_records(
+        self,
+        records: DataFrame,
+        commit_id: int,
+        days: list[dt.date] | None = None,
+        keep_finished_writes: bool = False,
+    ) -> bool:
+        """Apply one batch of raw feed records as commit ``commit_id``.
+
+        Returns False when the commit is already in the ledger. With
+        ``keep_finished_writes`` a folder whose write completed before a stop
+        is kept rather than rewritten, so files a downstream reader may have
+        seen are never replaced (the batch's content is the same on replay).
+        """
+        if commit_id in set(self._committed_ids()):
+            return False
+        orders_dir = f"{self.root}/orders/commit={commit_id}"
+        decided_dir = f"{self.root}/decided/commit={commit_id}"
+        reuse = keep_finished_writes and self._finished(orders_dir) and self._finished(decided_dir)
+        if not reuse:
+            firsts = dedup_keep_first(records.filter(F.col("order_id").isNotNull()))
+            # Ids of this batch decided earlier: the decided table is probed with
+            # the batch's ids, which Spark broadcasts when they are small.
+            seen = self.decided_ids().select("order_id").join(firsts.select("order_id"), "order_id", "left_semi")
+            new_firsts = firsts.join(seen, "order_id", "left_anti").checkpoint(eager=True)
+
+            accepted = validate_and_price(new_firsts).select(*[f.name for f in CLEAN_ORDERS_SCHEMA.fields])
+            accepted.write.mode("overwrite").parquet(orders_dir)
+            inserted = self.spark.read.parquet(orders_dir).select("order_id", F.lit(True).alias("_ok"))
+            decided = new_firsts.select("order_id").join(inserted, "order_id", "left").select(
+                "order_id", F.col("_ok").isNotNull().alias("accepted")
+            )
+            decided.write.mode("overwrite").parquet(decided_dir)
+
+        entries = [(commit_id, d) for d in days] if days else [(commit_id, None)]
+        ledger = self.spark.createDataFrame(entries, _LEDGER_SCHEMA)
         ledger.coalesce(1).write.mode("append").json(f"{self.root}/ledger")
+        return True
 
 
 __all__ = ["IncrementalOrderLoad"]

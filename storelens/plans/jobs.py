@@ -437,25 +437,26 @@ def _stream_paths(spark, base_dir):
 
 
 def stream_clean_orders(spark, base_dir):
-    sink, checkpoints = _stream_paths(spark, base_dir)
+    state, checkpoints = _stream_paths(spark, base_dir)
     feed = streaming.read_feed_stream(spark, raw_table_paths(base_dir)["order_feed"])
-    streaming.start_clean_orders(feed, sink, f"{checkpoints}/clean").awaitTermination()
-    return streaming.read_clean_sink(spark, sink)
+    streaming.start_clean_orders(feed, state, f"{checkpoints}/clean").awaitTermination()
+    return streaming.read_clean_sink(spark, state)
 
 
 def stream_daily_revenue(spark, base_dir):
-    sink, checkpoints = _stream_paths(spark, base_dir)
+    state, checkpoints = _stream_paths(spark, base_dir)
     stream_clean_orders(spark, base_dir)
-    result = f"{sink}_daily_revenue"
-    streaming.start_daily_revenue(streaming.read_clean_stream(spark, sink), result, f"{checkpoints}/daily").awaitTermination()
+    result = f"{state}_daily_revenue"
+    streaming.start_daily_revenue(streaming.read_clean_stream(spark, state), result, f"{checkpoints}/daily").awaitTermination()
     return streaming.read_daily_revenue(spark, result)
 
 
 def stream_monthly_kpis(spark, base_dir):
-    sink, checkpoints = _stream_paths(spark, base_dir)
+    state, checkpoints = _stream_paths(spark, base_dir)
     stream_clean_orders(spark, base_dir)
-    result = f"{sink}_monthly_kpis"
-    streaming.start_monthly_kpis(streaming.read_clean_stream(spark, sink), result, f"{checkpoints}/monthly").awaitTermination()
+    result = f"{state}_monthly_kpis"
+    for query in streaming.start_monthly_kpis(streaming.read_clean_stream(spark, state), result, f"{checkpoints}/monthly"):
+        query.awaitTermination()
     return streaming.read_monthly_kpis(spark, result)
 
 

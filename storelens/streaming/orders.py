@@ -3,91 +3,45 @@
 The raw feed arrives as a stream in delivery order. Three checkpointed
 queries build on one another:
 
-1. ``start_clean_orders``: every record is parsed and judged as it arrives;
-   the first record of an order id decides that order. A stateful operator
-   keyed by order id remembers decided ids, so later records and redelivered
-   copies are ignored. Valid first records are appended once to a Parquet
-   sink; the file sink's own log makes the append exactly-once across
-   restarts.
-2. ``start_daily_revenue``: reads the clean sink as a stream and keeps a
+1. ``start_clean_orders``: each micro-batch is judged by the first-record
+   rule: within the batch, the smallest ``feed_seq`` per order id; against
+   history, order ids already decided are skipped. New valid first records
+   are appended to the clean-orders folder, and every newly decided id to the
+   decided-ids folder, under the micro-batch id; a ledger row, written last,
+   marks the micro-batch applied. Spark's checkpoint replays a micro-batch
+   that did not finish; the ledger makes the replay a no-op, and files written
+   completely before a stop are kept as they are. All of it runs as Spark
+   batch operators on the micro-batch (no per-key Python), so the cost of a
+   micro-batch is its own records plus one probe of the decided ids.
+2. ``start_daily_revenue``: reads the clean orders as a stream and keeps a
    running per-day sum and count in Spark's state store. Late records update
    their day; there is no watermark, because the state is one row per
    calendar day.
-3. ``start_monthly_kpis``: reads the clean sink as a stream; a stateful step
-   keyed by (month, customer) marks a customer's first completed order of a
-   month, so the per-month sum of those marks is an exact distinct count
-   across micro-batches. Growth and averages are derived when reading.
-
-The two aggregating queries write their whole (small, calendar-bounded)
-result table on every micro-batch, replacing the previous one.
+3. ``start_monthly_kpis``: two aggregations over the clean-order stream, each
+   with checkpointed state: per-month totals (revenue, units, orders; every
+   clean order arrives once, so a row count is a distinct order count), and
+   per-month distinct customers from a streaming deduplication of (month,
+   customer) pairs, which stays exact across micro-batches. Reading joins the
+   two small month tables and derives averages and growth.
+
+The aggregating queries write their whole (small, calendar-bounded) result
+table on every micro-batch, replacing the previous one.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from storelens.functions.money import cents_to_money, round_half_even, to_cents
-from storelens.operators.cleaning import CLEAN_COLUMNS, parse_feed_fields, reject_reason, revenue_expr
 from storelens.operators.kpis import is_completed, order_month, with_growth
+from storelens.plans.incremental import IncrementalOrderLoad
 from storelens.sources.published import CLEAN_ORDERS_SCHEMA
 from storelens.sources.raw import ORDER_FEED_SCHEMA, conform
 
-_JUDGED_SCHEMA = T.StructType([*CLEAN_ORDERS_SCHEMA.fields, T.StructField("_reason", T.StringType())])
-_SEEN_STATE = T.StructType([T.StructField("decided", T.BooleanType())])
-
-
-def _judge(feed: DataFrame) -> DataFrame:
-    """Parse a raw record stream and attach its rejection reason (NULL = valid)."""
-    typed = parse_feed_fields(conform(feed, ORDER_FEED_SCHEMA))
-    priced = typed.withColumn(
-        "revenue", revenue_expr(F.col("quantity"), F.col("unit_price"), F.col("discount_pct"))
-    )
-    return priced.select(*CLEAN_COLUMNS, reject_reason().alias("_reason"))
-
-
-def _decide_first(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit an order's first record the first time the order is seen, else nothing."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    state.update((True,))
-    first = None
-    for pdf in batches:
-        row = pdf.iloc[[int(pdf["feed_seq"].to_numpy().argmin())]]
-        if first is None or row["feed_seq"].iat[0] < first["feed_seq"].iat[0]:
-            first = row
-    yield first
-
-
-def first_records(feed: DataFrame) -> DataFrame:
-    """Streaming first record of every order id, judged; later records dropped.
-
-    Records without an order id can never be valid and are skipped before
-    the stateful step, so they cannot pile up under one key.
-    """
-    judged = _judge(feed).filter(F.col("order_id").isNotNull())
-    return judged.groupBy("order_id").applyInPandasWithState(
-        _decide_first,
-        outputStructType=_JUDGED_SCHEMA,
-        stateStructType=_SEEN_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
-def clean_order_stream(feed: DataFrame) -> DataFrame:
-    """Streaming clean orders: each valid first record, once."""
-    return first_records(feed).filter(F.col("_reason").isNull()).drop("_reason")
-
 
 def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The raw order feed as a stream of Parquet files, oldest file first.
@@ -103,19 +57,35 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None
     return reader.parquet(path)
 
 
-def start_clean_orders(feed: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each new valid order once to a Parquet sink that survives restarts."""
-    writer = clean_order_stream(feed).writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.outputMode("append").start(sink)
+class _ApplyMicroBatch:
+    """foreachBatch handler: one ledgered, insert-only commit per micro-batch."""
+
+    def __init__(self, state_root: str):
+        self.state_root = state_root
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        loader = IncrementalOrderLoad(batch.sparkSession, self.state_root)
+        loader.commit_records(conform(batch, ORDER_FEED_SCHEMA), int(batch_id), keep_finished_writes=True)
+
+
+def _trigger(writer, available_now: bool):
+    return writer.trigger(availableNow=True) if available_now else writer
 
 
-def read_clean_stream(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.readStream.schema(CLEAN_ORDERS_SCHEMA).parquet(sink)
+def start_clean_orders(feed: DataFrame, state_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Clean the feed stream into ``state_root``; each valid order is appended once."""
+    writer = feed.writeStream.foreachBatch(_ApplyMicroBatch(state_root)).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
 
 
-def read_clean_sink(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.schema(CLEAN_ORDERS_SCHEMA).parquet(sink)
+def read_clean_sink(spark: SparkSession, state_root: str) -> DataFrame:
+    """The clean orders of every applied micro-batch."""
+    return IncrementalOrderLoad(spark, state_root).loaded_orders()
+
+
+def read_clean_stream(spark: SparkSession, state_root: str) -> DataFrame:
+    """The clean orders as a stream: the files of each micro-batch, once."""
+    return spark.readStream.schema(CLEAN_ORDERS_SCHEMA).parquet(f"{state_root}/orders/commit=*/*.parquet")
 
 
 def _replace_table(path: str):
@@ -125,6 +95,15 @@ def _replace_table(path: str):
     return write
 
 
+def _start_complete(result: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = (
+        result.writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(_replace_table(path))
+    )
+    return _trigger(writer, available_now).start()
+
+
 def start_daily_revenue(clean: DataFrame, result: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Completed revenue and order count per order day, kept in checkpointed state."""
     daily = (
@@ -132,13 +111,7 @@ def start_daily_revenue(clean: DataFrame, result: str, checkpoint: str, availabl
         .groupBy(F.to_date("order_date").alias("date"))
         .agg(F.sum(to_cents(F.col("revenue"))).alias("_cents"), F.count(F.lit(1)).alias("orders"))
     )
-    writer = (
-        daily.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_table(result))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start_complete(daily, result, checkpoint, available_now)
 
 
 def read_daily_revenue(spark: SparkSession, result: str) -> DataFrame:
@@ -147,72 +120,35 @@ def read_daily_revenue(spark: SparkSession, result: str) -> DataFrame:
     ).orderBy("date")
 
 
-_MARK_SCHEMA = T.StructType(
-    [
-        T.StructField("month", T.StringType()),
-        T.StructField("new_customer", T.LongType()),
-        T.StructField("cents", T.LongType()),
-        T.StructField("units", T.DoubleType()),
-        T.StructField("orders", T.LongType()),
-    ]
-)
-_CUSTOMER_MONTH_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def _mark_new_customer(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """One row per (month, customer) and micro-batch; new_customer is 1 only the first time."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    new = 0 if state.exists else 1
-    state.update((True,))
-    yield pd.DataFrame(
-        {
-            "month": [key[0]],
-            "new_customer": [new],
-            "cents": [int(rows["_cents"].sum())],
-            "units": [float(rows["quantity"].sum())],
-            "orders": [int(len(rows))],
-        }
-    )
-
-
-def start_monthly_kpis(clean: DataFrame, result: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Monthly completed revenue, units, orders and exact distinct customers, streaming.
-
-    Each clean order arrives once, so counting rows counts distinct orders.
-    """
+def start_monthly_kpis(
+    clean: DataFrame, result: str, checkpoint: str, available_now: bool = True
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Monthly totals and exact distinct customers, as two checkpointed aggregations."""
     sales = clean.filter(is_completed()).select(
         order_month().alias("month"), "customer_id", "quantity", to_cents(F.col("revenue")).alias("_cents")
     )
-    marked = sales.groupBy("month", "customer_id").applyInPandasWithState(
-        _mark_new_customer,
-        outputStructType=_MARK_SCHEMA,
-        stateStructType=_CUSTOMER_MONTH_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    totals = sales.groupBy("month").agg(
+        F.sum("_cents").alias("_cents"), F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("orders")
     )
-    monthly = marked.groupBy("month").agg(
-        F.sum("cents").alias("_cents"),
-        F.sum("units").alias("units"),
-        F.sum("orders").alias("orders"),
-        F.sum("new_customer").alias("customers"),
+    buyers = sales.select("month", "customer_id").dropDuplicates(["month", "customer_id"]).groupBy("month").agg(
+        F.count(F.lit(1)).alias("customers")
     )
-    writer = (
-        monthly.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_table(result))
+    return (
+        _start_complete(totals, f"{result}/totals", f"{checkpoint}/totals", available_now),
+        _start_complete(buyers, f"{result}/customers", f"{checkpoint}/customers", available_now),
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
 
 
 def read_monthly_kpis(spark: SparkSession, result: str) -> DataFrame:
-    """The streamed monthly totals with average order value and growth added."""
-    base = spark.read.parquet(result).select(
+    """The streamed monthly totals with distinct customers, average order value and growth."""
+    totals = spark.read.parquet(f"{result}/totals")
+    buyers = spark.read.parquet(f"{result}/customers")
+    base = totals.join(buyers, "month", "left").select(
         "month",
         cents_to_money(F.col("_cents")).alias("revenue"),
         F.col("units").cast("double").alias("units"),
         F.col("orders").cast("long").alias("orders"),
-        F.col("customers").cast("long").alias("customers"),
+        F.coalesce(F.col("customers"), F.lit(0)).cast("long").alias("customers"),
     ).withColumn("avg_order_value", round_half_even(F.col("revenue") / F.col("orders"), 2))
     return with_growth(base).select(
         "month", "revenue", "units", "orders", "customers", "avg_order_value", "mom_growth_pct"

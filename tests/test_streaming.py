@@ -35,5 +35,6 @@ def test_stream_survives_restart_and_matches_batch(spark, scratch, sf_small):
     daily = S.read_daily_revenue(spark, f"{scratch}/daily").select("date", "revenue")
     assert rows(daily) == rows(TS.daily_revenue(expected))
 
-    S.start_monthly_kpis(S.read_clean_stream(spark, sink), f"{scratch}/monthly", f"{scratch}/ck_monthly").awaitTermination()
+    for query in S.start_monthly_kpis(S.read_clean_stream(spark, sink), f"{scratch}/monthly", f"{scratch}/ck_monthly"):
+        query.awaitTermination()
     assert rows(S.read_monthly_kpis(spark, f"{scratch}/monthly")) == rows(K.monthly_kpis(expected))
