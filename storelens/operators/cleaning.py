@@ -21,6 +21,8 @@ a nearly unique key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -252,14 +254,28 @@ def validate_and_price(first_records: DataFrame) -> DataFrame:
     return priced.select(*ordered, *extra)
 
 
-def clean_orders(feed: DataFrame, key: str = ORDER_KEY, order_by: str = SEQUENCE) -> DataFrame:
+# Columns the cleaning rules read; everything else only passes through.
+RULE_COLUMNS = ("order_id", "customer_id", "product_id", "order_date", "quantity", "unit_price", "discount_pct", "feed_seq")
+
+
+def clean_orders(
+    feed: DataFrame, key: str = ORDER_KEY, order_by: str = SEQUENCE, keep: Sequence[str] | None = None
+) -> DataFrame:
     """The clean order table: one row per surviving order id.
 
     status, selling_price, region_hint, ingested_at and feed_seq pass through
     unchanged; status is not normalised and foreign keys are not checked.
     Works on any table that has the columns it judges, so narrow inputs
     (without status or feed_seq, say) clean the same way.
+
+    ``keep`` names the pass-through columns a caller needs (all by default).
+    Naming them lets the scan skip the others: keep-first carries every
+    column it is given through its aggregate, where the optimizer cannot
+    prune them.
     """
+    if keep is not None:
+        wanted = set(RULE_COLUMNS) | {key, order_by} | set(keep)
+        feed = feed.select(*[c for c in feed.columns if c in wanted])
     return validate_and_price(dedup_keep_first(feed, key, order_by))
 
 

@@ -124,17 +124,27 @@ def generate_orders(
     )
 
 
+def noise_copies(orders: DataFrame, k: int = 80, seed: int = SEED, key: str = "order_id") -> DataFrame:
+    """Copies of k distinct rows chosen uniformly by a seeded hash, with their draw order.
+
+    The choice is a global top-k over hashed keys, so only k candidates per
+    partition travel, and it does not depend on partitioning. ``_pick_rank``
+    (1..k) is the order of the draw.
+    """
+    identity = [F.col(key)] + ([F.col("feed_seq")] if "feed_seq" in orders.columns else [])
+    picked = orders.withColumn("_pick", uniform(seed, "noise", *identity)).orderBy("_pick", key).limit(int(k))
+    ranked = picked.withColumn("_pick_rank", F.row_number().over(Window.orderBy("_pick", key)))
+    return ranked.drop("_pick")
+
+
 def inject_noise(orders: DataFrame, k: int = 80, seed: int = SEED, key: str = "order_id") -> DataFrame:
     """Append copies of k distinct rows, chosen uniformly by a seeded hash.
 
     Every input row appears once plus the k copies; region_hint is NULL on
-    every output row. The choice is a global top-k over hashed keys, so only
-    k candidates per partition travel, and it does not depend on partitioning.
+    every output row.
     """
     base = orders.withColumn("region_hint", F.lit(None).cast("string"))
-    identity = [F.col(key)] + ([F.col("feed_seq")] if "feed_seq" in orders.columns else [])
-    picked = base.withColumn("_pick", uniform(seed, "noise", *identity)).orderBy("_pick", key).limit(int(k)).drop("_pick")
-    return base.unionByName(picked)
+    return base.unionByName(noise_copies(base, k, seed, key).drop("_pick_rank"))
 
 
 def generate_inventory(catalog: DataFrame, seed: int = SEED) -> DataFrame:

@@ -14,8 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-from storelens.operators import kpis, reports
+from storelens.operators import generate, kpis, reports
 from storelens.operators.anomaly import detect_anomalies
 from storelens.operators.cleaning import clean_customers, clean_orders
 from storelens.operators.forecast import (
@@ -85,7 +86,9 @@ def export_clean_orders(spark: SparkSession, clean: DataFrame, path: str) -> Dat
 def published_counts(store: TableStore) -> DataFrame:
     """Row count of each published table, read back from storage."""
     spark = store.spark
-    rows = [(name, store.read(name).count()) for name in (CUSTOMERS, PRODUCTS, ORDERS, INVENTORY)]
+    counts = {name: store.read(name).count() for name in (CUSTOMERS, PRODUCTS, INVENTORY)}
+    counts[ORDERS] = read_published_orders(store).count()
+    rows = [(name, counts[name]) for name in (CUSTOMERS, PRODUCTS, ORDERS, INVENTORY)]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
@@ -215,3 +218,61 @@ def forecast_model_metrics(spark: SparkSession, model_store: str, series_factory
     """The saved forecaster's stored metrics, training first when none is saved."""
     _, metadata = load_or_train(spark, model_store, lambda: chronological_split(series_factory()), settings)
     return metadata.select("mae", "rmse", "r2")
+
+
+def generate_raw_tables(
+    spark: SparkSession,
+    raw_dir: str,
+    seed: int = generate.SEED,
+    customers: int = 5000,
+    products: int = 60,
+    orders: int = 80000,
+    duplicates: int = 80,
+) -> None:
+    """Generate the four raw tables and write them as CSV folders with headers.
+
+    Orders are delivered in order-id sequence, followed by ``duplicates``
+    redelivered copies of earlier orders; ``feed_seq`` records that delivery
+    order and ``ingested_at`` is the order day.
+    """
+    base = raw_dir.rstrip("/")
+    customer_df = generate.generate_customers(spark, customers, seed)
+    product_df = generate.generate_products(spark, products, seed).checkpoint(eager=True)
+    order_df = generate.generate_orders(product_df, orders, customers, seed).checkpoint(eager=True)
+    copies = generate.noise_copies(order_df, duplicates, seed)
+    feed = order_df.withColumn("feed_seq", F.col("order_id")).unionByName(
+        copies.withColumn("feed_seq", F.lit(orders) + F.col("_pick_rank")).drop("_pick_rank")
+    ).withColumn("ingested_at", F.col("order_date"))
+    # Upstream files carry dates as text without fractions of a second.
+    feed = feed.withColumn("order_date", F.date_format("order_date", "yyyy-MM-dd HH:mm:ss"))
+    customer_df = customer_df.withColumn("signup_date", F.date_format("signup_date", "yyyy-MM-dd"))
+    inventory_df = generate.generate_inventory(product_df, seed)
+    export_csv(customer_df, f"{base}/customer_master.csv")
+    export_csv(product_df, f"{base}/product_catalog.csv")
+    export_csv(feed, f"{base}/order_feed.csv")
+    export_csv(inventory_df, f"{base}/stock_snapshot.csv")
+
+
+def run_pipeline(
+    spark: SparkSession,
+    raw_dir: str,
+    store: TableStore,
+    export_path: str,
+    model_store: str,
+    settings: ForestSettings = ForestSettings(),
+    seed: int = generate.SEED,
+) -> DataFrame:
+    """Generate raw CSV tables when the order feed is missing, then load and retrain.
+
+    Existing raw tables are never regenerated. Returns the retrained
+    forecaster's split sizes and holdout metrics.
+    """
+    from storelens.sources.raw import read_raw_tables
+
+    feed_path = f"{raw_dir.rstrip('/')}/order_feed.csv"
+    try:
+        spark.read.option("header", True).csv(feed_path).schema
+    except AnalysisException:
+        generate_raw_tables(spark, raw_dir, seed)
+    raw = RawTables.from_dict(read_raw_tables(spark, raw_dir, fmt="csv"))
+    return refresh_and_retrain(store, raw, export_path, model_store, settings)

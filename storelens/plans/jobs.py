@@ -67,6 +67,11 @@ def _clean(spark, base_dir):
     return cleaning.clean_orders(_feed(spark, base_dir))
 
 
+def _sales(spark, base_dir):
+    """Clean orders with only the columns sales figures use, so scans stay narrow."""
+    return cleaning.clean_orders(_feed(spark, base_dir), keep=("status",))
+
+
 def _raw(spark, base_dir) -> etl.RawTables:
     return etl.RawTables(
         _feed(spark, base_dir), _customers(spark, base_dir), _catalog(spark, base_dir), _stock(spark, base_dir)
@@ -128,38 +133,38 @@ def order_rejects(spark, base_dir):
 
 
 def orphan_orders(spark, base_dir):
-    return cleaning.orphan_orders(_clean(spark, base_dir), _catalog(spark, base_dir), _customers(spark, base_dir))
+    return cleaning.orphan_orders(_sales(spark, base_dir), _catalog(spark, base_dir), _customers(spark, base_dir))
 
 
 # ---------------------------------------------------------------- KPIs
 
 
 def monthly_kpis(spark, base_dir):
-    return kpis.monthly_kpis(_clean(spark, base_dir))
+    return kpis.monthly_kpis(_sales(spark, base_dir))
 
 
 def monthly_kpis_approx(spark, base_dir):
-    return kpis.monthly_kpis_approx(_clean(spark, base_dir))
+    return kpis.monthly_kpis_approx(_sales(spark, base_dir))
 
 
 def mom_growth(spark, base_dir):
-    return kpis.mom_growth(_clean(spark, base_dir))
+    return kpis.mom_growth(_sales(spark, base_dir))
 
 
 def top_products(spark, base_dir):
-    return kpis.top_products(_clean(spark, base_dir), _catalog(spark, base_dir), TOP_PRODUCTS_LIMIT)
+    return kpis.top_products(_sales(spark, base_dir), _catalog(spark, base_dir), TOP_PRODUCTS_LIMIT)
 
 
 def top_products_by_category(spark, base_dir):
-    return kpis.top_products_by_category(_clean(spark, base_dir), _catalog(spark, base_dir))
+    return kpis.top_products_by_category(_sales(spark, base_dir), _catalog(spark, base_dir))
 
 
 def customer_segments(spark, base_dir):
-    return kpis.customer_segments(_clean(spark, base_dir), _customers(spark, base_dir))
+    return kpis.customer_segments(_sales(spark, base_dir), _customers(spark, base_dir))
 
 
 def customer_revenue(spark, base_dir):
-    return kpis.customer_revenue(_clean(spark, base_dir), _customers(spark, base_dir))
+    return kpis.customer_revenue(_sales(spark, base_dir), _customers(spark, base_dir))
 
 
 def inventory_risk(spark, base_dir):
@@ -171,52 +176,52 @@ def inventory_risk_by_category(spark, base_dir):
 
 
 def headline_metrics(spark, base_dir):
-    return kpis.headline_metrics(_clean(spark, base_dir))
+    return kpis.headline_metrics(_sales(spark, base_dir))
 
 
 def data_quality_summary(spark, base_dir):
     return kpis.data_quality_summary(
-        _customers(spark, base_dir), _catalog(spark, base_dir), _clean(spark, base_dir), _stock(spark, base_dir)
+        _customers(spark, base_dir), _catalog(spark, base_dir), _sales(spark, base_dir), _stock(spark, base_dir)
     )
 
 
 def category_monthly_kpis(spark, base_dir):
-    return kpis.category_monthly_kpis(_clean(spark, base_dir), _catalog(spark, base_dir))
+    return kpis.category_monthly_kpis(_sales(spark, base_dir), _catalog(spark, base_dir))
 
 
 def region_monthly_kpis(spark, base_dir):
-    return kpis.region_monthly_kpis(_clean(spark, base_dir), _customers(spark, base_dir))
+    return kpis.region_monthly_kpis(_sales(spark, base_dir), _customers(spark, base_dir))
 
 
 def status_mix_monthly(spark, base_dir):
-    return kpis.status_mix_monthly(_clean(spark, base_dir))
+    return kpis.status_mix_monthly(_sales(spark, base_dir))
 
 
 def category_revenue_mix(spark, base_dir):
-    return kpis.category_revenue_mix(_clean(spark, base_dir), _catalog(spark, base_dir))
+    return kpis.category_revenue_mix(_sales(spark, base_dir), _catalog(spark, base_dir))
 
 
 # ---------------------------------------------------------------- series
 
 
 def _with_category(spark, base_dir):
-    return _clean(spark, base_dir).join(_catalog(spark, base_dir).select("product_id", "category"), "product_id")
+    return _sales(spark, base_dir).join(_catalog(spark, base_dir).select("product_id", "category"), "product_id")
 
 
 def daily_revenue(spark, base_dir):
-    return timeseries.daily_revenue(_clean(spark, base_dir)).orderBy("date")
+    return timeseries.daily_revenue(_sales(spark, base_dir)).orderBy("date")
 
 
 def daily_series(spark, base_dir):
-    return timeseries.daily_series(_clean(spark, base_dir)).orderBy("date")
+    return timeseries.daily_series(_sales(spark, base_dir)).orderBy("date")
 
 
 def lag_calendar_features(spark, base_dir):
-    return timeseries.lag_calendar_features(timeseries.daily_series(_clean(spark, base_dir)))
+    return timeseries.lag_calendar_features(timeseries.daily_series(_sales(spark, base_dir)))
 
 
 def chronological_split(spark, base_dir):
-    return timeseries.chronological_split(timeseries.daily_series(_clean(spark, base_dir)))
+    return timeseries.chronological_split(timeseries.daily_series(_sales(spark, base_dir)))
 
 
 def category_daily_series(spark, base_dir):
@@ -224,7 +229,7 @@ def category_daily_series(spark, base_dir):
 
 
 def product_daily_series(spark, base_dir):
-    return timeseries.daily_series(_clean(spark, base_dir), ("product_id",), with_units=True)
+    return timeseries.daily_series(_sales(spark, base_dir), ("product_id",), with_units=True)
 
 
 def category_lag_features(spark, base_dir):
@@ -233,13 +238,13 @@ def category_lag_features(spark, base_dir):
 
 
 def product_lag_features(spark, base_dir):
-    series = timeseries.daily_series(_clean(spark, base_dir), ("product_id",))
+    series = timeseries.daily_series(_sales(spark, base_dir), ("product_id",))
     return timeseries.keyed_split_features(series, ("product_id",))
 
 
 def seasonal_naive_metrics(spark, base_dir):
     """Holdout error of predicting each test day by the same weekday a week earlier."""
-    split = timeseries.chronological_split(timeseries.daily_series(_clean(spark, base_dir)))
+    split = timeseries.chronological_split(timeseries.daily_series(_sales(spark, base_dir)))
     test = split.filter(F.col("split") == "test").withColumn("prediction", F.col("lag_7"))
     metrics = forecast.regression_metrics(test)
     return metrics.select(F.col("rows").alias("test_rows"), "mae", "rmse", "r2")
@@ -249,7 +254,7 @@ def seasonal_naive_metrics(spark, base_dir):
 
 
 def _series(spark, base_dir):
-    return etl.shared_daily_series(_clean(spark, base_dir))
+    return etl.shared_daily_series(_sales(spark, base_dir))
 
 
 def detect_anomalies(spark, base_dir):
@@ -262,7 +267,7 @@ def category_anomalies(spark, base_dir):
 
 
 def product_anomalies(spark, base_dir):
-    series = timeseries.daily_series(_clean(spark, base_dir), ("product_id",))
+    series = timeseries.daily_series(_sales(spark, base_dir), ("product_id",))
     return anomaly.detect_anomalies(series, ("product_id",))
 
 
@@ -331,22 +336,22 @@ def category_forecast(spark, base_dir):
 
 
 def product_forecast(spark, base_dir):
-    return _pooled_forecast(spark, base_dir, _clean(spark, base_dir), "product_id", "product_forecaster")
+    return _pooled_forecast(spark, base_dir, _sales(spark, base_dir), "product_id", "product_forecaster")
 
 
 # ---------------------------------------------------------------- reports
 
 
 def peak_month(spark, base_dir):
-    return reports.peak_month(kpis.monthly_kpis(_clean(spark, base_dir)))
+    return reports.peak_month(kpis.monthly_kpis(_sales(spark, base_dir)))
 
 
 def latest_month(spark, base_dir):
-    return reports.latest_month(kpis.monthly_kpis(_clean(spark, base_dir)))
+    return reports.latest_month(kpis.monthly_kpis(_sales(spark, base_dir)))
 
 
 def revenue_mix(spark, base_dir):
-    return reports.revenue_mix(kpis.customer_segments(_clean(spark, base_dir), _customers(spark, base_dir)))
+    return reports.revenue_mix(kpis.customer_segments(_sales(spark, base_dir), _customers(spark, base_dir)))
 
 
 def at_risk_inventory(spark, base_dir):
@@ -355,7 +360,7 @@ def at_risk_inventory(spark, base_dir):
 
 def executive_summary(spark, base_dir):
     model, _, series = _saved_forecaster(spark, base_dir)
-    monthly = kpis.monthly_kpis(_clean(spark, base_dir))
+    monthly = kpis.monthly_kpis(_sales(spark, base_dir))
     anomalies = anomaly.detect_anomalies(series)
     upcoming = forecast.forecast_next_days(model, series, checkpoint=True)
     return reports.executive_summary(monthly, anomalies, upcoming)
@@ -373,7 +378,9 @@ def generate_inventory(spark, base_dir):
 
 
 def inject_noise(spark, base_dir):
-    return generate.inject_noise(_clean(spark, base_dir))
+    # The input is read twice (all rows, and the seeded pick), so it is
+    # checkpointed once instead of being cleaned twice.
+    return generate.inject_noise(_clean(spark, base_dir).checkpoint(eager=True))
 
 
 # ---------------------------------------------------------------- loads and publishing

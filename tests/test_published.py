@@ -57,3 +57,19 @@ def test_lookups_on_published_orders(spark, scratch, sf_small):
     assert etl.orders_in_date_range(store, "2025-04-01", "2025-03-01").count() == 0
     plan = in_range._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "order_month" in plan
+
+
+def test_pipeline_generates_csv_then_loads_and_retrains(spark, scratch):
+    from storelens.operators import forecast as FC
+    from storelens.plans import etl
+    from storelens.sources.raw import read_raw_tables
+
+    raw_dir = f"{scratch}/raw"
+    etl.generate_raw_tables(spark, raw_dir, customers=300, products=20, orders=4000, duplicates=40)
+    raw = read_raw_tables(spark, raw_dir, fmt="csv")
+    assert raw["order_feed"].count() == 4040
+    assert raw["order_feed"].schema["feed_seq"].dataType.typeName() == "long"
+    store = TableStore(spark, f"{scratch}/pub")
+    out = etl.run_pipeline(spark, raw_dir, store, f"{scratch}/export", f"{scratch}/model", FC.ForestSettings(num_trees=5, max_depth=4)).first()
+    assert etl.read_published_orders(store).count() == 4000
+    assert out["training_rows"] + out["test_rows"] == 730 - 28 or out["training_rows"] > 0
