@@ -169,9 +169,7 @@ def detect_anomalies(
     keys = user_keys or ["_series"]
     if not user_keys:
         series = series.withColumn("_series", F.lit(0))
-    counted = series.select(*keys, "date", F.col("revenue").cast("double").alias("revenue")).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    )
+    rows = series.select(*keys, "date", F.col("revenue").cast("double").alias("revenue"))
     key_fields = [series.schema[k] for k in keys]
     scored_schema = T.StructType(
         [*key_fields, T.StructField("date", T.DateType()), T.StructField("revenue", T.DoubleType()),
@@ -180,25 +178,24 @@ def detect_anomalies(
 
     def fit_and_score(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date", kind="stable").reset_index(drop=True)
-        key_values = tuple(_plain(pdf[k].iloc[0]) for k in user_keys)
-        raw = score_series(pdf["revenue"].to_numpy(dtype=float), key_values, n_trees, max_samples, seed)
+        if len(pdf) < min_days:
+            raw = np.full(len(pdf), np.nan)
+        else:
+            key_values = tuple(_plain(pdf[k].iloc[0]) for k in user_keys)
+            raw = score_series(pdf["revenue"].to_numpy(dtype=float), key_values, n_trees, max_samples, seed)
         return pd.DataFrame({**{k: pdf[k] for k in keys}, "date": pdf["date"], "revenue": pdf["revenue"], "_raw": raw})
 
-    eligible = counted.filter(F.col("_n") >= min_days).drop("_n")
-    scored = eligible.groupBy(*keys).applyInPandas(fit_and_score, schema=scored_schema)
-
-    # The per-series quantile is an exact aggregate over the scored days.
-    offsets = scored.groupBy(*keys).agg(F.percentile("_raw", F.lit(contamination)).alias("_offset"))
-    renamed = offsets.select(*[F.col(k).alias(f"_o_{k}") for k in keys], "_offset")
-    cond = None
-    for k in keys:
-        term = F.col(k).eqNullSafe(F.col(f"_o_{k}"))
-        cond = term if cond is None else cond & term
-    score = F.col("_raw") - F.col("_offset")
-    flagged = scored.join(renamed, cond, "inner").select(
-        *user_keys, "date", "revenue", (score < 0).alias("anomaly"), score.alias("anomaly_score")
-    )
-    short = counted.filter(F.col("_n") < min_days).select(
-        *user_keys, "date", "revenue", F.lit(False).alias("anomaly"), F.lit(None).cast("double").alias("anomaly_score")
+    # One pass: each series is fitted and scored in its own group, and the
+    # offset is a window over the same key partitioning, so neither the input
+    # nor the forest is evaluated twice and no further shuffle is needed.
+    scored = rows.groupBy(*keys).applyInPandas(fit_and_score, schema=scored_schema)
+    raw = F.nanvl(F.col("_raw"), F.lit(None).cast("double"))
+    offset = F.percentile(raw, F.lit(contamination)).over(Window.partitionBy(*keys))
+    score = raw - offset
+    return scored.select(
+        *user_keys,
+        "date",
+        "revenue",
+        F.coalesce(score < 0, F.lit(False)).alias("anomaly"),
+        score.alias("anomaly_score"),
     )
-    return flagged.unionByName(short)
