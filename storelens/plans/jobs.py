@@ -24,6 +24,10 @@ from storelens.sources.published import TableStore, read_published_orders
 from storelens.sources.raw import raw_table_paths, read_raw
 from storelens.streaming import orders as streaming
 
+# Version of the on-disk layout of job state; state written by another layout
+# version lives in a different folder and is never read.
+STATE_LAYOUT = "v2"
+
 # Parameters of the parameterised reports.
 TOP_PRODUCTS_LIMIT = 10
 HISTORY_CUSTOMER_ID = 10000001
@@ -33,7 +37,7 @@ RANGE_START, RANGE_END = "2025-03-01", "2025-04-01"
 def workspace(spark: SparkSession, base_dir: str, *parts: str) -> str:
     """A folder for one input folder's written state, under the checkpoint root."""
     digest = hashlib.sha1(os.path.abspath(base_dir).encode("utf-8")).hexdigest()[:12]
-    return "/".join([checkpoint_root(spark), "storelens", digest, *parts])
+    return "/".join([checkpoint_root(spark), "storelens", STATE_LAYOUT, digest, *parts])
 
 
 def prepare(spark: SparkSession) -> None:

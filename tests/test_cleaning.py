@@ -108,6 +108,7 @@ def test_orphans_named_by_missing_side(spark):
 
 
 def test_customers_keep_bad_signup_dates(spark):
+    # Made-up customer accounts for the test.
     df = spark.createDataFrame(
         [(1, " acme", "europe", None, "2023-02-29"), (2, "Bolt", "Europe", "SMB", "2023-05-01 10:00:00")],
         "customer_id long, customer_name string, region string, segment string, signup_date string",
