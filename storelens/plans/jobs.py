@@ -20,7 +20,7 @@ from storelens.operators import anomaly, cleaning, forecast, generate, kpis, rep
 from storelens.plans import etl
 from storelens.plans.incremental import IncrementalOrderLoad
 from storelens.session import checkpoint_root, ship_package
-from storelens.sources.published import TableStore, read_published_orders
+from storelens.sources.published import TableStore
 from storelens.sources.raw import raw_table_paths, read_raw
 from storelens.streaming import orders as streaming
 
@@ -28,6 +28,9 @@ from storelens.streaming import orders as streaming
 # version lives in a different folder and is never read.
 STATE_LAYOUT = "v2"
 
+# Delivery days applied per commit by the incremental load.
+INCREMENTAL_DAYS_PER_COMMIT = 31
+
 # Parameters of the parameterised reports.
 TOP_PRODUCTS_LIMIT = 10
 HISTORY_CUSTOMER_ID = 10000001
@@ -225,7 +228,7 @@ def lag_calendar_features(spark, base_dir):
 
 
 def chronological_split(spark, base_dir):
-    return timeseries.chronological_split(timeseries.daily_series(_sales(spark, base_dir)))
+    return timeseries.chronological_split(_series(spark, base_dir))
 
 
 def category_daily_series(spark, base_dir):
@@ -248,7 +251,7 @@ def product_lag_features(spark, base_dir):
 
 def seasonal_naive_metrics(spark, base_dir):
     """Holdout error of predicting each test day by the same weekday a week earlier."""
-    split = timeseries.chronological_split(timeseries.daily_series(_sales(spark, base_dir)))
+    split = timeseries.chronological_split(_series(spark, base_dir))
     test = split.filter(F.col("split") == "test").withColumn("prediction", F.col("lag_7"))
     metrics = forecast.regression_metrics(test)
     return metrics.select(F.col("rows").alias("test_rows"), "mae", "rmse", "r2")
@@ -435,7 +438,7 @@ def dashboard_refresh(spark, base_dir):
 def incremental_order_load(spark, base_dir):
     """Apply every pending delivery day of the feed, then return the loaded orders."""
     loader = IncrementalOrderLoad(spark, workspace(spark, base_dir, "incremental"))
-    loader.apply(_feed(spark, base_dir))
+    loader.apply(_feed(spark, base_dir), days_per_commit=INCREMENTAL_DAYS_PER_COMMIT)
     return loader.loaded_orders()
 
 
@@ -471,4 +474,3 @@ def stream_monthly_kpis(spark, base_dir):
     return streaming.read_monthly_kpis(spark, result)
 
 
-__all__ = ["read_published_orders", "workspace"]

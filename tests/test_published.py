@@ -73,3 +73,19 @@ def test_pipeline_generates_csv_then_loads_and_retrains(spark, scratch):
     out = etl.run_pipeline(spark, raw_dir, store, f"{scratch}/export", f"{scratch}/model", FC.ForestSettings(num_trees=5, max_depth=4)).first()
     assert etl.read_published_orders(store).count() == 4000
     assert out["training_rows"] + out["test_rows"] == 730 - 28 or out["training_rows"] > 0
+
+
+def test_dashboard_refresh_writes_every_report(spark, scratch, sf_small):
+    from storelens.operators import forecast as FC
+    from storelens.plans import etl
+    from storelens.sources.raw import read_raw_tables
+
+    store = TableStore(spark, f"{scratch}/pub")
+    etl.publish_tables(store, etl.RawTables.from_dict(read_raw_tables(spark, sf_small)))
+    reports = TableStore(spark, f"{scratch}/reports")
+    counts = {r["report"]: r["row_count"] for r in etl.dashboard_refresh(store, reports, f"{scratch}/model", FC.ForestSettings(num_trees=5, max_depth=4)).collect()}
+    assert set(counts) == set(etl.REPORTS) - {"recent_anomalies"}
+    assert counts["headline_metrics"] == counts["forecast_model_metrics"] == counts["data_quality_summary"] == 1
+    assert counts["executive_summary"] == 1 and counts["forecast_table"] == 7
+    assert counts["monthly_kpis"] == reports.read("monthly_kpis").count() > 0
+    assert reports.read("recent_anomalies").count() <= 20
