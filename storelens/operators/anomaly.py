@@ -66,6 +66,11 @@ def grow_isolation_forest(
     """
     values = np.sort(samples, axis=1)
     n_trees, size = values.shape
+    # Exact integer ranks of the sample values, each tree's row shifted past
+    # the previous one, so all rows form one sorted array.
+    distinct = np.unique(values)
+    stride = distinct.size + 1
+    flat_ranks = (np.searchsorted(distinct, values) + np.arange(n_trees)[:, None] * stride).ravel()
     tree = np.arange(n_trees)
     lo = np.zeros(n_trees, dtype=np.int64)
     hi = np.full(n_trees, size, dtype=np.int64)
@@ -86,8 +91,10 @@ def grow_isolation_forest(
         cut = rng.uniform(low, high)
         cut = np.where(cut == high, low, cut)
         # Values below lo are <= low <= cut and values from hi on are > cut,
-        # so counting over the whole sorted row gives the split position.
-        mid = (values[tree] <= cut[:, None]).sum(axis=1)
+        # so the split is the count of the tree's values at or below the cut:
+        # one binary search over all trees' rank rows at once.
+        cut_rank = np.searchsorted(distinct, cut, side="right") - 1
+        mid = np.searchsorted(flat_ranks, cut_rank + tree * stride, side="right") - tree * size
         cut_tree.append(tree)
         cut_value.append(cut)
         tree = np.concatenate([tree, tree])
@@ -142,8 +149,9 @@ def score_series(
     psi = min(max_samples, n)
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
     rng = np.random.default_rng([seed, _series_seed(seed, key_values)])
-    # Each tree draws psi distinct days: the first psi of a random permutation.
-    picks = np.argsort(rng.random((n_trees, n)), axis=1)[:, :psi]
+    # Each tree draws psi distinct days: those with the psi smallest random keys.
+    keys = rng.random((n_trees, n))
+    picks = np.argpartition(keys, psi - 1, axis=1)[:, :psi] if psi < n else np.tile(np.arange(n), (n_trees, 1))
     thresholds, paths = grow_isolation_forest(revenue[picks], rng, max_depth)
     total = path_lengths(thresholds, paths, revenue)
     return -np.power(2.0, -(total / n_trees) / float(average_path_length(psi)))
@@ -188,6 +196,11 @@ def detect_anomalies(
     # One pass: each series is fitted and scored in its own group, and the
     # offset is a window over the same key partitioning, so neither the input
     # nor the forest is evaluated twice and no further shuffle is needed.
+    if user_keys:
+        # The per-series work is Python time, not bytes: spread series over at
+        # least every task slot instead of letting adaptive execution pack the
+        # (small) series rows into a few partitions.
+        rows = rows.repartition(2 * series.sparkSession.sparkContext.defaultParallelism, *keys)
     scored = rows.groupBy(*keys).applyInPandas(fit_and_score, schema=scored_schema)
     raw = F.nanvl(F.col("_raw"), F.lit(None).cast("double"))
     offset = F.percentile(raw, F.lit(contamination)).over(Window.partitionBy(*keys))

@@ -60,6 +60,11 @@ def fill_daily_gaps(daily: DataFrame, keys: Sequence[str] = (), value_cols: Sequ
     place, and left-joined on (keys, date), a key that spreads evenly.
     """
     spans = daily.groupBy(*keys).agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
+    if keys:
+        # One small row per series explodes into a row per day: spread the
+        # rows over the cluster first, since adaptive execution would pack
+        # this small input (and so the whole explosion) into a few tasks.
+        spans = spans.repartition(daily.sparkSession.sparkContext.defaultParallelism, *keys)
     spine = spans.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias("date"))
     values = daily.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("date").alias("_d"), *value_cols)
     cond = F.col("date") == F.col("_d")

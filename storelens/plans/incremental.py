@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from storelens.operators.cleaning import dedup_keep_first, validate_and_price
+from storelens.operators.cleaning import dedup_keep_first, parse_feed_fields, reject_reason, validate_and_price
 from storelens.sources.published import CLEAN_ORDERS_SCHEMA
 
 _LEDGER_SCHEMA = "commit_id long, day date"
@@ -65,8 +65,8 @@ class IncrementalOrderLoad:
             return []
         return [int(r["commit_id"]) for r in ledger.select("commit_id").distinct().collect()]
 
-    def _read_committed(self, folder: str, schema) -> DataFrame:
-        ids = self._committed_ids()
+    def _read_committed(self, folder: str, schema, ids: list[int] | None = None) -> DataFrame:
+        ids = self._committed_ids() if ids is None else ids
         if not ids:
             return self.spark.createDataFrame([], schema)
         paths = [f"{self.root}/{folder}/commit={i}" for i in sorted(ids)]
@@ -76,8 +76,8 @@ class IncrementalOrderLoad:
         """The orders inserted by all committed batches."""
         return self._read_committed("orders", CLEAN_ORDERS_SCHEMA)
 
-    def decided_ids(self) -> DataFrame:
-        return self._read_committed("decided", _DECIDED_SCHEMA)
+    def decided_ids(self, committed: list[int] | None = None) -> DataFrame:
+        return self._read_committed("decided", _DECIDED_SCHEMA, committed)
 
     # -- loading
 
@@ -104,13 +104,14 @@ class IncrementalOrderLoad:
         if not pending:
             return 0
         size = days_per_commit or len(pending)
-        next_commit = max(self._committed_ids(), default=0) + 1
+        committed = self._committed_ids()
         for start in range(0, len(pending), size):
-            self._commit(feed, pending[start : start + size], next_commit)
-            next_commit += 1
+            commit_id = max(committed, default=0) + 1
+            self._commit(feed, pending[start : start + size], commit_id, committed)
+            committed = [*committed, commit_id]
         return len(pending)
 
-    def _commit(self, feed: DataFrame, days: list[dt.date], commit_id: int) -> None:
+    def _commit(self, feed: DataFrame, days: list[dt.date], commit_id: int, committed: list[int]) -> None:
         lo, hi = min(days), max(days) + dt.timedelta(days=1)
         # The ingestion-time range reaches the Parquet scan; the exact day list
         # then keeps only pending days.
@@ -119,7 +120,7 @@ class IncrementalOrderLoad:
             & (F.col("ingested_at") < F.lit(str(hi)).cast("timestamp_ntz"))
             & self.delivery_day().isin([str(d) for d in days])
         )
-        self.commit_records(batch, commit_id, days)
+        self.commit_records(batch, commit_id, days, committed=committed)
 
     def _finished(self, folder: str) -> bool:
         try:
@@ -134,6 +135,7 @@ class IncrementalOrderLoad:
         commit_id: int,
         days: list[dt.date] | None = None,
         keep_finished_writes: bool = False,
+        committed: list[int] | None = None,
     ) -> bool:
         """Apply one batch of raw feed records as commit ``commit_id``.
 
@@ -142,7 +144,8 @@ class IncrementalOrderLoad:
         is kept rather than rewritten, so files a downstream reader may have
         seen are never replaced (the batch's content is the same on replay).
         """
-        if commit_id in set(self._committed_ids()):
+        committed = self._committed_ids() if committed is None else committed
+        if commit_id in set(committed):
             return False
         orders_dir = f"{self.root}/orders/commit={commit_id}"
         decided_dir = f"{self.root}/decided/commit={commit_id}"
@@ -151,15 +154,12 @@ class IncrementalOrderLoad:
             firsts = dedup_keep_first(records.filter(F.col("order_id").isNotNull()))
             # Ids of this batch decided earlier: the decided table is probed with
             # the batch's ids, which Spark broadcasts when they are small.
-            seen = self.decided_ids().select("order_id").join(firsts.select("order_id"), "order_id", "left_semi")
+            seen = self.decided_ids(committed).select("order_id").join(firsts.select("order_id"), "order_id", "left_semi")
             new_firsts = firsts.join(seen, "order_id", "left_anti").checkpoint(eager=True)
 
             accepted = validate_and_price(new_firsts).select(*[f.name for f in CLEAN_ORDERS_SCHEMA.fields])
             accepted.write.mode("overwrite").parquet(orders_dir)
-            inserted = self.spark.read.parquet(orders_dir).select("order_id", F.lit(True).alias("_ok"))
-            decided = new_firsts.select("order_id").join(inserted, "order_id", "left").select(
-                "order_id", F.col("_ok").isNotNull().alias("accepted")
-            )
+            decided = parse_feed_fields(new_firsts).select("order_id", reject_reason().isNull().alias("accepted"))
             decided.write.mode("overwrite").parquet(decided_dir)
 
         entries = [(commit_id, d) for d in days] if days else [(commit_id, None)]

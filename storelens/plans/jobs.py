@@ -28,8 +28,9 @@ from storelens.streaming import orders as streaming
 # version lives in a different folder and is never read.
 STATE_LAYOUT = "v2"
 
-# Delivery days applied per commit by the incremental load.
-INCREMENTAL_DAYS_PER_COMMIT = 31
+# Delivery days applied per commit by the incremental load; None applies the
+# whole pending backlog as one commit (every day is still recorded).
+INCREMENTAL_DAYS_PER_COMMIT = None
 
 # Parameters of the parameterised reports.
 TOP_PRODUCTS_LIMIT = 10
@@ -331,7 +332,11 @@ def forecast_table(spark, base_dir):
 
 
 def _pooled_forecast(spark, base_dir, orders: DataFrame, key: str, store_name: str) -> DataFrame:
-    series = timeseries.daily_series(orders, (key,)).checkpoint(eager=True)
+    # The keyed series feeds the split, the fit and the forecast state; it is
+    # written once as a table in the shared workspace, which also cuts lineage.
+    path = workspace(spark, base_dir, "series", key)
+    timeseries.daily_series(orders, (key,)).write.mode("overwrite").parquet(path)
+    series = spark.read.parquet(path)
     features = timeseries.keyed_split_features(series, (key,))
     trained = forecast.train_forecaster(features.drop(key))
     forecast.save_forecaster(trained, _model_store(spark, base_dir, store_name))
