@@ -364,3 +364,30 @@ def category_revenue_mix(orders: DataFrame, catalog: DataFrame) -> DataFrame:
         cents_to_money(F.col("_cents")).alias("revenue"),
         F.when(month_total != 0, F.col("_cents") / month_total).cast("double").alias("share"),
     ).orderBy("month", "category")
+
+
+def repeat_purchase_rate(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per month and customer segment: buyers, repeat buyers and their share.
+
+    A buyer has at least one completed order in the month, a repeat buyer at
+    least two. Orders are reduced to one row per (customer, month) before the
+    customer master is joined, so the join carries one row per buyer and
+    month. Customers missing from the master fall into segment NULL.
+    """
+    per_buyer = (
+        completed_orders(orders)
+        .groupBy("customer_id", order_month().alias("month"))
+        .agg(F.count_distinct("order_id").alias("_orders"))
+    )
+    segments = customers.select("customer_id", "segment")
+    joined = per_buyer.join(segments, "customer_id", "left")
+    agg = joined.groupBy("month", "segment").agg(
+        F.count(F.lit(1)).alias("buyers"), F.count(F.when(F.col("_orders") >= 2, 1)).alias("repeat_buyers")
+    )
+    return agg.select(
+        "month",
+        "segment",
+        F.col("buyers").cast("long").alias("buyers"),
+        F.col("repeat_buyers").cast("long").alias("repeat_buyers"),
+        (F.col("repeat_buyers") / F.col("buyers")).cast("double").alias("repeat_rate"),
+    ).orderBy("month", "segment")

@@ -557,3 +557,15 @@ SELECT category, month, cents / 100.0 AS revenue,
        CASE WHEN sum(cents) OVER (PARTITION BY month) <> 0 THEN cents / sum(cents) OVER (PARTITION BY month) END AS share
 FROM per_category
 """
+
+REPEAT_PURCHASE_RATE_SQL = f"""
+WITH {CLEAN_ORDERS_CTE},
+per_buyer AS (
+  SELECT customer_id, strftime(order_date, '%Y-%m') AS month, count(DISTINCT order_id) AS n
+  FROM completed GROUP BY 1, 2
+)
+SELECT b.month, c.segment, count(*) AS buyers, count(*) FILTER (WHERE b.n >= 2) AS repeat_buyers,
+       (count(*) FILTER (WHERE b.n >= 2)) / count(*) AS repeat_rate
+FROM per_buyer b LEFT JOIN customer_master c ON b.customer_id = c.customer_id
+GROUP BY 1, 2
+"""

@@ -205,6 +205,10 @@ def status_mix_monthly(spark, base_dir):
     return kpis.status_mix_monthly(_sales(spark, base_dir))
 
 
+def repeat_purchase_rate(spark, base_dir):
+    return kpis.repeat_purchase_rate(_sales(spark, base_dir), _customers(spark, base_dir))
+
+
 def category_revenue_mix(spark, base_dir):
     return kpis.category_revenue_mix(_sales(spark, base_dir), _catalog(spark, base_dir))
 
