@@ -331,9 +331,9 @@ def clean_customers(customers: DataFrame) -> DataFrame:
 
 
 def orphan_orders(clean: DataFrame, catalog: DataFrame, customers: DataFrame) -> DataFrame:
-    """Clean orders whose product or customer is unknown to the reference tables.
+    """Clean orders whose product or customer is unknown to the catalog or customer master.
 
-    ``missing`` is 'product', 'customer' or 'both'. The reference tables are
+    ``missing`` is 'product', 'customer' or 'both'. The catalog and customer master are
     reduced to their distinct keys before the lookups, so the joins carry
     one long per product or customer.
     """
