@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.money import cents_to_money, growth_pct, round_half_even, to_cents
+from storelens.operators.cleaning import clean_customers
 
 COMPLETED = "Completed"
 
@@ -391,3 +392,35 @@ def repeat_purchase_rate(orders: DataFrame, customers: DataFrame) -> DataFrame:
         F.col("repeat_buyers").cast("long").alias("repeat_buyers"),
         (F.col("repeat_buyers") / F.col("buyers")).cast("double").alias("repeat_rate"),
     ).orderBy("month", "segment")
+
+
+def customer_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Share of each signup-month cohort that buys in each order month.
+
+    The cohort is the month of a customer's signup date (parsed as in customer
+    cleaning; unreadable dates form the NULL cohort) and its size counts every
+    customer in it, buyers or not. For each order month with completed orders
+    by the cohort: active_customers (distinct buyers) and retention (their
+    share of the cohort). Orders are first reduced to distinct (customer,
+    month) pairs, so joins carry one row per buyer and month; orders of
+    customers missing from the master are left out.
+    """
+    cohorts = clean_customers(customers).select(
+        "customer_id", F.date_format("signup_date", "yyyy-MM").alias("cohort_month")
+    )
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    buyers = completed_orders(orders).select("customer_id", order_month().alias("order_month")).distinct()
+    active = (
+        buyers.join(cohorts, "customer_id", "inner")
+        .groupBy("cohort_month", "order_month")
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    renamed = sizes.withColumnRenamed("cohort_month", "_cohort")
+    joined = active.join(renamed, F.col("cohort_month").eqNullSafe(F.col("_cohort")), "inner")
+    return joined.select(
+        "cohort_month",
+        "order_month",
+        F.col("cohort_size").cast("long").alias("cohort_size"),
+        F.col("active_customers").cast("long").alias("active_customers"),
+        (F.col("active_customers") / F.col("cohort_size")).cast("double").alias("retention"),
+    ).orderBy("cohort_month", "order_month")

@@ -569,3 +569,18 @@ SELECT b.month, c.segment, count(*) AS buyers, count(*) FILTER (WHERE b.n >= 2)
 FROM per_buyer b LEFT JOIN customer_master c ON b.customer_id = c.customer_id
 GROUP BY 1, 2
 """
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH {CLEAN_ORDERS_CTE},
+cohorts AS (
+  SELECT customer_id, strftime({_ts('signup_date')}, '%Y-%m') AS cohort_month FROM customer_master
+),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1),
+buyers AS (SELECT DISTINCT customer_id, strftime(order_date, '%Y-%m') AS order_month FROM completed),
+active AS (
+  SELECT c.cohort_month, b.order_month, count(*) AS active_customers
+  FROM buyers b JOIN cohorts c ON b.customer_id = c.customer_id GROUP BY 1, 2
+)
+SELECT a.cohort_month, a.order_month, s.cohort_size, a.active_customers, a.active_customers / s.cohort_size AS retention
+FROM active a JOIN sizes s ON a.cohort_month IS NOT DISTINCT FROM s.cohort_month
+"""

@@ -36,6 +36,7 @@ CASES = {
     "status_mix_monthly": SQL.STATUS_MIX_MONTHLY_SQL,
     "category_revenue_mix": SQL.CATEGORY_REVENUE_MIX_SQL,
     "repeat_purchase_rate": SQL.REPEAT_PURCHASE_RATE_SQL,
+    "customer_cohort_retention": SQL.CUSTOMER_COHORT_RETENTION_SQL,
     "daily_revenue": SQL.DAILY_REVENUE_SQL,
     "daily_series": SQL.DAILY_SERIES_SQL,
     "lag_calendar_features": SQL.LAG_CALENDAR_FEATURES_SQL,
