@@ -4,7 +4,8 @@ Columns are always bound by name, never by position, and coerced to the
 declared raw types below, so a file with reordered or extra columns reads the
 same. Parquet inputs keep their pushdown and pruning: only the declared
 columns are selected and casts are plain projections over the scan.
-CSV inputs are read as text (no schema inference) and cast by name.
+CSV inputs are read as text (no schema inference) and cast by name; an empty
+field is read as missing, as spreadsheet and data-frame CSV readers do.
 """
 
 from __future__ import annotations

@@ -89,3 +89,19 @@ def test_dashboard_refresh_writes_every_report(spark, scratch, sf_small):
     assert counts["executive_summary"] == 1 and counts["forecast_table"] == 7
     assert counts["monthly_kpis"] == reports.read("monthly_kpis").count() > 0
     assert reports.read("recent_anomalies").count() <= 20
+
+
+def test_raw_csv_binds_columns_by_name(spark, scratch, sf_small):
+    from storelens.sources.raw import read_order_feed
+
+    feed = read_order_feed(spark, f"{sf_small}/order_feed.parquet")
+    shuffled = feed.select(*reversed(feed.columns)).withColumn("extra_note", F.lit("ignored"))
+    path = f"{scratch}/feed.csv"
+    export_csv(shuffled, path)
+    back = read_order_feed(spark, path)
+    assert back.columns == feed.columns
+    # Raw CSV reading treats an empty field as missing.
+    texts = [f.name for f in feed.schema.fields if f.dataType.typeName() == "string"]
+    expected = feed.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if c in texts else c for c in feed.columns])
+    assert rows(back.drop("ingested_at")) == rows(expected.drop("ingested_at"))
+    assert rows(back.select("ingested_at")) == rows(feed.select("ingested_at"))
