@@ -105,3 +105,11 @@ def test_raw_csv_binds_columns_by_name(spark, scratch, sf_small):
     expected = feed.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if c in texts else c for c in feed.columns])
     assert rows(back.drop("ingested_at")) == rows(expected.drop("ingested_at"))
     assert rows(back.select("ingested_at")) == rows(feed.select("ingested_at"))
+
+
+def test_command_line_runs_a_job(spark, scratch, sf_small):
+    from storelens.__main__ import available_jobs, main
+
+    assert {"clean_orders", "monthly_kpis", "run_etl", "stream_clean_orders"} <= set(available_jobs())
+    main(["inventory_risk", sf_small, "--out", f"{scratch}/risk"])
+    assert spark.read.parquet(f"{scratch}/risk").count() == spark.read.parquet(f"{sf_small}/stock_snapshot.parquet").count()
