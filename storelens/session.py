@@ -1,15 +1,19 @@
-"""Spark session settings suited to these jobs.
+"""Spark session settings suited to these jobs, and their shared working folder.
 
 Jobs never create their own session; they take one. ``build_session`` is a
-convenience for command-line runs and tests, and ``checkpoint_root`` finds the
-shared folder a cluster names for checkpoints and scratch tables.
+convenience for command-line runs and tests. ``checkpoint_root`` finds the
+shared folder a cluster names for checkpoints and working tables, and
+``stage_table`` writes an intermediate result there.
 """
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution for runtime re-planning
 # (partition coalescing, skew splitting, broadcast switching), naive UTC
@@ -39,21 +43,52 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
+class NoSharedFolderError(RuntimeError):
+    """A job must write, but the cluster names no folder that all its machines share."""
+
+
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session.
+    """The shared folder of this session for checkpoints and working tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only
-    when neither is set, as in a local test run, a fresh scratch folder is
-    created and registered.
+    ``spark.checkpoint.dir`` names it; else the folder given to
+    ``SparkContext.setCheckpointDir`` does. With neither, a session on one
+    machine gets a scratch folder of its own, once per application, and a
+    cluster raises ``NoSharedFolderError``. Only jobs that write ask for it.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="storelens-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    if configured:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if context.applicationId in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[context.applicationId]
+    current = context.getCheckpointDir()
+    if current:  # Spark adds a folder of the application's own below the given one
+        return current.rstrip("/").rpartition("/")[0]
+    if not context.master.startswith("local[") and context.master != "local":
+        raise NoSharedFolderError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    root = tempfile.mkdtemp(prefix="storelens-")
+    context.setCheckpointDir(root)
+    _LOCAL_ROOTS[context.applicationId] = root
+    return root
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write a result to the shared folder as Parquet and return a read of it.
+
+    This cuts the lineage, survives lost executors and gives later joins the
+    table's true size. The folder is new and goes when the application ends.
+    """
+    spark = df.sparkSession
+    folder = f"{checkpoint_root(spark)}/staged-{uuid.uuid4().hex}-{name}"
+    df.write.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 _SHIPPED: set[str] = set()
@@ -62,13 +97,10 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, as ``--py-files`` would.
 
-    Grouped pandas steps pickle references to functions of this package, so
-    workers must be able to import it. When the package is already installed
-    on every node this is unnecessary but harmless. Runs once per context.
+    Python steps pickle references to functions of this package, so workers
+    must be able to import it. When the package is already installed on every
+    node this is unnecessary but harmless. Runs once per context.
     """
-    import os
-    import shutil
-
     app_id = spark.sparkContext.applicationId
     if app_id in _SHIPPED:
         return
