@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.decontamination import contaminated_documents
+from storelens.llm.near_duplicates import near_duplicate_groups
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +29,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of documents over runs of four words, one row per document."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), shingle=4)
