@@ -199,7 +199,7 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = SHINGLE, percent:
     ).otherwise(F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j"))))
     links = (
         documents.select("doc_id", "text")
-        .join(members, "doc_id")
+        .join(members.hint("shuffle_hash"), "doc_id")  # the members grow with the documents
         .select("cluster", "blocks", "doc_id", "text")
         .mapInArrow(_sets(shingle), "cluster long, blocks int, doc_id long, shingles binary")
         .select("cluster", F.explode(partners).alias("pair"), "doc_id", "shingles")
