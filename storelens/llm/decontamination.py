@@ -87,7 +87,23 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Judge every document against every benchmark item.
 
-    Returns one row per row of ``documents``: doc_id, n_words, n_hit (words
+    See ``judge_rows``; the result names each row by its doc_id alone.
+    """
+    judged = judge_rows(documents, benchmark, window)
+    return judged.select("row.doc_id", *[c for c in judged.columns if c != "row"])
+
+
+def clean_documents(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The rows of ``documents`` that contain no benchmark window, with all their columns."""
+    found = judge_rows(documents, benchmark, window).where("contaminated").select("row").distinct()
+    packed = documents.select(row_key(), F.struct("*").alias("document"))
+    return packed.join(found, "row", "left_anti").select("document.*")
+
+
+def judge_rows(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Judge every row of ``documents`` against every benchmark item.
+
+    Returns one row per row of ``documents``: row (see ``row_key``), n_words, n_hit (words
     inside an occurrence of a benchmark window), item_ids (sorted strings of
     the items with windows in the document) and contaminated (n_hit > 0).
 
@@ -101,7 +117,7 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, window: i
 
     if not lengths:
         return documents.select(
-            "row.doc_id",
+            "row",
             F.size(item_words(F.col("text"))).cast("long").alias("n_words"),
             F.lit(0).cast("long").alias("n_hit"),
             F.array().cast("array<string>").alias("item_ids"),
@@ -175,7 +191,7 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, window: i
         .agg(F.array_sort(F.collect_set("item")).alias("item_ids"))
     )
     return judged.join(covered.join(matched_items, "row", "left"), "row", "left").select(
-        "row.doc_id",
+        "row",
         F.coalesce("clean_words", "suspect.n_words").cast("long").alias("n_words"),
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),

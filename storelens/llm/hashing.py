@@ -98,10 +98,10 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         begin[s - base] = s - base
         np.maximum.accumulate(begin, out=begin)
         offset -= begin
-        powers = _powers(int((e - s).max()) + 1)
+        scale = powers(int((e - s).max()) + 1)
         # bytes between words take part in no word: their term is dropped below
         terms = np.zeros(len(part) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_CODES[part] * powers[np.minimum(offset, len(powers) - 1)], out=terms[1:])
+        np.cumsum(_BYTE_CODES[part] * scale[np.minimum(offset, len(scale) - 1)], out=terms[1:])
         out[first:last] = mix(terms[e - base] - terms[s - base] + (e - s).astype(np.uint64))
         first = last
     return out
@@ -110,7 +110,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 _POWERS = np.ones(1, dtype=np.uint64)
 
 
-def _powers(n: int) -> np.ndarray:
+def powers(n: int) -> np.ndarray:
     """Powers of an odd number modulo 2**64."""
     global _POWERS
     if len(_POWERS) < n:
@@ -126,7 +126,7 @@ def sequence_hashes(values: np.ndarray, length: int) -> np.ndarray:
     if n <= 0:
         return np.zeros(0, dtype=np.uint64)
     total = np.full(n, length, dtype=np.uint64)
-    weight = _powers(length + 1)
+    weight = powers(length + 1)
     for i in range(length):
         total += values[i : i + n] * weight[i + 1]
     return mix(total)

@@ -223,3 +223,9 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = SHINGLE, percent:
         )
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
+
+
+def first_of_each_group(documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """``documents`` without near duplicates: of each group, the smallest id stays."""
+    groups = near_duplicate_groups(documents, shingle, percent)
+    return documents.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*documents.columns)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from storelens.llm.decontamination import contaminated_documents
 from storelens.llm.near_duplicates import near_duplicate_groups
+from storelens.llm.quality import score_quality
+from storelens.llm.repeated_lines import without_repeated_lines
+from storelens.llm.sentencepiece_codec import encode_documents
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +37,19 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of documents over runs of four words, one row per document."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), shingle=4)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Log weight of every document against the labelled good ones, and whether it is kept."""
+    return score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without lines that repeat an earlier one, and how many lines went."""
+    cut = without_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "removed_lines", "text")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, checked to decode to its text."""
+    return encode_documents(read_table(spark, folder, "documents"))
