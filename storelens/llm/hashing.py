@@ -33,7 +33,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
+BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +101,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         scale = powers(int((e - s).max()) + 1)
         # bytes between words take part in no word: their term is dropped below
         terms = np.zeros(len(part) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_CODES[part] * scale[np.minimum(offset, len(scale) - 1)], out=terms[1:])
+        np.cumsum(BYTE_CODES[part] * scale[np.minimum(offset, len(scale) - 1)], out=terms[1:])
         out[first:last] = mix(terms[e - base] - terms[s - base] + (e - s).astype(np.uint64))
         first = last
     return out

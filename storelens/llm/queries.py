@@ -15,6 +15,9 @@ from storelens.llm.near_duplicates import near_duplicate_groups
 from storelens.llm.quality import score_quality
 from storelens.llm.repeated_lines import without_repeated_lines
 from storelens.llm.sentencepiece_codec import encode_documents
+from storelens.llm.substring_index import without_repeated_word_runs
+from storelens.llm.suffix_array import without_repeated_substrings
+from storelens.llm.vector_links import linked_vectors
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +56,20 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, checked to decode to its text."""
     return encode_documents(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_word_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat earlier runs of twenty words, and a digest of the rest."""
+    cut = without_repeated_word_runs(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", F.col("n_symbols").alias("n_words"), "n_removed", "kept_sha256")
+
+
+def documents_without_repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document repeat strings of fifty bytes in earlier ones, and a digest of the rest."""
+    cut = without_repeated_substrings(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", F.col("n_symbols").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of embeddings that point the same way, within each label."""
+    return linked_vectors(read_table(spark, folder, "embeddings"))
