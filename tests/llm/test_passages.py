@@ -65,7 +65,7 @@ def test_odd_rows(spark, remove):
     rows = [(1, text), (1, text), (2, None), (3, ""), (None, text), (4, text + " more"), (5, "x " * 30_000)]
     df = spark.createDataFrame([(i, t, 1, "x") for i, t in rows], SCHEMA)
     left = sorted(((r.doc_id, bytes(r.kept).decode().strip()) for r in remove(df).collect()), key=repr)
-    long = " ".join(["x"] * (20 if remove is without_repeated_word_runs else 30_000))
+    long = "x" if remove is without_repeated_word_runs else "x " * 29_999 + "x"
     assert left == sorted([(1, text), (1, text), (2, ""), (3, ""), (None, ""), (4, "more"), (5, long)], key=repr)
     assert remove(df.limit(0)).collect() == []
 
