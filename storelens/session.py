@@ -43,6 +43,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
+# Remove a query's shuffle files as soon as it has ended.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class NoSharedFolderError(RuntimeError):
     """A job must write, but the cluster names no folder that all its machines share."""
 
@@ -81,11 +85,17 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     """Write a result to the shared folder as Parquet and return a read of it.
 
     This cuts the lineage, survives lost executors and gives later joins the
-    table's true size. The folder is new and goes when the application ends.
+    table's true size. The folder is new and goes when the application ends;
+    the write's shuffle files, which nothing reads again, go at once.
     """
     spark = df.sparkSession
     folder = f"{checkpoint_root(spark)}/staged-{uuid.uuid4().hex}-{name}"
-    df.write.parquet(folder)
+    before = spark.conf.get(CLEAN_SHUFFLES, None)
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.unset(CLEAN_SHUFFLES) if before is None else spark.conf.set(CLEAN_SHUFFLES, before)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(folder)
