@@ -1,6 +1,6 @@
 """Money and rounding expressions.
 
-Revenue values are whole cents. Sums are taken over integer cents so that
+Revenue values are whole cents. Sums are taken over whole numbers of cents, so
 they are exact and do not depend on how rows are split across partitions.
 """
 
@@ -21,17 +21,17 @@ def round_half_even(col: Column, digits: int = 2) -> Column:
 
 
 def to_cents(col: Column) -> Column:
-    """A money value that is already in whole cents, as an exact long."""
-    return F.rint(col * F.lit(100.0)).cast("long")
+    """A money value as a whole number of cents.
 
-
-def cent_sum(col: Column) -> Column:
-    """Exact sum of cent-valued doubles, returned as a double (NULL on no rows)."""
-    return (F.sum(to_cents(col)) / F.lit(100.0)).cast("double")
+    The number stays a double: whole doubles add up exactly, in any order, to
+    2**53 cents (90 trillion currency units), and one absurd quantity in the
+    feed gives an absurd total instead of an overflow error.
+    """
+    return F.rint(col * F.lit(100.0))
 
 
 def cents_to_money(col: Column) -> Column:
-    """Turn a long number of cents back into a money double."""
+    """Turn a number of cents back into a money double."""
     return (col / F.lit(100.0)).cast("double")
 
 

@@ -333,12 +333,12 @@ def clean_customers(customers: DataFrame) -> DataFrame:
 def orphan_orders(clean: DataFrame, catalog: DataFrame, customers: DataFrame) -> DataFrame:
     """Clean orders whose product or customer is unknown to the catalog or customer master.
 
-    ``missing`` is 'product', 'customer' or 'both'. The catalog and customer master are
-    reduced to their distinct keys before the lookups, so the joins carry
-    one long per product or customer.
+    ``missing`` is 'product', 'customer' or 'both'. Both masters have one row
+    per key, so only their keys take part in plain joins, which adaptive
+    execution can split where one customer or product has very many orders.
     """
-    products = catalog.select(F.col("product_id").alias("_pid")).distinct().withColumn("_has_product", F.lit(True))
-    buyers = customers.select(F.col("customer_id").alias("_cid")).distinct().withColumn("_has_customer", F.lit(True))
+    products = catalog.select(F.col("product_id").alias("_pid"), F.lit(True).alias("_has_product"))
+    buyers = customers.select(F.col("customer_id").alias("_cid"), F.lit(True).alias("_has_customer"))
     looked_up = (
         clean.select(ORDER_KEY, "customer_id", "product_id", "status", "revenue")
         .join(products, F.col("product_id") == F.col("_pid"), "left")

@@ -47,13 +47,26 @@ def with_growth(monthly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _monthly_aggregate(orders: DataFrame, keys: Sequence[str], distinct_counts) -> DataFrame:
-    sales = completed_orders(orders)
-    return sales.groupBy(*keys, order_month().alias("month")).agg(
-        F.sum(to_cents(F.col("revenue"))).alias("_cents"),
-        F.sum(F.col("quantity").cast("double")).alias("units"),
-        distinct_counts(F.col("order_id")).alias("orders"),
-        distinct_counts(F.col("customer_id")).alias("customers"),
+def _totals_by_customer(orders: DataFrame, keys: Sequence[Column | str], *totals: Column) -> DataFrame:
+    """Sums, orders and customers per group of completed orders, in two steps.
+
+    Clean orders have one row per order id, so orders are counted as rows; the
+    first step leaves one row per customer, so customers are too. Two distinct
+    counts in one aggregate would make Spark copy every row for each of them.
+    """
+    sums = [F.sum(total).alias(f"_total_{i}") for i, total in enumerate(totals)]
+    return completed_orders(orders).groupBy(*keys, "customer_id").agg(*sums, F.count(F.lit(1)).alias("orders"))
+
+
+def _monthly_aggregate(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
+    per_customer = _totals_by_customer(
+        orders, [*keys, order_month().alias("month")], to_cents(F.col("revenue")), F.col("quantity").cast("double")
+    )
+    return per_customer.groupBy(*keys, "month").agg(
+        F.sum("_total_0").alias("_cents"),
+        F.sum("_total_1").alias("units"),
+        F.sum("orders").alias("orders"),
+        F.count("customer_id").alias("customers"),
     )
 
 
@@ -80,7 +93,7 @@ def monthly_kpis(orders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     previous month that has sales (NULL first and after a zero month).
     ``keys`` computes the same per group (category, region, ...).
     """
-    return _finish_monthly(_monthly_aggregate(orders, keys, F.count_distinct), keys)
+    return _finish_monthly(_monthly_aggregate(orders, keys), keys)
 
 
 def monthly_kpis_approx(orders: DataFrame, keys: Sequence[str] = (), rsd: float = 0.01) -> DataFrame:
@@ -89,9 +102,13 @@ def monthly_kpis_approx(orders: DataFrame, keys: Sequence[str] = (), rsd: float
     Revenue, units and growth stay exact. Memory per group is fixed by
     ``rsd`` instead of growing with the number of distinct ids.
     """
-    return _finish_monthly(
-        _monthly_aggregate(orders, keys, lambda c: F.approx_count_distinct(c, rsd)), keys
+    monthly = completed_orders(orders).groupBy(*keys, order_month().alias("month")).agg(
+        F.sum(to_cents(F.col("revenue"))).alias("_cents"),
+        F.sum(F.col("quantity").cast("double")).alias("units"),
+        F.approx_count_distinct("order_id", rsd).alias("orders"),
+        F.approx_count_distinct("customer_id", rsd).alias("customers"),
     )
+    return _finish_monthly(monthly, keys)
 
 
 def mom_growth(orders: DataFrame) -> DataFrame:
@@ -245,17 +262,16 @@ def inventory_risk_by_category(stock: DataFrame, catalog: DataFrame) -> DataFram
 
 def headline_metrics(orders: DataFrame) -> DataFrame:
     """One row of completed-order totals; zeros when nothing completed."""
-    completed = is_completed()
-    agg = orders.agg(
-        F.sum(F.when(completed, to_cents(F.col("revenue")))).alias("_cents"),
-        F.count_distinct(F.when(completed, F.col("order_id"))).alias("orders"),
-        F.count_distinct(F.when(completed, F.col("customer_id"))).alias("customers"),
+    agg = _totals_by_customer(orders, [], to_cents(F.col("revenue"))).agg(
+        F.coalesce(F.sum("_total_0"), F.lit(0.0)).alias("_cents"),
+        F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("orders"),
+        F.count("customer_id").alias("customers"),
     )
-    revenue = cents_to_money(F.coalesce(F.col("_cents"), F.lit(0)))
+    revenue = cents_to_money(F.col("_cents"))
     return agg.select(
         revenue.alias("revenue"),
-        F.col("orders").cast("long").alias("orders"),
-        F.col("customers").cast("long").alias("customers"),
+        "orders",
+        "customers",
         F.coalesce(F.try_divide(revenue, F.col("orders")), F.lit(0.0)).cast("double").alias("avg_order_value"),
     )
 
