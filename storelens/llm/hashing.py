@@ -15,6 +15,7 @@ import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
 
 # Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = np.zeros(256, dtype=bool)
@@ -107,40 +108,37 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return out
 
 
-_POWERS = np.ones(1, dtype=np.uint64)
+_POWERS: dict[int, np.ndarray] = {}
 
 
-def powers(n: int) -> np.ndarray:
-    """Powers of an odd number modulo 2**64."""
-    global _POWERS
-    if len(_POWERS) < n:
-        steps = np.full(max(n, 1024), _ODD, dtype=np.uint64)
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    known = _POWERS.get(int(base))
+    if known is None or len(known) < n:
+        steps = np.full(max(n, 1024), base, dtype=np.uint64)
         steps[0] = 1
-        _POWERS = np.multiply.accumulate(steps)
-    return _POWERS
+        known = _POWERS[int(base)] = np.multiply.accumulate(steps)
+    return known
 
 
-def sequence_hashes(values: np.ndarray, length: int) -> np.ndarray:
-    """Hash of every run of ``length`` consecutive values, by its first index."""
-    n = len(values) - length + 1
-    if n <= 0:
-        return np.zeros(0, dtype=np.uint64)
-    total = np.full(n, length, dtype=np.uint64)
-    weight = powers(length + 1)
-    for i in range(length):
-        total += values[i : i + n] * weight[i + 1]
-    return mix(total)
+def powers(n: int) -> np.ndarray:
+    """The first n powers, or more, of an odd number modulo 2**64."""
+    return _powers(_ODD, n)
 
 
-def inside_text(first_word: np.ndarray, length: int, total: int) -> np.ndarray:
-    """Which runs of ``length`` words, by first index, stay in one text.
+def inverse_powers(n: int) -> np.ndarray:
+    """The numbers that undo a multiplication with ``powers``."""
+    return _powers(_INVERSE, n)
 
-    ``first_word`` has each text's first word index and, last, the word count.
+
+def sequence_hashes(values: np.ndarray, length: int) -> np.ndarray:
+    """Hash of every run of ``length`` consecutive values, by its first index.
+
+    A run's sum, each value times a power of its place in the run, is taken
+    from running sums over all values, so long runs cost no more than short ones.
     """
-    n = total - length + 1
+    n = len(values) - length + 1
     if n <= 0:
-        return np.zeros(0, dtype=bool)
-    ok = np.ones(n + length, dtype=bool)
-    for end in np.unique(first_word[1:]):
-        ok[max(0, end - length + 1) : end] = False
-    return ok[:n]
+        return np.zeros(0, dtype=np.uint64)
+    total = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * powers(len(values) + 1)[1 : len(values) + 1], out=total[1:])
+    return mix((total[length:] - total[:n]) * inverse_powers(n)[:n] + np.uint64(length))

@@ -18,20 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.hashing import LOWER_ASCII, powers, blocks, mix, text_bytes, word_hashes, words
+from storelens.llm.hashing import LOWER_ASCII, blocks, inverse_powers, mix, powers, text_bytes, word_hashes, words
 from storelens.llm.rows import row_key
 from storelens.session import ship_package, stage_table
 
 MIN_WORDS = 5
 CLAUSE_SHARE = 5
 CLAUSE_ENDS = np.isin(np.arange(256), list(b".,;:!?"))
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-
-
-def _inverse_powers(n: int) -> np.ndarray:
-    steps = np.full(max(n, 1), _INVERSE, dtype=np.uint64)
-    steps[0] = 1
-    return np.multiply.accumulate(steps)
 
 
 def line_variants(data: np.ndarray, limits: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,7 +40,7 @@ def line_variants(data: np.ndarray, limits: np.ndarray, min_words: int) -> tuple
     n = np.diff(bound)
     if not len(starts):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    up, down = powers(len(starts) + 1), _inverse_powers(len(starts) + 1)
+    up, down = powers(len(starts) + 1), inverse_powers(len(starts) + 1)
     total = np.zeros(len(starts) + 1, dtype=np.uint64)
     np.cumsum(word_hashes(data, starts, ends) * up[: len(starts)], out=total[1:])
 
