@@ -52,7 +52,7 @@ def repeats_other_document(segments: Segments, what: Passages) -> np.ndarray:
     return out
 
 
-REPEATED_BYTES = Passages(by_words=False, window=WINDOW, gram=24, within_document=False, find=repeats_other_document)
+REPEATED_BYTES = Passages(by_words=False, window=WINDOW, gram=18, within_document=False, find=repeats_other_document)
 
 
 def without_repeated_substrings(documents: DataFrame) -> DataFrame:
