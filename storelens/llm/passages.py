@@ -72,7 +72,11 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def segments(hashes: np.ndarray, first: np.ndarray, what: Passages) -> tuple[np.ndarray, ...]:
-    """Text, first window, number of windows, key and possible inner repeats of every run of windows with one key."""
+    """Every run of windows with one key: its text, first window, number of windows, key and places.
+
+    Places are how much the run adds to the number of places with its key; a
+    key with one place belongs to no repeated window.
+    """
     lengths = np.diff(first)
     inside = np.zeros(len(hashes) + 1, dtype=np.int8)
     long = lengths >= what.window
@@ -80,7 +84,7 @@ def segments(hashes: np.ndarray, first: np.ndarray, what: Passages) -> tuple[np.
     inside[first[1:][long] - what.window + 1] = -1
     inside = np.cumsum(inside[: max(0, len(hashes) - what.window + 1)], dtype=np.int8).astype(bool)
     if not inside.any():
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int8)
     grams, width = sequence_hashes(hashes, what.gram), what.window - what.gram + 1
     keys = sliding_minimum(grams, width)
     change = np.ones(len(keys) + 1, dtype=bool)
@@ -89,13 +93,17 @@ def segments(hashes: np.ndarray, first: np.ndarray, what: Passages) -> tuple[np.
     start, count = at[:-1], np.diff(at)
     start, count = start[inside[start]], count[inside[start]]
     text = np.searchsorted(first, start, side="right") - 1
-    again = np.zeros(len(start), dtype=bool)
+    places = np.ones(len(start), dtype=np.int8)
     if what.within_document:  # a segment can hold equal windows only if its smallest run of symbols stands in it twice
         length = count + width - 1
         begin = np.cumsum(length) - length
         place = np.arange(length.sum()) + np.repeat(start - begin, length)
-        again = np.add.reduceat(grams[place] == np.repeat(keys[start], length), begin, dtype=np.int64) > 1
-    return text, start - first[text], count, mix(keys[start]), again
+        places += np.add.reduceat(grams[place] == np.repeat(keys[start], length), begin, dtype=np.int64) > 1
+    else:  # a text counts once, however often it has a key
+        order = np.lexsort((keys[start], text))
+        again = (np.diff(text[order]) == 0) & (np.diff(keys[start][order]) == 0)
+        places[order[1:][again]] = 0
+    return text, start - first[text], count, mix(keys[start]), places
 
 
 def _keys(what: Passages):
@@ -105,16 +113,16 @@ def _keys(what: Passages):
             for low, high in blocks(bounds):
                 data, limits = raw[bounds[low] : bounds[high]], bounds[low : high + 1] - bounds[low]
                 starts, ends, first = what.symbols(data, limits)
-                text, start, count, key, again = segments(what.hashes(data, starts, ends), first, what)
+                text, start, count, key, places = segments(what.hashes(data, starts, ends), first, what)
                 yield pa.record_batch(
                     [
                         batch.column("row").take(pa.array(low + text)),
                         pa.array(start, pa.int32()),
                         pa.array(count, pa.int32()),
                         pa.array(key.view(np.int64)),
-                        pa.array(again),
+                        pa.array(places),
                     ],
-                    ["row", "start", "count", "key", "again"],
+                    ["row", "start", "count", "key", "places"],
                 )
 
     return run
@@ -287,9 +295,8 @@ def without_repeated_passages(documents: DataFrame, what: Passages) -> DataFrame
     copies = named.join(firsts, "md5").where(place > F.col("first_id")).select("row").distinct()
     marked = stage_table(copies.withColumn("is_copy", F.lit(True)), "copies")
 
-    keyed = texts.join(marked, "row", "left_anti").mapInArrow(_keys(what), f"{row}, start int, count int, key long, again boolean")
-    several = (F.count("*") > 1) | F.max("again") if what.within_document else F.min(place) < F.max(place)
-    shared = keyed.groupBy("key").agg(several.alias("several")).where("several").select("key")
+    keyed = texts.join(marked, "row", "left_anti").mapInArrow(_keys(what), f"{row}, start int, count int, key long, places byte")
+    shared = keyed.groupBy("key").agg(F.sum("places").alias("places")).where("places > 1").select("key")
     wanted = stage_table(
         keyed.join(shared, "key").groupBy("row").agg(F.collect_set(F.struct("start", "count", "key")).alias("wanted")),
         "repeated-keys",
