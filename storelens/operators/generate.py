@@ -39,10 +39,6 @@ QUANTITY_MEAN = 2.2
 PRICE_JITTER_SD = 0.035
 PRICE_JITTER_CLIP = (0.85, 1.15)
 
-# Catalogs up to this many products are broadcast to the order generator;
-# larger ones are joined by shuffle.
-BROADCAST_CATALOG_ROWS = 1_000_000
-
 
 def generate_customers(spark: SparkSession, n: int = 5000, seed: int = SEED) -> DataFrame:
     """Customer accounts 1..n with padded names, weighted region and segment."""
@@ -88,8 +84,6 @@ def generate_orders(
     n_products = indexed.count()
     if n_products == 0:
         raise ValueError("The catalog has no products to order")
-    if n_products <= BROADCAST_CATALOG_ROWS:
-        indexed = F.broadcast(indexed)
 
     oid = F.col("order_id")
     orders = spark.range(1, n + 1).withColumnRenamed("id", "order_id").select(

@@ -27,6 +27,7 @@ from storelens.operators.forecast import (
     train_forecaster,
 )
 from storelens.operators.timeseries import chronological_split, daily_series
+from storelens.session import checkpointed
 from storelens.sources.published import (
     CUSTOMERS,
     INVENTORY,
@@ -35,6 +36,7 @@ from storelens.sources.published import (
     PRODUCTS,
     TableStore,
     export_csv,
+    export_orders,
     publish_orders,
     read_csv_export,
     read_published_orders,
@@ -79,7 +81,7 @@ def publish_tables(store: TableStore, raw: RawTables) -> DataFrame:
 
 def export_clean_orders(spark: SparkSession, clean: DataFrame, path: str) -> DataFrame:
     """Write clean orders as a CSV folder (header, overwrite) and read them back."""
-    export_csv(clean, path)
+    export_orders(clean, path)
     return read_csv_export(spark, path)
 
 
@@ -100,7 +102,7 @@ def run_etl(store: TableStore, raw: RawTables, export_path: str) -> DataFrame:
     on the same input replaces every table with identical contents.
     """
     publish_tables(store, raw)
-    export_csv(read_published_orders(store), export_path)
+    export_orders(read_published_orders(store), export_path)
     return published_counts(store)
 
 
@@ -139,7 +141,7 @@ def orders_in_date_range(store: TableStore, start: str, end: str) -> DataFrame:
 def shared_daily_series(orders: DataFrame, checkpoint: bool = True) -> DataFrame:
     """The business-wide daily series, computed once for all its consumers."""
     series = daily_series(orders)
-    return series.checkpoint(eager=True) if checkpoint else series.cache()
+    return checkpointed(series) if checkpoint else series.cache()
 
 
 def refresh_and_retrain(
@@ -182,9 +184,9 @@ def build_reports(store: TableStore, model_store: str, settings: ForestSettings
 
     series = shared_daily_series(orders)
     model, metadata = load_or_train(store.spark, model_store, lambda: chronological_split(series), settings)
-    anomalies = detect_anomalies(series).checkpoint(eager=True)
-    forecast = forecast_next_days(model, series).checkpoint(eager=True)
-    monthly = kpis.monthly_kpis(orders).checkpoint(eager=True)
+    anomalies = checkpointed(detect_anomalies(series))
+    forecast = checkpointed(forecast_next_days(model, series))
+    monthly = checkpointed(kpis.monthly_kpis(orders))
     segments = kpis.customer_segments(orders, customers)
     return {
         "headline_metrics": kpis.headline_metrics(orders),
@@ -214,12 +216,6 @@ def dashboard_refresh(
     return store.spark.createDataFrame(counts, "report string, row_count bigint")
 
 
-def forecast_model_metrics(spark: SparkSession, model_store: str, series_factory, settings: ForestSettings = ForestSettings()) -> DataFrame:
-    """The saved forecaster's stored metrics, training first when none is saved."""
-    _, metadata = load_or_train(spark, model_store, lambda: chronological_split(series_factory()), settings)
-    return metadata.select("mae", "rmse", "r2")
-
-
 def generate_raw_tables(
     spark: SparkSession,
     raw_dir: str,
@@ -237,8 +233,8 @@ def generate_raw_tables(
     """
     base = raw_dir.rstrip("/")
     customer_df = generate.generate_customers(spark, customers, seed)
-    product_df = generate.generate_products(spark, products, seed).checkpoint(eager=True)
-    order_df = generate.generate_orders(product_df, orders, customers, seed).checkpoint(eager=True)
+    product_df = checkpointed(generate.generate_products(spark, products, seed))
+    order_df = checkpointed(generate.generate_orders(product_df, orders, customers, seed))
     copies = generate.noise_copies(order_df, duplicates, seed)
     feed = order_df.withColumn("feed_seq", F.col("order_id")).unionByName(
         copies.withColumn("feed_seq", F.lit(orders) + F.col("_pick_rank")).drop("_pick_rank")

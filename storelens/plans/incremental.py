@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from storelens.operators.cleaning import dedup_keep_first, parse_feed_fields, reject_reason, validate_and_price
+from storelens.session import stage_table
 from storelens.sources.published import CLEAN_ORDERS_SCHEMA
 
 _LEDGER_SCHEMA = "commit_id long, day date"
@@ -149,16 +150,17 @@ class IncrementalOrderLoad:
             return False
         orders_dir = f"{self.root}/orders/commit={commit_id}"
         decided_dir = f"{self.root}/decided/commit={commit_id}"
-        reuse = keep_finished_writes and self._finished(orders_dir) and self._finished(decided_dir)
-        if not reuse:
+        keep_orders, keep_decided = (keep_finished_writes and self._finished(d) for d in (orders_dir, decided_dir))
+        if not (keep_orders and keep_decided):
             firsts = dedup_keep_first(records.filter(F.col("order_id").isNotNull()))
             # Ids of this batch decided earlier: the decided table is probed with
             # the batch's ids, which Spark broadcasts when they are small.
             seen = self.decided_ids(committed).select("order_id").join(firsts.select("order_id"), "order_id", "left_semi")
-            new_firsts = firsts.join(seen, "order_id", "left_anti").checkpoint(eager=True)
+            new_firsts = stage_table(firsts.join(seen, "order_id", "left_anti"), "first-records")
 
             accepted = validate_and_price(new_firsts).select(*[f.name for f in CLEAN_ORDERS_SCHEMA.fields])
-            accepted.write.mode("overwrite").parquet(orders_dir)
+            if not keep_orders:
+                accepted.write.mode("overwrite").parquet(orders_dir)
             decided = parse_feed_fields(new_firsts).select("order_id", reject_reason().isNull().alias("accepted"))
             decided.write.mode("overwrite").parquet(decided_dir)
 

@@ -11,7 +11,6 @@ one per input folder, so repeated runs over the same input find their state.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +18,14 @@ from pyspark.sql import functions as F
 from storelens.operators import anomaly, cleaning, forecast, generate, kpis, reports, timeseries
 from storelens.plans import etl
 from storelens.plans.incremental import IncrementalOrderLoad
-from storelens.session import checkpoint_root, ship_package
+from storelens.session import checkpoint_root, full_path, ship_package, stage_table
 from storelens.sources.published import TableStore
 from storelens.sources.raw import raw_table_paths, read_raw
 from storelens.streaming import orders as streaming
 
 # Version of the on-disk layout of job state; state written by another layout
 # version lives in a different folder and is never read.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 # Delivery days applied per commit by the incremental load; None applies the
 # whole pending backlog as one commit (every day is still recorded).
@@ -40,13 +39,12 @@ RANGE_START, RANGE_END = "2025-03-01", "2025-04-01"
 
 def workspace(spark: SparkSession, base_dir: str, *parts: str) -> str:
     """A folder for one input folder's written state, under the checkpoint root."""
-    digest = hashlib.sha1(os.path.abspath(base_dir).encode("utf-8")).hexdigest()[:12]
+    digest = hashlib.sha1(full_path(spark, base_dir).encode("utf-8")).hexdigest()[:12]
     return "/".join([checkpoint_root(spark), "storelens", STATE_LAYOUT, digest, *parts])
 
 
 def prepare(spark: SparkSession) -> None:
-    """Register the checkpoint folder and make this package importable by workers."""
-    checkpoint_root(spark)
+    """Make this package importable by workers."""
     ship_package(spark)
 
 
@@ -398,9 +396,9 @@ def generate_inventory(spark, base_dir):
 
 
 def inject_noise(spark, base_dir):
-    # The input is read twice (all rows, and the seeded pick), so it is
-    # checkpointed once instead of being cleaned twice.
-    return generate.inject_noise(_clean(spark, base_dir).checkpoint(eager=True))
+    # The input is read twice (all rows, and the seeded pick), so it is cleaned
+    # once and written.
+    return generate.inject_noise(stage_table(_clean(spark, base_dir), "clean-orders"))
 
 
 # ---------------------------------------------------------------- loads and publishing

@@ -81,6 +81,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """A small shared result, computed once and kept in the shared folder with its order."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system and all its folders, as Spark would resolve it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def stage_table(df: DataFrame, name: str) -> DataFrame:
     """Write a result to the shared folder as Parquet and return a read of it.
 

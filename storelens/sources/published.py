@@ -1,11 +1,12 @@
 """Published analytical tables and CSV exports.
 
-A :class:`TableStore` keeps each published table in two slots and a commit
-log. Publishing writes the new contents into the slot readers are *not*
-using, and only then appends a commit record naming it; readers follow the
-latest commit. So a reader never sees a half-written table, a failed publish
-leaves the previous table in place, and publishing twice replaces rather
-than appends. Every read and write goes through Spark, so the same code runs
+A :class:`TableStore` keeps every version of a table in a folder of its own
+and a commit log. Publishing writes the new version, and only then appends a
+commit record naming it; readers follow the latest commit. So a reader never
+sees a half-written table and keeps its files however often the table is
+replaced, a failed publish leaves the previous table in place, and publishing
+twice replaces rather than appends. Old versions stay until their owner
+removes them. Every read and write goes through Spark, so the same code runs
 on a cluster file system or object store.
 
 The published orders are partitioned by order month and range-partitioned on
@@ -16,6 +17,7 @@ customer lookups skip row groups by their min/max statistics.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +45,7 @@ CLEAN_ORDERS_SCHEMA = T.StructType(
     ]
 )
 
-_COMMIT_SCHEMA = "seq long, slot string"
+_COMMIT_SCHEMA = "seq long, version string"
 
 
 class TableStore:
@@ -56,17 +58,17 @@ class TableStore:
     def _commits(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
 
-    def _slot(self, name: str, slot: str) -> str:
-        return f"{self.root}/{name}/slot={slot}"
+    def _version(self, name: str, version: str) -> str:
+        return f"{self.root}/{name}/{version}"
 
     def current(self, name: str) -> tuple[int, str] | None:
-        """(commit number, slot) of the table's latest publish, or None."""
+        """(commit number, version) of the table's latest publish, or None."""
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits(name))
         except AnalysisException:
             return None
         last = log.orderBy(F.desc("seq")).first()
-        return None if last is None else (int(last["seq"]), str(last["slot"]))
+        return None if last is None else (int(last["seq"]), str(last["version"]))
 
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
@@ -75,7 +77,7 @@ class TableStore:
         head = self.current(name)
         if head is None:
             raise FileNotFoundError(f"table {name!r} has not been published under {self.root}")
-        return self._slot(name, head[1])
+        return self._version(name, head[1])
 
     def publish(
         self,
@@ -90,18 +92,18 @@ class TableStore:
         so files cover contiguous key ranges (partition columns first).
         """
         head = self.current(name)
-        seq, slot = (0, "b") if head is None else head
-        target_slot = "a" if slot == "b" else "b"
-        target = self._slot(name, target_slot)
+        seq = 1 if head is None else head[0] + 1
+        version = f"{seq}-{uuid.uuid4().hex}"
+        target = self._version(name, version)
         out = df
         order = [*partition_by, *[c for c in cluster_by if c not in partition_by]]
         if order:
             out = out.repartitionByRange(*order).sortWithinPartitions(*order)
-        writer = out.write.mode("overwrite")
+        writer = out.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        commit = self.spark.createDataFrame([(seq + 1, target_slot)], _COMMIT_SCHEMA)
+        commit = self.spark.createDataFrame([(seq, version)], _COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").json(self._commits(name))
         return target
 
@@ -147,6 +149,11 @@ _CSV_OPTIONS = {
 _NULL_SENTINEL = "\u0000"
 
 
+def export_orders(orders: DataFrame, path: str) -> None:
+    """Export orders as CSV; the order date, which has no fractions, is written to the second."""
+    export_csv(orders.withColumn("order_date", F.date_format("order_date", "yyyy-MM-dd HH:mm:ss")), path)
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a CSV folder with a header row, replacing any earlier export.
 

@@ -30,8 +30,6 @@ table on every micro-batch, replacing the previous one.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,7 +50,9 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None
     reader = spark.readStream.schema(ORDER_FEED_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
-    if os.path.isfile(path):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target) and files.getFileStatus(target).isFile():
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
 

@@ -26,14 +26,12 @@ def feed(spark, records):
     return spark.createDataFrame(data, FEED)
 
 
-def test_reference_case_duplicates_and_invalid_rows(spark):
+def test_tables_without_a_sequence_clean_too(spark):
     df = spark.createDataFrame(
-        [(1, 1, 1, "2025-01-01", 2, 10, 0, 20), (1, 1, 1, "2025-01-01", 2, 10, 0, 20), (2, 2, 2, "2025-01-02", -1, 10, 0, -10)],
-        "order_id long, customer_id long, product_id long, order_date string, quantity long, unit_price long, discount_pct long, revenue long",
+        [(31, 5, 8, "2024-06-30", 3, 4), (31, 5, 8, "2024-06-30", 3, 4), (32, 6, 8, "2024-07-01", 0, 4), (33, 6, 9, "2024-07-02", 1, 7)],
+        "order_id long, customer_id long, product_id long, order_date string, quantity long, unit_price long",
     )
-    out = C.clean_orders(df).collect()
-    assert len(out) == 1
-    assert out[0]["order_id"] == 1 and out[0]["revenue"] == 20.0
+    assert sorted((r["order_id"], r["revenue"]) for r in C.clean_orders(df).collect()) == [(31, 12.0), (33, 7.0)]
 
 
 def test_keep_first_happens_before_validation(spark):

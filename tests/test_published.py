@@ -39,6 +39,15 @@ def test_publish_replaces_and_never_doubles(spark, scratch):
     assert store.current("t")[0] == 3
 
 
+def test_readers_keep_their_version(spark, scratch):
+    store = TableStore(spark, f"{scratch}/published")
+    store.publish("t", spark.range(5))
+    reader = store.read("t")
+    store.publish("t", spark.range(7))
+    store.publish("t", spark.range(9))
+    assert (reader.count(), store.read("t").count()) == (5, 9)
+
+
 def test_lookups_on_published_orders(spark, scratch, sf_small):
     from storelens.plans import etl
     from storelens.sources.raw import read_raw_tables
@@ -72,7 +81,8 @@ def test_pipeline_generates_csv_then_loads_and_retrains(spark, scratch):
     store = TableStore(spark, f"{scratch}/pub")
     out = etl.run_pipeline(spark, raw_dir, store, f"{scratch}/export", f"{scratch}/model", FC.ForestSettings(num_trees=5, max_depth=4)).first()
     assert etl.read_published_orders(store).count() == 4000
-    assert out["training_rows"] + out["test_rows"] == 730 - 28 or out["training_rows"] > 0
+    days = etl.daily_series(etl.read_published_orders(store)).count()
+    assert out["training_rows"] + out["test_rows"] == days - 28
 
 
 def test_dashboard_refresh_writes_every_report(spark, scratch, sf_small):
