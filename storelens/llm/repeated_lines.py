@@ -4,9 +4,16 @@ A line's deletion neighbourhood is the line itself and every variant that
 lacks one clause, where a clause ends at punctuation and may hold at most a
 fifth of the line's words. Two lines are near copies when their neighbourhoods
 meet: leaving out up to one such clause on either side makes them equal, so
-at most two fifths of their words differ. Variants travel as 64-bit hashes,
-and for each hash only the earliest line is kept, so a line found in a third
-of all documents costs one row per task, and no pairs of lines are formed.
+at most two fifths of their words differ. Variants travel as hashes:
+
+1. Count the 64-bit key of every variant. Most lines share none and are done.
+2. Where keys meet, confirm that the words left by the deletions are equal, and
+   so the lines that close, by a second hash from other codes: at the scale of
+   10**12 lines, 64 bits alone would meet by chance.
+3. For each confirmed variant, keep the earliest line.
+
+A line found in a third of all documents costs one row per task, and no pairs
+of lines are formed.
 """
 
 from __future__ import annotations
@@ -27,8 +34,8 @@ CLAUSE_SHARE = 5
 CLAUSE_ENDS = np.isin(np.arange(256), list(b".,;:!?"))
 
 
-def line_variants(data: np.ndarray, limits: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text index, line number in its text and hash of every variant of the lines in ``data``."""
+def line_variants(data: np.ndarray, limits: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """Text index, line number in its text and two hashes of every variant of the lines in ``data``."""
     starts, ends = words(data, limits)
     feeds = np.flatnonzero(data == 10)
     line_starts = np.concatenate([limits[:-1], feeds + 1])
@@ -39,15 +46,7 @@ def line_variants(data: np.ndarray, limits: np.ndarray, min_words: int) -> tuple
     bound = np.append(np.searchsorted(starts, line_starts), len(starts))
     n = np.diff(bound)
     if not len(starts):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    up, down = powers(len(starts) + 1), inverse_powers(len(starts) + 1)
-    total = np.zeros(len(starts) + 1, dtype=np.uint64)
-    np.cumsum(word_hashes(data, starts, ends) * up[: len(starts)], out=total[1:])
-
-    def part(low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """Hash of the words from low to high as a sequence, wherever they stand."""
-        return (total[high] - total[low]) * down[low]
-
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     whole = np.flatnonzero(n >= min_words)
     clause_end = CLAUSE_ENDS[data[ends - 1]]
     clause_end[bound[1:][n > 0] - 1] = True
@@ -57,13 +56,22 @@ def line_variants(data: np.ndarray, limits: np.ndarray, min_words: int) -> tuple
     short = (n[line] >= min_words) & ((high - low) * CLAUSE_SHARE <= n[line])
     low, high, line = low[short], high[short], line[short]
     first, last = bound[line], bound[line + 1]
-    hashes = np.concatenate(
-        [part(bound[whole], bound[whole + 1]), part(first, low) + up[low - first] * part(high, last)]
-    )
-    line = np.concatenate([whole, line])
-    order = np.argsort(line, kind="stable")
-    line = line[order]
-    return text_of[line], line - first_line[text_of[line]], mix(hashes[order])
+    order = np.argsort(np.concatenate([whole, line]), kind="stable")
+    up, down = powers(len(starts) + 1), inverse_powers(len(starts) + 1)
+
+    def hashes(symbols: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(starts) + 1, dtype=np.uint64)
+        np.cumsum(word_hashes(symbols, starts, ends) * up[: len(starts)], out=total[1:])
+
+        def part(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+            """Hash of the words from low to high as a sequence, wherever they stand."""
+            return (total[high] - total[low]) * down[low]
+
+        cut = part(first, low) + up[low - first] * part(high, last)
+        return mix(np.concatenate([part(bound[whole], bound[whole + 1]), cut])[order])
+
+    line = np.concatenate([whole, line])[order]
+    return text_of[line], line - first_line[text_of[line]], hashes(data), hashes(~data)
 
 
 def _variants(min_words: int):
@@ -71,7 +79,7 @@ def _variants(min_words: int):
         for batch in batches:
             raw, bounds = text_bytes(batch.column("text"))
             for first, last in blocks(bounds):
-                text, line, keys = line_variants(
+                text, line, keys, checks = line_variants(
                     LOWER_ASCII[raw[bounds[first] : bounds[last]]], bounds[first : last + 1] - bounds[first], min_words
                 )
                 yield pa.record_batch(
@@ -79,8 +87,9 @@ def _variants(min_words: int):
                         batch.column("row").take(pa.array(first + text)),
                         pa.array(line, pa.int32()),
                         pa.array(keys.view(np.int64)),
+                        pa.array(checks.view(np.int64)),
                     ],
-                    ["row", "line", "key"],
+                    ["row", "line", "key", "check"],
                 )
 
     return run
@@ -96,15 +105,17 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     ship_package(documents.sparkSession)
     variants = stage_table(
         documents.select(row_key(), "text").mapInArrow(
-            _variants(min_words), "row struct<doc_id: bigint, text_hash: bigint>, line int, key long"
+            _variants(min_words), "row struct<doc_id: bigint, text_hash: bigint>, line int, key long, check long"
         ),
         "line-variants",
     )
+    shared = variants.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     place = F.struct(F.coalesce("row.doc_id", F.lit(2**63 - 1)).alias("doc_id"), "line")
-    placed = variants.withColumn("place", place)
-    shared = placed.groupBy("key").agg(F.min("place").alias("earliest"), F.max("place").alias("latest")).where("latest > earliest")
+    placed = stage_table(variants.join(shared, "key").withColumn("place", place), "shared-variants")
+    same = ["key", "check"]
+    first = placed.groupBy(*same).agg(F.min("place").alias("earliest"), F.max("place").alias("latest")).where("latest > earliest")
     return (
-        placed.join(shared, "key")
+        placed.join(first, same)
         .where("place > earliest")
         .groupBy("row")
         .agg(F.array_sort(F.collect_set("line")).alias("lines"))
