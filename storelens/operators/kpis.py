@@ -440,3 +440,34 @@ def customer_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFr
         F.col("active_customers").cast("long").alias("active_customers"),
         (F.col("active_customers") / F.col("cohort_size")).cast("double").alias("retention"),
     ).orderBy("cohort_month", "order_month")
+
+
+def customer_lifetime_value(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Completed revenue per customer and months since signup, and its running total.
+
+    Month 0 is the signup month and always has a row, so a cohort's size is
+    its number of those. Purchases before it keep rows of their own, with
+    negative months, and stay out of lifetime_revenue. A customer without a
+    readable signup date has one row with the total revenue. Orders are summed
+    per customer and month before they meet the customer master.
+    """
+    accounts = clean_customers(customers).select("customer_id", F.col("signup_date").alias("_signup"))
+    sales = (
+        completed_orders(orders)
+        .groupBy("customer_id", F.trunc("order_date", "month").alias("_bought"))
+        .agg(F.sum(to_cents(F.col("revenue"))).alias("_cents"))
+    )
+    months = (F.year("_bought") - F.year("_signup")) * 12 + F.month("_bought") - F.month("_signup")
+    bought = accounts.join(sales, "customer_id").select("customer_id", "_signup", months.alias("_months"), "_cents")
+    start = F.when(F.col("_signup").isNotNull(), 0).alias("_months")
+    rows = bought.unionByName(accounts.select("customer_id", "_signup", start, F.lit(0.0).alias("_cents")))
+    monthly = rows.groupBy("customer_id", "_signup", "_months").agg(F.sum("_cents").alias("_cents"))
+    since_signup = F.when(F.col("_months") >= 0, F.col("_cents"))
+    so_far = Window.partitionBy("customer_id").orderBy("_months")
+    return monthly.select(
+        "customer_id",
+        F.date_format("_signup", "yyyy-MM").alias("signup_month"),
+        F.col("_months").cast("int").alias("months_since_signup"),
+        cents_to_money(F.col("_cents")).alias("revenue"),
+        F.when(F.col("_months") >= 0, cents_to_money(F.sum(since_signup).over(so_far))).alias("lifetime_revenue"),
+    )

@@ -211,6 +211,10 @@ def customer_cohort_retention(spark, base_dir):
     return kpis.customer_cohort_retention(_sales(spark, base_dir), _customers(spark, base_dir))
 
 
+def customer_lifetime_value(spark, base_dir):
+    return kpis.customer_lifetime_value(_sales(spark, base_dir), _customers(spark, base_dir))
+
+
 def category_revenue_mix(spark, base_dir):
     return kpis.category_revenue_mix(_sales(spark, base_dir), _catalog(spark, base_dir))
 

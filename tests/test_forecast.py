@@ -79,3 +79,14 @@ def test_keyed_forecast_skips_short_series(spark):
     trained = FC.train_forecaster(TS.chronological_split(weekly_series(spark, 90)), SMALL)
     out = FC.forecast_recursive(trained.model, a.unionByName(b), ("k",)).collect()
     assert {r["k"] for r in out} == {"a"} and len(out) == 7
+
+
+def test_large_forests_grow_in_parts(spark):
+    split = TS.chronological_split(weekly_series(spark, 200))
+    parts = FC.ForestSettings(num_trees=10, max_depth=4, nodes_at_once=128)
+    assert FC.trees_at_once(parts, 100) == 4
+    model = FC.fit_forecaster(split.filter("split = 'train'"), parts)
+    again = FC.fit_forecaster(split.repartition(7).filter("split = 'train'"), parts)
+    test = split.filter("split = 'test'").orderBy("date")
+    first, second = ([r["prediction"] for r in FC.predict(m, test).orderBy("date").collect()] for m in (model, again))
+    assert first == second and max(first) > min(first) > 0

@@ -127,3 +127,29 @@ def test_approximate_counts_within_five_percent(spark, sf_small):
         assert r["revenue"] == e["revenue"]
         assert abs(r["orders"] - e["orders"]) <= 0.05 * e["orders"]
         assert abs(r["customers"] - e["customers"]) <= 0.05 * e["customers"]
+
+
+def test_lifetime_value_starts_at_signup(spark):
+    accounts = [(1, "2024-03-15"), (2, "2024-02-30"), (3, "2024-01-01"), (4, None)]
+    customers = spark.createDataFrame(
+        [(i, None, None, None, signup) for i, signup in accounts],
+        "customer_id long, customer_name string, region string, segment string, signup_date string",
+    )
+    sales = [(1, day(2024, 1, 9), 5.0), (1, day(2024, 3, 1), 0.1), (1, day(2024, 3, 20), 0.2), (1, day(2025, 3, 1), 7.0), (2, day(2024, 1, 1), 3.0), (2, day(2024, 5, 1), 4.0), (9, day(2024, 5, 1), 4.0)]
+    df = orders(spark, [(i, c, 1, d, r, 1.0, "Completed") for i, (c, d, r) in enumerate(sales)] + [(99, 3, 1, day(2024, 1, 5), 8.0, 1.0, "Returned")])
+    assert rows(K.customer_lifetime_value(df, customers), "customer_id", "months_since_signup") == [
+        (1, "2024-03", -2, 5.0, None),
+        (1, "2024-03", 0, 0.3, 0.3),
+        (1, "2024-03", 12, 7.0, 7.3),
+        (2, None, None, 7.0, None),
+        (3, "2024-01", 0, 0.0, 0.0),
+        (4, None, None, 0.0, None),
+    ]
+
+
+def test_lifetime_value_adds_up_to_customer_revenue(spark, sf_small):
+    from storelens.plans import jobs
+
+    lifetime = jobs.customer_lifetime_value(spark, sf_small).groupBy("customer_id").agg({"revenue": "sum"})
+    totals = jobs.customer_revenue(spark, sf_small).select("customer_id", "revenue")
+    assert {c: round(r, 2) for c, r in rows(lifetime)} == dict(rows(totals))
