@@ -11,20 +11,20 @@ State lives in one folder:
 
 - ``orders/commit=N``   rows inserted by commit N
 - ``decided/commit=N``  order ids decided by commit N (inserted or rejected)
-- ``ledger``            one row per applied day, appended last
-
-A commit writes its two folders first and its ledger rows last; readers only
-trust commits that appear in the ledger. A stop at any point therefore
-leaves either a whole commit or an ignored partial one, which the next run
-overwrites under the same commit number. Days already in the ledger are
-skipped, so re-running is a no-op. Several pending days may share one
-commit; since feed_seq grows with delivery, that gives the same result as
-applying them one by one.
+- ``ledger``            one small file per applied day, written last
+
+The orders of all pending days are decided and written at once, which gives
+the same rows as day by day, since feed_seq grows with delivery. Then the days
+enter the ledger one after the other, oldest first, and readers see the rows
+of a day once it is there. A stop after any day keeps the days up to it; the
+next run decides the others anew under the next commit number. Days in the
+ledger are skipped, so re-running is a no-op.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ from storelens.session import stage_table
 from storelens.sources.published import CLEAN_ORDERS_SCHEMA
 
 _LEDGER_SCHEMA = "commit_id long, day date"
-_DECIDED_SCHEMA = "order_id long, accepted boolean"
+_DECIDED_SCHEMA = "order_id long, accepted boolean, ingested_at timestamp_ntz"
 
 
 class IncrementalOrderLoad:
@@ -71,7 +71,10 @@ class IncrementalOrderLoad:
         if not ids:
             return self.spark.createDataFrame([], schema)
         paths = [f"{self.root}/{folder}/commit={i}" for i in sorted(ids)]
-        return self.spark.read.schema(schema).parquet(*paths)
+        rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/{folder}").parquet(*paths)
+        through = self._ledger().groupBy(F.col("commit_id").alias("commit")).agg(F.max("day").alias("_through"))
+        applied = F.col("_through").isNull() | (self.delivery_day() <= F.col("_through"))
+        return rows.join(through, "commit").where(applied).drop("commit", "_through")
 
     def loaded_orders(self) -> DataFrame:
         """The orders inserted by all committed batches."""
@@ -94,22 +97,12 @@ class IncrementalOrderLoad:
         done = set(self.applied_days())
         return [r["day"] for r in days.orderBy("day").collect() if r["day"] not in done]
 
-    def apply(
-        self,
-        feed: DataFrame,
-        through: dt.date | str | None = None,
-        days_per_commit: int | None = None,
-    ) -> int:
-        """Apply every pending delivery day up to ``through``; returns days applied."""
+    def apply(self, feed: DataFrame, through: dt.date | str | None = None) -> int:
+        """Apply every pending delivery day up to ``through``, oldest first; returns days applied."""
         pending = self.pending_days(feed, through)
-        if not pending:
-            return 0
-        size = days_per_commit or len(pending)
-        committed = self._committed_ids()
-        for start in range(0, len(pending), size):
-            commit_id = max(committed, default=0) + 1
-            self._commit(feed, pending[start : start + size], commit_id, committed)
-            committed = [*committed, commit_id]
+        if pending:
+            committed = self._committed_ids()
+            self._commit(feed, pending, max(committed, default=0) + 1, committed)
         return len(pending)
 
     def _commit(self, feed: DataFrame, days: list[dt.date], commit_id: int, committed: list[int]) -> None:
@@ -161,13 +154,22 @@ class IncrementalOrderLoad:
             accepted = validate_and_price(new_firsts).select(*[f.name for f in CLEAN_ORDERS_SCHEMA.fields])
             if not keep_orders:
                 accepted.write.mode("overwrite").parquet(orders_dir)
-            decided = parse_feed_fields(new_firsts).select("order_id", reject_reason().isNull().alias("accepted"))
+            decided = parse_feed_fields(new_firsts).select(
+                "order_id", reject_reason().isNull().alias("accepted"), "ingested_at"
+            )
             decided.write.mode("overwrite").parquet(decided_dir)
 
-        entries = [(commit_id, d) for d in days] if days else [(commit_id, None)]
-        ledger = self.spark.createDataFrame(entries, _LEDGER_SCHEMA)
-        ledger.coalesce(1).write.mode("append").json(f"{self.root}/ledger")
+        for day in sorted(days or [None]):
+            self._record(commit_id, day)
         return True
 
+    def _record(self, commit_id: int, day: dt.date | None) -> None:
+        """Enter a commit, or one day of it, in the ledger."""
+        entry = {"commit_id": commit_id} | ({"day": str(day)} if day else {})
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/ledger/{commit_id}-{day or 'all'}.json")
+        out = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).create(path, True)
+        out.write(bytearray(json.dumps(entry), "utf-8"))
+        out.close()
+
 
 __all__ = ["IncrementalOrderLoad"]

@@ -1,5 +1,7 @@
 """Resumable daily-batch loading of the order feed."""
 
+import pytest
+
 from storelens.operators.cleaning import clean_orders
 from storelens.plans.incremental import IncrementalOrderLoad
 from storelens.sources.raw import read_order_feed
@@ -11,7 +13,7 @@ def test_batches_add_up_to_clean_orders(spark, scratch, odd_dir):
     loader = IncrementalOrderLoad(spark, f"{scratch}/state")
     days = loader.pending_days(feed)
     middle = days[len(days) // 2]
-    assert loader.apply(feed, through=middle, days_per_commit=120) > 0
+    assert loader.apply(feed, through=middle) > 0
     partial = loader.loaded_orders().count()
     # A second loader on the same state resumes where the first stopped.
     resumed = IncrementalOrderLoad(spark, f"{scratch}/state")
@@ -33,3 +35,24 @@ def test_uncommitted_work_is_ignored_and_redone(spark, scratch, sf_small):
     assert loader.loaded_orders().count() == clean_orders(feed.filter(feed.ingested_at < str(days[11]))).count()
     loader.apply(feed)
     assert rows(loader.loaded_orders()) == rows(clean_orders(feed))
+
+
+def test_a_stop_keeps_the_days_before_it(spark, scratch, sf_small, monkeypatch):
+    feed = read_order_feed(spark, f"{sf_small}/order_feed.parquet")
+    loader = IncrementalOrderLoad(spark, f"{scratch}/state")
+    days = loader.pending_days(feed)
+    record = IncrementalOrderLoad._record
+
+    def stop_at_tenth(self, commit_id, day):
+        if day == days[10]:
+            raise KeyboardInterrupt
+        record(self, commit_id, day)
+
+    monkeypatch.setattr(IncrementalOrderLoad, "_record", stop_at_tenth)
+    with pytest.raises(KeyboardInterrupt):
+        loader.apply(feed)
+    monkeypatch.undo()
+    assert loader.applied_days() == days[:10]
+    assert rows(loader.loaded_orders()) == rows(clean_orders(feed.filter(feed.ingested_at < str(days[10]))))
+    assert loader.apply(feed) == len(days) - 10
+    assert rows(loader.loaded_orders()) == rows(clean_orders(feed))
