@@ -2,7 +2,8 @@
 
 The search walks over a text once and keeps, for each of the last few
 characters (as many as the longest piece has), the best segmentation that ends
-there. As soon as all these candidates agree on an earlier boundary, the ids up
+there. An Aho-Corasick automaton over all pieces names those that end at each
+character. As soon as all these candidates agree on an earlier boundary, the ids up
 to it are final and are handed out, so memory does not grow with the text.
 
 Two boundaries are certain beforehand: pieces hold spaces at their start only,
@@ -16,11 +17,16 @@ as their UTF-8 bytes, also the character that stands for a space in pieces.
 
 from __future__ import annotations
 
+import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,22 +54,31 @@ class Vocabulary:
     def __post_init__(self):
         self.longest = max(map(len, self.pieces))
         self.unknown_score = min(score for _, score in self.pieces.values()) - 10.0
+        self.matcher = ahocorasick.Automaton()
+        for piece, (_, score) in self.pieces.items():
+            self.matcher.add_word(piece, (len(piece), score))
+        self.matcher.make_automaton()
         joined = {c for piece in self.pieces if len(piece) > 1 for c in piece}
         alone = re.escape("".join(chr(c) for c in range(128) if chr(c) not in joined and c != 32))
         self.stretches = re.compile(f" *[^ {alone}]+|[{alone}]| +" if alone else " *[^ ]+| +").findall
 
-    def __getstate__(self):
-        return self.pieces, self.byte_ids, self.texts
 
-    def __setstate__(self, state):
-        self.__init__(*state)
+def read_model(model_file: str) -> bytes:
+    with open(model_file, "rb") as file:
+        return file.read()
 
 
 def load_vocabulary(model_file: str) -> Vocabulary:
     """Read a model with byte pieces whose pieces hold spaces at their start only."""
+    return parse_vocabulary(read_model(model_file))
+
+
+@lru_cache(maxsize=1)
+def parse_vocabulary(content: bytes) -> Vocabulary:
+    """The vocabulary of a model file's content; a Python worker keeps it from task to task."""
     from sentencepiece import SentencePieceProcessor
 
-    model = SentencePieceProcessor(model_file=model_file)
+    model = SentencePieceProcessor(model_proto=content)
     pieces, byte_ids, texts = {}, [0] * 256, []
     for i in range(model.get_piece_size()):
         piece = model.id_to_piece(i)
@@ -85,8 +100,9 @@ def load_vocabulary(model_file: str) -> Vocabulary:
 
 def best_pieces(text: str, vocabulary: Vocabulary) -> Iterator[int]:
     """Ids of the segmentation with the highest total score, as soon as they are certain."""
-    pieces, longest = vocabulary.pieces, vocabulary.longest
+    pieces, longest, unknown_score = vocabulary.pieces, vocabulary.longest, vocabulary.unknown_score
     done, best, back = 0, [0.0], [0]  # best and back begin at character ``done``
+    reached = 0  # they end here
 
     def ids(until: int) -> list[int]:
         out = []
@@ -97,26 +113,31 @@ def best_pieces(text: str, vocabulary: Vocabulary) -> Iterator[int]:
             until = start
         return [i for part in reversed(out) for i in part]
 
-    for end in range(1, len(text) + 1):
-        top, origin = best[end - 1 - done] + vocabulary.unknown_score, end - 1
-        for start in range(max(done, end - longest), end):
-            found = pieces.get(text[start:end])
-            if found and best[start - done] + found[1] > top:
-                top, origin = best[start - done] + found[1], start
-        best.append(top)
-        back.append(origin)
-        if end % (4 * longest) == 0:
-            agreed = end
-            for live in range(end - 1, end - longest, -1):
-                while live != agreed:
-                    if live > agreed:
-                        live = back[live - done]
-                    else:
-                        agreed = back[agreed - done]
-            if agreed > done:
+    def agreed_boundary() -> int:
+        """The last boundary that all segmentations which a later piece may continue have in common."""
+        agreed = reached
+        for live in range(reached - 1, reached - longest, -1):
+            while live != agreed:
+                if live > agreed:
+                    live = back[live - done]
+                else:
+                    agreed = back[agreed - done]
+        return agreed
+
+    end_of_text = len(text) - 1, (0, -math.inf)
+    for last, (length, score) in chain(vocabulary.matcher.iter(text), [end_of_text] if text else []):
+        while reached <= last:
+            if reached and reached % (4 * longest) == 0 and (agreed := agreed_boundary()) > done:
                 yield from ids(agreed)
                 del best[: agreed - done], back[: agreed - done]
                 done = agreed
+            best.append(best[-1] + unknown_score)
+            back.append(reached)
+            reached += 1
+        total = best[reached - length - done] + score
+        if total > best[-1]:
+            best[-1] = total
+            back[-1] = reached - length
     yield from ids(len(text))
 
 
@@ -128,7 +149,7 @@ def encode(text: str, vocabulary: Vocabulary) -> bytes:
     for stretch in vocabulary.stretches(" " + text):
         ids = known.get(stretch)
         if ids is None:
-            ids = np.fromiter(best_pieces(stretch, vocabulary), np.int32).tobytes()
+            ids = array("i", best_pieces(stretch, vocabulary)).tobytes()
             if len(known) >= REMEMBERED:
                 known.clear()
             if len(stretch) <= 64:
@@ -142,8 +163,9 @@ def decode(ids: list[int], vocabulary: Vocabulary) -> str:
     return b"".join(map(vocabulary.texts.__getitem__, ids)).decode(errors="replace")[1:]
 
 
-def _encoder(vocabulary: Vocabulary):
+def _encoder(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = parse_vocabulary(model)
         for whole in batches:
             for first in range(0, whole.num_rows, TEXTS_AT_ONCE):
                 batch = whole.slice(first, TEXTS_AT_ONCE)
@@ -163,8 +185,9 @@ def _encoder(vocabulary: Vocabulary):
     return run
 
 
-def _decoder(vocabulary: Vocabulary):
+def _decoder(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = parse_vocabulary(model)
         for whole in batches:
             for first in range(0, whole.num_rows, TEXTS_AT_ONCE):
                 batch = whole.slice(first, TEXTS_AT_ONCE)
@@ -187,7 +210,7 @@ def encode_documents(documents: DataFrame, model_file: str | None = None) -> Dat
     """
     ship_package(documents.sparkSession)
     return documents.select("doc_id", "text").mapInArrow(
-        _encoder(load_vocabulary(model_file or default_model())),
+        _encoder(read_model(model_file or default_model())),
         "doc_id long, token_ids array<int>, n_tokens int, decodes_exactly boolean",
     )
 
@@ -196,5 +219,5 @@ def decode_documents(encoded: DataFrame, model_file: str | None = None) -> DataF
     """The texts of ``token_ids``: doc_id, text. NULL ids give an empty text."""
     ship_package(encoded.sparkSession)
     return encoded.select("doc_id", F.col("token_ids").cast("array<int>")).mapInArrow(
-        _decoder(load_vocabulary(model_file or default_model())), "doc_id long, text string"
+        _decoder(read_model(model_file or default_model())), "doc_id long, text string"
     )

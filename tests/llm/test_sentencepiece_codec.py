@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -50,15 +51,18 @@ def test_best_total_score(vocabulary):
 
 
 def test_ids_are_handed_out_before_the_end(vocabulary):
-    class Watched(str):
+    class Watched:
         seen = 0
 
-        def __getitem__(self, key):
-            Watched.seen = max(Watched.seen, key.stop)
-            return str.__getitem__(self, key)
+        def iter(self, text):
+            for last, piece in vocabulary.matcher.iter(text):
+                self.seen = last
+                yield last, piece
 
-    first = next(best_pieces(Watched("the end of it all " * 500), vocabulary))
-    assert isinstance(first, int) and Watched.seen < 500
+    watched = replace(vocabulary)
+    watched.matcher = Watched()
+    first = next(best_pieces("the end of it all " * 500, watched))
+    assert isinstance(first, int) and 0 < watched.matcher.seen < 500
 
 
 def test_documents(spark):
