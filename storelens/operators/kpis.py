@@ -260,6 +260,42 @@ def inventory_risk_by_category(stock: DataFrame, catalog: DataFrame) -> DataFram
     )
 
 
+def daily_units(orders: DataFrame) -> DataFrame:
+    """Completed units per product and day."""
+    by_day = completed_orders(orders).groupBy("product_id", F.to_date("order_date").alias("day"))
+    return by_day.agg(F.sum("quantity").alias("units"))
+
+
+def reorder_plan(units: DataFrame, stock: DataFrame) -> DataFrame:
+    """Which stocked items run out before a delivery ordered today arrives, and what to order.
+
+    ``units`` are ``daily_units``. Demand is that of the 28 days up to the last
+    day with a sale of any product. order_units is the smallest order that
+    leaves more than the reorder point on arrival. Items without a known stock
+    or lead time have NULL where it is needed.
+    """
+    last_day = units.agg(F.max("day").alias("last_day"))
+    recent = (
+        units.join(F.broadcast(last_day), F.datediff("last_day", "day") < 28)
+        .groupBy("product_id")
+        .agg(F.sum("units").alias("units_28d"))
+    )
+    sold, left = F.col("units_28d"), F.col("current_stock") - F.col("lead_demand")
+    enough = F.floor(F.col("reorder_point") - left)  # or one or two more, as doubles round
+    order = F.when(left + enough > F.col("reorder_point"), enough).when(
+        left + (enough + 1) > F.col("reorder_point"), enough + 1
+    )
+    return (
+        stock.select("product_id", "current_stock", "reorder_point", "lead_time_days")
+        .join(recent, "product_id", "left")
+        .withColumn("units_28d", F.coalesce(sold, F.lit(0.0)))
+        .withColumn("lead_demand", sold * F.col("lead_time_days") / 28)
+        .withColumn("days_of_cover", F.when(sold != 0, F.col("current_stock") * 28 / sold))
+        .withColumn("runs_out", F.col("lead_demand") > F.col("current_stock"))
+        .withColumn("order_units", F.greatest(F.coalesce(order, enough + 2), F.when(left.isNotNull(), 0)).cast("long"))
+    )
+
+
 def headline_metrics(orders: DataFrame) -> DataFrame:
     """One row of completed-order totals; zeros when nothing completed."""
     agg = _totals_by_customer(orders, [], to_cents(F.col("revenue"))).agg(
@@ -417,7 +453,9 @@ def customer_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFr
     cleaning; unreadable dates form the NULL cohort) and its size counts every
     customer in it, buyers or not. For each order month with completed orders
     by the cohort: active_customers (distinct buyers) and retention (their
-    share of the cohort). Orders are first reduced to distinct (customer,
+    share of the cohort). Months before the cohort's own have a negative
+    months_since_signup and no retention: those buyers had not signed up yet.
+    Orders are first reduced to distinct (customer,
     month) pairs, so joins carry one row per buyer and month; orders of
     customers missing from the master are left out.
     """
@@ -433,12 +471,15 @@ def customer_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFr
     )
     renamed = sizes.withColumnRenamed("cohort_month", "_cohort")
     joined = active.join(renamed, F.col("cohort_month").eqNullSafe(F.col("_cohort")), "inner")
+    since = F.months_between(F.to_date("order_month", "yyyy-MM"), F.to_date("cohort_month", "yyyy-MM")).cast("int")
+    share = (F.col("active_customers") / F.col("cohort_size")).cast("double")
     return joined.select(
         "cohort_month",
         "order_month",
+        since.alias("months_since_signup"),
         F.col("cohort_size").cast("long").alias("cohort_size"),
         F.col("active_customers").cast("long").alias("active_customers"),
-        (F.col("active_customers") / F.col("cohort_size")).cast("double").alias("retention"),
+        F.when(F.coalesce(since >= 0, F.lit(True)), share).alias("retention"),
     ).orderBy("cohort_month", "order_month")
 
 

@@ -581,6 +581,70 @@ active AS (
   SELECT c.cohort_month, b.order_month, count(*) AS active_customers
   FROM buyers b JOIN cohorts c ON b.customer_id = c.customer_id GROUP BY 1, 2
 )
-SELECT a.cohort_month, a.order_month, s.cohort_size, a.active_customers, a.active_customers / s.cohort_size AS retention
-FROM active a JOIN sizes s ON a.cohort_month IS NOT DISTINCT FROM s.cohort_month
+SELECT cohort_month, order_month, months_since_signup, cohort_size, active_customers,
+       CASE WHEN coalesce(months_since_signup, 0) >= 0 THEN active_customers / cohort_size END AS retention
+FROM (
+  SELECT a.*, s.cohort_size,
+         datediff('month', strptime(a.cohort_month, '%Y-%m'), strptime(a.order_month, '%Y-%m')) AS months_since_signup
+  FROM active a JOIN sizes s ON a.cohort_month IS NOT DISTINCT FROM s.cohort_month
+)
+"""
+
+ORDER_CORRECTIONS_SQL = f"""
+WITH {TYPED_FEED_CTE},
+{CLEAN_ORDERS_CTE},
+resent AS (
+  SELECT order_id, count(DISTINCT feed_seq) AS records, min(feed_seq) AS first_seq, max(feed_seq) AS last_seq
+  FROM order_feed WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(DISTINCT feed_seq) > 1
+),
+records AS (SELECT DISTINCT * FROM typed_feed)
+SELECT r.order_id, r.records, f.status AS first_status, l.status AS last_status,
+       coalesce(c.revenue, 0.0) AS published_revenue,
+       CASE WHEN l.customer_id IS NOT NULL AND l.product_id IS NOT NULL AND l.order_date IS NOT NULL
+                 AND l.quantity > 0 AND l.unit_price > 0 AND l.status = 'Completed'
+            THEN {_round2('l.quantity * l.unit_price * (1 - l.discount_pct)')} ELSE 0.0 END AS corrected_revenue
+FROM resent r
+JOIN records f ON f.order_id = r.order_id AND f.feed_seq = r.first_seq
+JOIN records l ON l.order_id = r.order_id AND l.feed_seq = r.last_seq
+LEFT JOIN completed c ON c.order_id = r.order_id
+"""
+
+FEED_QUALITY_ALERTS_SQL = f"""
+WITH rejects AS ({ORDER_REJECTS_SQL}),
+days AS (SELECT CAST(ingested_at AS DATE) AS day, count(*) AS records FROM order_feed GROUP BY 1),
+delivered AS (SELECT DISTINCT feed_seq, CAST(ingested_at AS DATE) AS day FROM order_feed),
+bad AS (SELECT day, reason, count(*) AS failed FROM rejects JOIN delivered USING (feed_seq) GROUP BY 1, 2),
+shares AS (
+  SELECT d.day, r.reason, d.records, coalesce(b.failed, 0) AS failed
+  FROM days d
+  CROSS JOIN (VALUES ('duplicate'), ('missing_key'), ('bad_date'), ('bad_quantity'), ('bad_price')) r(reason)
+  LEFT JOIN bad b ON b.day = d.day AND b.reason = r.reason
+),
+usual AS (
+  SELECT s.day, s.reason, sum(p.failed) / sum(p.records) AS usual_share
+  FROM shares s JOIN shares p ON p.reason = s.reason AND p.day BETWEEN s.day - 28 AND s.day - 1
+  GROUP BY 1, 2
+)
+SELECT s.day, s.reason, s.records, s.failed, s.failed / s.records AS failed_share, u.usual_share,
+       coalesce(s.failed / s.records > u.usual_share + 3 * sqrt(u.usual_share * (1 - u.usual_share) / s.records), false) AS alert
+FROM shares s LEFT JOIN usual u ON u.day = s.day AND u.reason = s.reason
+"""
+
+REORDER_PLAN_SQL = f"""
+WITH {CLEAN_ORDERS_CTE},
+recent AS (
+  SELECT product_id, sum(quantity) AS units_28d FROM completed
+  WHERE CAST(order_date AS DATE) > (SELECT max(CAST(order_date AS DATE)) - 28 FROM completed)
+  GROUP BY product_id
+),
+plan AS (
+  SELECT s.*, coalesce(r.units_28d, 0.0) AS units_28d, coalesce(r.units_28d, 0.0) * lead_time_days / 28 AS lead_demand
+  FROM stock_snapshot s LEFT JOIN recent r ON r.product_id = s.product_id
+)
+SELECT product_id, current_stock, reorder_point, lead_time_days, units_28d, lead_demand,
+       CASE WHEN units_28d <> 0 THEN current_stock * 28 / units_28d END AS days_of_cover,
+       lead_demand > current_stock AS runs_out,
+       CASE WHEN current_stock - lead_demand > reorder_point THEN 0
+            ELSE CAST(floor(reorder_point - (current_stock - lead_demand)) + 1 AS BIGINT) END AS order_units
+FROM plan
 """

@@ -2,7 +2,7 @@
 
 Every job takes a Spark session and the folder holding the four raw tables
 (``order_feed``, ``customer_master``, ``product_catalog``, ``stock_snapshot``
-as Parquet) and returns a DataFrame. Jobs that write (published tables,
+as Parquet or CSV) and returns a DataFrame. Jobs that write (published tables,
 exports, saved models, streaming checkpoints and sinks, incremental state)
 keep their files in a workspace under the session's checkpoint folder,
 one per input folder, so repeated runs over the same input find their state.
@@ -15,12 +15,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators import anomaly, cleaning, forecast, generate, kpis, reports, timeseries
+from storelens.operators import anomaly, cleaning, feed_quality, forecast, generate, kpis, reports, timeseries
 from storelens.plans import etl
 from storelens.plans.incremental import IncrementalOrderLoad
 from storelens.session import checkpoint_root, full_path, ship_package, stage_table
-from storelens.sources.published import TableStore
-from storelens.sources.raw import raw_table_paths, read_raw
+from storelens.sources.published import TableStore, read_published_orders
+from storelens.sources.raw import input_files, raw_table_path, raw_table_paths, read_raw
 from storelens.streaming import orders as streaming
 
 # Version of the on-disk layout of job state; state written by another layout
@@ -46,7 +46,7 @@ def prepare(spark: SparkSession) -> None:
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     prepare(spark)
-    return read_raw(spark, raw_table_paths(base_dir)[name], name)
+    return read_raw(spark, raw_table_path(spark, base_dir, name), name)
 
 
 def _feed(spark, base_dir):
@@ -134,6 +134,14 @@ def order_rejects(spark, base_dir):
     return spark.read.parquet(path)
 
 
+def order_corrections(spark, base_dir):
+    return feed_quality.order_corrections(_feed(spark, base_dir))
+
+
+def feed_quality_alerts(spark, base_dir):
+    return feed_quality.feed_quality_alerts(_feed(spark, base_dir))
+
+
 def orphan_orders(spark, base_dir):
     return cleaning.orphan_orders(_sales(spark, base_dir), _catalog(spark, base_dir), _customers(spark, base_dir))
 
@@ -173,6 +181,12 @@ def inventory_risk(spark, base_dir):
     return kpis.inventory_risk(_stock(spark, base_dir))
 
 
+def reorder_plan(spark, base_dir):
+    # Units per product and day are read twice: for the last day, and for the days up to it.
+    units = stage_table(kpis.daily_units(_sales(spark, base_dir)), "daily-units")
+    return kpis.reorder_plan(units, _stock(spark, base_dir))
+
+
 def inventory_risk_by_category(spark, base_dir):
     return kpis.inventory_risk_by_category(_stock(spark, base_dir), _catalog(spark, base_dir))
 
@@ -404,12 +418,32 @@ def inject_noise(spark, base_dir):
 # ---------------------------------------------------------------- loads and publishing
 
 
+# Table beside the published ones that tells which input files they were made from.
+INPUT_FILES = "input_files"
+
+
+def _load(spark, base_dir, load) -> DataFrame:
+    """Run a job that publishes the raw tables, and note the input files it began with."""
+    store = _store(spark, base_dir)
+    files = spark.createDataFrame(input_files(spark, base_dir).collect(), "files long, bytes long, changed timestamp")
+    result = load(store, _raw(spark, base_dir))
+    store.publish(INPUT_FILES, files)
+    return result
+
+
 def publish_tables(spark, base_dir):
-    return etl.publish_tables(_store(spark, base_dir), _raw(spark, base_dir))
+    return _load(spark, base_dir, etl.publish_tables)
+
+
+def load_raw_csv(spark, base_dir):
+    """Clean and publish the tables of a folder of raw CSV files; returns the published orders."""
+    publish_tables(spark, base_dir)
+    return read_published_orders(_store(spark, base_dir))
 
 
 def run_etl(spark, base_dir):
-    return etl.run_etl(_store(spark, base_dir), _raw(spark, base_dir), workspace(spark, base_dir, "exports", "orders_clean"))
+    export = workspace(spark, base_dir, "exports", "orders_clean")
+    return _load(spark, base_dir, lambda store, raw: etl.run_etl(store, raw, export))
 
 
 def export_clean_orders(spark, base_dir):
@@ -417,9 +451,10 @@ def export_clean_orders(spark, base_dir):
 
 
 def _published(spark, base_dir) -> TableStore:
+    """The published tables, published again if the input files have changed since."""
     store = _store(spark, base_dir)
-    if not store.exists("orders"):
-        etl.publish_tables(store, _raw(spark, base_dir))
+    if not store.exists(INPUT_FILES) or store.read(INPUT_FILES).collect() != input_files(spark, base_dir).collect():
+        publish_tables(spark, base_dir)
     return store
 
 
@@ -432,12 +467,8 @@ def orders_in_date_range(spark, base_dir):
 
 
 def refresh_and_retrain(spark, base_dir):
-    return etl.refresh_and_retrain(
-        _store(spark, base_dir),
-        _raw(spark, base_dir),
-        workspace(spark, base_dir, "exports", "orders_clean"),
-        _model_store(spark, base_dir),
-    )
+    export, model = workspace(spark, base_dir, "exports", "orders_clean"), _model_store(spark, base_dir)
+    return _load(spark, base_dir, lambda store, raw: etl.refresh_and_retrain(store, raw, export, model))
 
 
 def dashboard_refresh(spark, base_dir):

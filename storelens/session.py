@@ -93,6 +93,11 @@ def full_path(spark: SparkSession, path: str) -> str:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def stage_table(df: DataFrame, name: str) -> DataFrame:
     """Write a result to the shared folder as Parquet and return a read of it.
 

@@ -4,8 +4,9 @@ Columns are always bound by name, never by position, and coerced to the
 declared raw types below, so a file with reordered or extra columns reads the
 same. Parquet inputs keep their pushdown and pruning: only the declared
 columns are selected and casts are plain projections over the scan.
-CSV inputs are read as text (no schema inference) and cast by name; an empty
-field is read as missing, as spreadsheet and data-frame CSV readers do.
+CSV inputs are read as text (no schema inference) and cast by name; empty
+fields and the usual words for a missing value are read as missing, as
+spreadsheet and data-frame CSV readers do.
 """
 
 from __future__ import annotations
@@ -15,6 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.functions.parsing import as_long, as_number
+from storelens.session import path_exists
+
+# Texts that stand for a missing value in CSV files, exactly as written here.
+MISSING_WORDS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
 
 # Declared raw schemas: (column, type) as the upstream systems deliver them.
 ORDER_FEED_SCHEMA = T.StructType(
@@ -102,17 +110,23 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, path: str, table: str, fmt: str | None = None) -> DataFrame:
-    """Read one raw table from Parquet or CSV (with a header row) by column name."""
+    """Read one raw table from Parquet or CSV (with a header row) by column name.
+
+    A CSV table may be a folder of files, whose headers must agree; fields may
+    hold line breaks, so each file is read by one task.
+    """
     schema = RAW_SCHEMAS[table]
     fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
     if fmt == "csv":
-        df = (
+        text = (
             spark.read.option("header", True)
+            .option("enforceSchema", False)
             .option("inferSchema", False)
             .option("multiLine", True)
             .option("escape", '"')
             .csv(path)
         )
+        df = text.select(*[F.when(~F.col(c).isin(*MISSING_WORDS), F.col(c)).alias(c) for c in text.columns])
     else:
         df = spark.read.parquet(path)
     return conform(df, schema)
@@ -140,6 +154,21 @@ def raw_table_paths(base_dir: str, fmt: str = "parquet") -> dict[str, str]:
     return {name: f"{base}/{name}.{fmt}" for name in RAW_SCHEMAS}
 
 
+def raw_table_path(spark: SparkSession, base_dir: str, table: str) -> str:
+    """Where a folder holds a raw table: as Parquet or, where there is none, as CSV."""
+    parquet, csv = (raw_table_paths(base_dir, fmt)[table] for fmt in ("parquet", "csv"))
+    return csv if not path_exists(spark, parquet) and path_exists(spark, csv) else parquet
+
+
+def input_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number, bytes and last change of the raw tables' files, which differ once a table has changed."""
+    paths = [raw_table_path(spark, base_dir, table) for table in RAW_SCHEMAS]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return files.agg(
+        F.count("*").alias("files"), F.sum("length").alias("bytes"), F.max("modificationTime").alias("changed")
+    )
+
+
 def read_raw_tables(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """All four raw tables of one folder, keyed by table name."""
     return {name: read_raw(spark, path, name, fmt) for name, path in raw_table_paths(base_dir, fmt).items()}

@@ -37,6 +37,9 @@ CASES = {
     "category_revenue_mix": SQL.CATEGORY_REVENUE_MIX_SQL,
     "repeat_purchase_rate": SQL.REPEAT_PURCHASE_RATE_SQL,
     "customer_cohort_retention": SQL.CUSTOMER_COHORT_RETENTION_SQL,
+    "order_corrections": SQL.ORDER_CORRECTIONS_SQL,
+    "feed_quality_alerts": SQL.FEED_QUALITY_ALERTS_SQL,
+    "reorder_plan": SQL.REORDER_PLAN_SQL,
     "daily_revenue": SQL.DAILY_REVENUE_SQL,
     "daily_series": SQL.DAILY_SERIES_SQL,
     "lag_calendar_features": SQL.LAG_CALENDAR_FEATURES_SQL,

@@ -1,7 +1,9 @@
 """Published tables, CSV export round trips and lookups."""
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from storelens.sources.published import CLEAN_ORDERS_SCHEMA, TableStore, export_csv, read_csv_export
@@ -102,7 +104,7 @@ def test_dashboard_refresh_writes_every_report(spark, scratch, sf_small):
 
 
 def test_raw_csv_binds_columns_by_name(spark, scratch, sf_small):
-    from storelens.sources.raw import read_order_feed
+    from storelens.sources.raw import MISSING_WORDS, read_order_feed
 
     feed = read_order_feed(spark, f"{sf_small}/order_feed.parquet")
     shuffled = feed.select(*reversed(feed.columns)).withColumn("extra_note", F.lit("ignored"))
@@ -110,9 +112,9 @@ def test_raw_csv_binds_columns_by_name(spark, scratch, sf_small):
     export_csv(shuffled, path)
     back = read_order_feed(spark, path)
     assert back.columns == feed.columns
-    # Raw CSV reading treats an empty field as missing.
+    # Raw CSV reading treats an empty field and the words for a missing value as missing.
     texts = [f.name for f in feed.schema.fields if f.dataType.typeName() == "string"]
-    expected = feed.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if c in texts else c for c in feed.columns])
+    expected = feed.select(*[F.when(~F.col(c).isin(*MISSING_WORDS), F.col(c)).alias(c) if c in texts else c for c in feed.columns])
     assert rows(back.drop("ingested_at")) == rows(expected.drop("ingested_at"))
     assert rows(back.select("ingested_at")) == rows(feed.select("ingested_at"))
 
@@ -123,3 +125,38 @@ def test_command_line_runs_a_job(spark, scratch, sf_small):
     assert {"clean_orders", "monthly_kpis", "run_etl", "stream_clean_orders"} <= set(available_jobs())
     main(["inventory_risk", sf_small, "--out", f"{scratch}/risk"])
     assert spark.read.parquet(f"{scratch}/risk").count() == spark.read.parquet(f"{sf_small}/stock_snapshot.parquet").count()
+
+
+def test_lookups_follow_a_changed_feed(spark, sf_small, scratch):
+    from storelens.plans import jobs
+
+    feed = spark.read.parquet(f"{sf_small}/order_feed.parquet")
+    feed.limit(0).write.parquet(f"{scratch}/order_feed.parquet")
+    for name in ("customer_master", "product_catalog", "stock_snapshot"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    assert jobs.orders_in_date_range(spark, scratch).count() == 0
+    feed.write.mode("append").parquet(f"{scratch}/order_feed.parquet")
+    assert jobs.orders_in_date_range(spark, scratch).count() == jobs.orders_in_date_range(spark, sf_small).count() > 0
+
+
+def test_missing_words_and_line_breaks_in_csv(spark, scratch):
+    from storelens.sources.raw import read_raw
+
+    with open(f"{scratch}/customers.csv", "w", newline="") as file:  # made up for this test
+        file.write('region,customer_id,customer_name,segment,signup_date\n')
+        file.write('NA,1,"A ""quoted"", name\nin two lines","n/a",\n Na,2, NA,Na,"" \n')
+    read = read_raw(spark, f"{scratch}/customers.csv", "customer_master")
+    first, second = read.orderBy("customer_id").collect()
+    assert tuple(first) == (1, 'A "quoted", name\nin two lines', None, None, None)
+    assert tuple(second)[:4] == (2, " NA", " Na", "Na")
+
+
+def test_csv_files_with_other_headers_are_refused(spark, scratch):
+    from storelens.sources.raw import read_raw
+
+    os.mkdir(f"{scratch}/stock.csv")
+    for i, header in enumerate(["product_id,current_stock", "current_stock,product_id"]):
+        with open(f"{scratch}/stock.csv/{i}.csv", "w") as file:
+            file.write(f"{header}\n1,2\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_raw(spark, f"{scratch}/stock.csv", "stock_snapshot").collect()
