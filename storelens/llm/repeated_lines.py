@@ -8,7 +8,7 @@ at most two fifths of their words differ. Variants travel as hashes:
 
 1. Count the 64-bit key of every variant. Most lines share none and are done.
 2. Where keys meet, confirm that the words left by the deletions are equal, and
-   so the lines that close, by a second hash from other codes: at the scale of
+   so the lines that close, by a second hash from other word codes: at the scale of
    10**12 lines, 64 bits alone would meet by chance.
 3. For each confirmed variant, keep the earliest line.
 
@@ -59,9 +59,9 @@ def line_variants(data: np.ndarray, limits: np.ndarray, min_words: int) -> tuple
     order = np.argsort(np.concatenate([whole, line]), kind="stable")
     up, down = powers(len(starts) + 1), inverse_powers(len(starts) + 1)
 
-    def hashes(symbols: np.ndarray) -> np.ndarray:
+    def hashes(codes: np.ndarray) -> np.ndarray:
         total = np.zeros(len(starts) + 1, dtype=np.uint64)
-        np.cumsum(word_hashes(symbols, starts, ends) * up[: len(starts)], out=total[1:])
+        np.cumsum(codes * up[: len(starts)], out=total[1:])
 
         def part(low: np.ndarray, high: np.ndarray) -> np.ndarray:
             """Hash of the words from low to high as a sequence, wherever they stand."""
@@ -71,7 +71,8 @@ def line_variants(data: np.ndarray, limits: np.ndarray, min_words: int) -> tuple
         return mix(np.concatenate([part(bound[whole], bound[whole + 1]), cut])[order])
 
     line = np.concatenate([whole, line])[order]
-    return text_of[line], line - first_line[text_of[line]], hashes(data), hashes(~data)
+    codes = word_hashes(data, starts, ends)
+    return text_of[line], line - first_line[text_of[line]], hashes(codes), hashes(mix(~codes))
 
 
 def _variants(min_words: int):
