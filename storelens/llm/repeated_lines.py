@@ -1,10 +1,9 @@
-"""Remove lines that repeat an earlier line of the corpus, but for one clause.
+"""Remove lines that repeat an earlier line of the corpus, but for one clause or one word.
 
-A line's deletion neighbourhood is the line itself and every variant that
-lacks one clause, where a clause ends at punctuation and may hold at most a
-fifth of the line's words. Two lines are near copies when their neighbourhoods
-meet: leaving out up to one such clause on either side makes them equal, so
-at most two fifths of their words differ. Variants travel as hashes:
+Two lines are near copies when leaving out up to one clause on either side
+makes them equal, or up to one word. A clause ends at punctuation and may hold
+at most a fifth of the line's words. Lines less what is left out are variants,
+which travel as hashes. For clauses:
 
 1. Count the 64-bit key of every variant. Most lines share none and are done.
 2. Where keys meet, confirm that the words left by the deletions are equal, and
@@ -12,6 +11,11 @@ at most two fifths of their words differ. Variants travel as hashes:
    10**12 lines, 64 bits alone would meet by chance.
 3. For each confirmed variant, keep the earliest line.
 
+One variant for every word would multiply the corpus, so lines are narrowed
+down first. Two lines that differ in a word on either side still share their
+beginning, their middle or their end (see ``line_parts``). Only different lines
+that share such a part get a variant for each word, once for all their copies.
+
 A line found in a third of all documents costs one row per task, and no pairs
 of lines are formed.
 """
@@ -34,93 +38,199 @@ CLAUSE_SHARE = 5
 CLAUSE_ENDS = np.isin(np.arange(256), list(b".,;:!?"))
 
 
-def line_variants(data: np.ndarray, limits: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
-    """Text index, line number in its text and two hashes of every variant of the lines in ``data``."""
-    starts, ends = words(data, limits)
-    feeds = np.flatnonzero(data == 10)
-    line_starts = np.concatenate([limits[:-1], feeds + 1])
-    text_of = np.concatenate([np.arange(len(limits) - 1), np.searchsorted(limits, feeds, side="right") - 1])
-    order = np.lexsort((line_starts, text_of))
-    line_starts, text_of = line_starts[order], text_of[order]
-    first_line = np.searchsorted(text_of, np.arange(len(limits)))
-    bound = np.append(np.searchsorted(starts, line_starts), len(starts))
-    n = np.diff(bound)
-    if not len(starts):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    whole = np.flatnonzero(n >= min_words)
-    clause_end = CLAUSE_ENDS[data[ends - 1]]
-    clause_end[bound[1:][n > 0] - 1] = True
+class Lines:
+    """The lines in ``data``: text index, number in the text, first word (``bound``) and number of words."""
+
+    def __init__(self, data: np.ndarray, limits: np.ndarray):
+        starts, ends = words(data, limits)
+        feeds = np.flatnonzero(data == 10)
+        line_starts = np.concatenate([limits[:-1], feeds + 1])
+        text = np.concatenate([np.arange(len(limits) - 1), np.searchsorted(limits, feeds, side="right") - 1])
+        order = np.lexsort((line_starts, text))
+        line_starts, self.text = line_starts[order], text[order]
+        self.number = np.arange(len(text)) - np.searchsorted(self.text, self.text)
+        self.bound = np.append(np.searchsorted(starts, line_starts), len(starts))
+        self.n_words = np.diff(self.bound)
+        self.last_bytes = data[ends - 1]
+        codes = word_hashes(data, starts, ends)
+        self.sums = [self._sums(codes), self._sums(mix(~codes))]
+
+    @staticmethod
+    def _sums(codes: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(codes) + 1, dtype=np.uint64)
+        np.cumsum(codes * powers(len(codes) + 1)[: len(codes)], out=total[1:])
+        return total
+
+    def part(self, low: np.ndarray, high: np.ndarray, which: int = 0) -> np.ndarray:
+        """Hash of the words from low to high as a sequence, wherever they stand."""
+        total = self.sums[which]
+        return (total[high] - total[low]) * inverse_powers(len(total))[low]
+
+    def without(self, line: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Two hashes of each line less its words from low to high."""
+        first, last = self.bound[line], self.bound[line + 1]
+        up = powers(len(self.sums[0]))[low - first]
+        return tuple(mix(self.part(first, low, i) + up * self.part(high, last, i)) for i in range(2))
+
+
+def clause_variants(lines: Lines, min_words: int) -> tuple[np.ndarray, ...]:
+    """Line and two hashes of every line and of its variants that lack one clause."""
+    whole = np.flatnonzero(lines.n_words >= min_words)
+    clause_end = CLAUSE_ENDS[lines.last_bytes]
+    clause_end[lines.bound[1:][lines.n_words > 0] - 1] = True
     high = np.flatnonzero(clause_end) + 1
-    low = np.append(0, high[:-1])
-    line = np.searchsorted(bound, low, side="right") - 1
-    short = (n[line] >= min_words) & ((high - low) * CLAUSE_SHARE <= n[line])
-    low, high, line = low[short], high[short], line[short]
-    first, last = bound[line], bound[line + 1]
-    order = np.argsort(np.concatenate([whole, line]), kind="stable")
-    up, down = powers(len(starts) + 1), inverse_powers(len(starts) + 1)
+    low = np.append(0, high[:-1])[: len(high)]
+    line = np.searchsorted(lines.bound, low, side="right") - 1
+    short = (lines.n_words[line] >= min_words) & ((high - low) * CLAUSE_SHARE <= lines.n_words[line])
+    line = np.concatenate([whole, line[short]])
+    order = np.argsort(line, kind="stable")
+    line = line[order]
+    low, high = (np.concatenate([lines.bound[whole], at[short]])[order] for at in (low, high))
+    return line, *lines.without(line, low, high)
+
+
+def word_variants(lines: Lines, line: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Line and two hashes of the given lines and of their variants that lack one word."""
+    n = lines.n_words[line] + 1
+    low = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(lines.bound[line], n)
+    line = np.repeat(line, n)
+    return line, *lines.without(line, low, np.minimum(low + 1, lines.bound[line + 1]))
+
+
+def line_parts(lines: Lines, line: np.ndarray) -> np.ndarray:
+    """Six keys for each line; lines that are equal but for one word on either side share one.
+
+    Let m words be left. If both gaps lie behind the first third of these, the
+    lines begin alike, and if both lie before the last third, they end alike.
+    Otherwise one gap lies in either third, and what is between them stands one
+    word further on in one of the lines. A line takes part with one word less,
+    and as it is, where only the other line loses a word.
+    """
+    first, last = lines.bound[line], lines.bound[line + 1]
+    m = last - first - 1
+    third, own_third = m // 3, (m + 1) // 3
+    spans = [
+        (0, m, first, first + third),
+        (1, m, last - third, last),
+        (2, m, first + third, first + m - third),
+        (2, m, first + third + 1, first + m - third + 1),
+        (0, m + 1, first, first + own_third),
+        (1, m + 1, last - own_third, last),
+    ]
+    return np.stack([mix(mix(lines.part(low, high)) + (3 * left + kind).astype(np.uint64)) for kind, left, low, high in spans], axis=1)
+
 
-    def hashes(codes: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(starts) + 1, dtype=np.uint64)
-        np.cumsum(codes * up[: len(starts)], out=total[1:])
+def _read(batch: pa.RecordBatch) -> Iterator[tuple[int, Lines]]:
+    """The lines of a batch's texts in blocks, each with its first text."""
+    raw, bounds = text_bytes(batch.column("text"))
+    for first, last in blocks(bounds):
+        yield first, Lines(LOWER_ASCII[raw[bounds[first] : bounds[last]]], bounds[first : last + 1] - bounds[first])
 
-        def part(low: np.ndarray, high: np.ndarray) -> np.ndarray:
-            """Hash of the words from low to high as a sequence, wherever they stand."""
-            return (total[high] - total[low]) * down[low]
 
-        cut = part(first, low) + up[low - first] * part(high, last)
-        return mix(np.concatenate([part(bound[whole], bound[whole + 1]), cut])[order])
+def _places(batch: pa.RecordBatch, first: int, lines: Lines, line: np.ndarray) -> list[pa.Array]:
+    return [batch.column("row").take(pa.array(first + lines.text[line])), pa.array(lines.number[line], pa.int32())]
 
-    line = np.concatenate([whole, line])[order]
-    codes = word_hashes(data, starts, ends)
-    return text_of[line], line - first_line[text_of[line]], hashes(codes), hashes(mix(~codes))
 
+def _longs(*hashes: np.ndarray) -> list[pa.Array]:
+    return [pa.array(h.view(np.int64)) for h in hashes]
 
-def _variants(min_words: int):
+
+def _clause_variants(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            raw, bounds = text_bytes(batch.column("text"))
-            for first, last in blocks(bounds):
-                text, line, keys, checks = line_variants(
-                    LOWER_ASCII[raw[bounds[first] : bounds[last]]], bounds[first : last + 1] - bounds[first], min_words
-                )
+            for first, lines in _read(batch):
+                line, keys, checks = clause_variants(lines, min_words)
+                yield pa.record_batch([*_places(batch, first, lines, line), *_longs(keys, checks)], ["row", "line", "key", "check"])
+
+    return run
+
+
+def _line_parts(min_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, lines in _read(batch):
+                line = np.flatnonzero(lines.n_words >= min_words)
+                hashes = lines.without(line, lines.bound[line], lines.bound[line])
+                parts = line_parts(lines, line)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(line) + 1) * parts.shape[1], pa.int32()), *_longs(parts.ravel()))
                 yield pa.record_batch(
-                    [
-                        batch.column("row").take(pa.array(first + text)),
-                        pa.array(line, pa.int32()),
-                        pa.array(keys.view(np.int64)),
-                        pa.array(checks.view(np.int64)),
-                    ],
-                    ["row", "line", "key", "check"],
+                    [*_places(batch, first, lines, line), *_longs(*hashes), lists], ["row", "line", "key", "check", "parts"]
                 )
 
     return run
 
 
-def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The lines to remove: row (see ``row_key``) and its sorted line numbers, counted from 0.
+def _word_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        wanted = batch.column("wanted")
+        text_of = np.repeat(np.arange(batch.num_rows), wanted.value_lengths().to_numpy())
+        number = wanted.flatten().to_numpy()
+        for first, lines in _read(batch):
+            begin = np.searchsorted(lines.text, np.arange(lines.text[-1] + 1))
+            here = (text_of >= first) & (text_of < first + len(begin))
+            chosen = begin[text_of[here] - first] + number[here]
+            line, keys, checks = word_variants(lines, chosen)
+            whole = lines.without(chosen, lines.bound[chosen], lines.bound[chosen])
+            own = [np.repeat(h, lines.n_words[chosen] + 1) for h in whole]
+            row, at = _places(batch, first, lines, line)
+            yield pa.record_batch(
+                [row.field("doc_id"), at, *_longs(*own, keys, checks)], ["doc_id", "line", "key", "check", "variant", "variant_check"]
+            )
 
-    A line goes if any earlier line, by document id and line number, is a near
-    copy; lines are judged on the input, not on what is left. Lines of fewer
-    than ``min_words`` words stay. Documents without an id count as last.
-    """
-    ship_package(documents.sparkSession)
+
+ROW = "row struct<doc_id: bigint, text_hash: bigint>"
+LAST_ID = 2**63 - 1
+
+
+def _but_for_a_clause(documents: DataFrame, min_words: int) -> DataFrame:
+    """Row and number of each line that repeats an earlier one but for a clause, or as a whole."""
     variants = stage_table(
-        documents.select(row_key(), "text").mapInArrow(
-            _variants(min_words), "row struct<doc_id: bigint, text_hash: bigint>, line int, key long, check long"
-        ),
+        documents.select(row_key(), "text").mapInArrow(_clause_variants(min_words), f"{ROW}, line int, key long, check long"),
         "line-variants",
     )
     shared = variants.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    place = F.struct(F.coalesce("row.doc_id", F.lit(2**63 - 1)).alias("doc_id"), "line")
+    place = F.struct(F.coalesce("row.doc_id", F.lit(LAST_ID)).alias("doc_id"), "line")
     placed = stage_table(variants.join(shared, "key").withColumn("place", place), "shared-variants")
     same = ["key", "check"]
     first = placed.groupBy(*same).agg(F.min("place").alias("earliest"), F.max("place").alias("latest")).where("latest > earliest")
-    return (
-        placed.join(first, same)
-        .where("place > earliest")
-        .groupBy("row")
-        .agg(F.array_sort(F.collect_set("line")).alias("lines"))
+    return placed.join(first, same).where("place > earliest").select("row", "line")
+
+
+def _but_for_a_word(documents: DataFrame, min_words: int) -> DataFrame:
+    """Row and number of each line that repeats an earlier, different one but for a word."""
+    texts = documents.select(row_key(), "text")
+    same = ["key", "check"]
+    lines = stage_table(
+        texts.mapInArrow(_line_parts(min_words), f"{ROW}, line int, key long, check long, parts array<long>"), "line-parts"
+    )
+    place = F.struct(F.coalesce("row.doc_id", F.lit(LAST_ID)).alias("doc_id"), "line", "row")
+    different = stage_table(lines.groupBy(*same).agg(F.min(place).alias("first"), F.any_value("parts").alias("parts")), "different-lines")
+    parts = different.select("first.row", "first.line", F.explode(F.array_distinct("parts")).alias("part"))
+    shared = stage_table(parts.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").select("part"), "shared-parts")
+    wanted = stage_table(parts.join(shared, "part").groupBy("row").agg(F.collect_set("line").alias("wanted")), "close-lines")
+    variants = stage_table(
+        texts.join(wanted, "row")
+        .mapInArrow(_word_variants, "doc_id long, line int, key long, check long, variant long, variant_check long")
+        .withColumn("place", F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), "line")),
+        "word-variants",
     )
+    variant = ["variant", "variant_check"]
+    first = variants.groupBy(*variant).agg(F.min("place").alias("earliest"), F.max("place").alias("latest")).where("latest > earliest")
+    # a line's first copy stands for all: what is earlier than that is earlier than any
+    gone = variants.join(first, variant).where("place > earliest").select(*same).distinct()
+    return lines.join(gone, same, "left_semi").select("row", "line")
+
+
+def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The lines to remove: row (see ``row_key``) and its sorted line numbers, counted from 0.
+
+    A line goes if any earlier line, by document id and line number, is a near
+    copy; lines are judged on the input, not on what is left. Lines of fewer
+    than ``min_words`` words stay. Documents without an id count as last.
+    """
+    ship_package(documents.sparkSession)
+    found = _but_for_a_word(documents, min_words).union(_but_for_a_clause(documents, min_words))
+    return found.groupBy("row").agg(F.array_sort(F.collect_set("line")).alias("lines"))
 
 
 def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -20,11 +20,11 @@ def neighbourhood(line):
         if word[-1] in ".,;:!?" or i == len(words) - 1:
             clauses.append(current)
             current = []
-    out = {tuple(words)}
+    out = {("clause", *words), ("word", *words)}
     for i, clause in enumerate(clauses):
         if 5 * len(clause) <= len(words):
-            out.add(tuple(w for c in clauses[:i] + clauses[i + 1 :] for w in c))
-    return out
+            out.add(("clause", *(w for c in clauses[:i] + clauses[i + 1 :] for w in c)))
+    return out | {("word", *words[:i], *words[i + 1 :]) for i in range(len(words))}
 
 
 def by_all_pairs(documents):
@@ -67,6 +67,23 @@ def test_matches_all_pairs(spark):
     assert cleaned(spark, documents) == sorted(expected, key=repr)
 
 
+def test_one_word_differs(spark):
+    draw = random.Random(6)
+    documents = []  # made up for this test
+    for n in [5, 6, 7, 8, 9, 13, 40] * 12:
+        line = [f"w{draw.randrange(10**6)}" for _ in range(n)]
+        near, far = list(line), list(line)
+        taken = near.pop(draw.randrange(n))
+        near[(at := draw.randrange(n)) : at] = draw.choice([[], ["new"], [taken]])
+        if draw.random() < 0.5:
+            line, near = near, line
+        far[0], far[-1] = "other", "words"
+        documents += [(len(documents) + i, " ".join(words)) for i, words in enumerate([line, near, far])]
+    expected = by_all_pairs(documents)
+    assert sum(text == "" for _, text in expected) >= 70
+    assert cleaned(spark, documents) == sorted(expected, key=repr)
+
+
 def test_odd_rows(spark):
     line = "this line has seven words in it"
     documents = [(1, line), (1, line), (2, None), (3, ""), (4, f"{line}\n{line}"), (None, line), (5, "\n\n")]
@@ -74,5 +91,7 @@ def test_odd_rows(spark):
         [(1, line), (1, line), (2, None), (3, ""), (4, ""), (None, ""), (5, "\n\n")], key=repr
     )
     assert cleaned(spark, []) == []
-    long = "\n".join(f"line {i} of a very long document" for i in range(40_000))
+    numbered = "\n".join(f"line {i} of a very long document" for i in range(40_000))
+    assert cleaned(spark, [(1, numbered), (2, "short\n" + numbered)]) == [(1, numbered.split("\n")[0]), (2, "short")]
+    long = "\n".join(f"line {i} of a very long document {i}" for i in range(40_000))
     assert cleaned(spark, [(1, long), (2, "short\n" + long)]) == [(1, long), (2, "short")]
