@@ -9,6 +9,9 @@ stay together as one segment. Steps:
    belong to a repeated window, so most text is ruled out before any of it moves.
 2. Cut the remaining segments out of their texts and sort them by key.
 3. Build an index over a few keys at a time and look every window up in it.
+   Segments of a key with very many places would not fit in one index. Their
+   windows are hashed one by one instead, and an aggregate finds the earliest
+   place of each, so a passage that every document quotes costs one row per task.
 4. Bring the windows found back to their documents and cut the texts.
 
 Documents that copy an earlier text as a whole are settled first, so that large
@@ -31,6 +34,7 @@ from storelens.llm.rows import row_key
 from storelens.session import ship_package, stage_table
 
 SHARD_BYTES = 2_000_000
+COMMON_PLACES = 10_000  # a key with more places is too common for one index
 LAST_ID = 2**63 - 1
 
 Segments = tuple[np.ndarray, np.ndarray, list[bytes]]
@@ -157,6 +161,28 @@ def _cut(what: Passages):
     return run
 
 
+def _windows(what: Passages):
+    """Two hashes of every window in the common segments of each text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw, bounds = text_bytes(batch.column("text"))
+            common = batch.column("common")
+            for i in range(batch.num_rows):
+                data = raw[bounds[i] : bounds[i + 1]]
+                starts, ends, _ = what.symbols(data, np.array([0, len(data)]))
+                hashes = what.hashes(data, starts, ends)
+                start, count = (common[i].values.field(name).to_numpy().astype(np.int64) for name in ("start", "count"))
+                window = np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
+                key, check = (sequence_hashes(h, what.window)[window].view(np.int64) for h in (hashes, mix(~hashes)))
+                yield pa.record_batch(
+                    [batch.column("row").take(pa.array(np.full(len(window), i))), pa.array(window, pa.int32()), pa.array(key), pa.array(check)],
+                    ["row", "start", "key", "check"],
+                )
+
+    return run
+
+
 def _merge(small: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
     held, n = [], 0
     for batch in small:
@@ -280,6 +306,25 @@ def _strip(what: Passages):
     return run
 
 
+def _repeated_common_windows(texts: DataFrame, common: DataFrame, what: Passages) -> DataFrame:
+    """Windows of common segments that repeat an earlier one: row, start and count, which is 1."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _merge(_windows(what)(batches))
+
+    place = F.struct(F.coalesce("row.doc_id", F.lit(LAST_ID)).alias("doc_id"), "row.text_hash", "start")
+    windows = stage_table(
+        texts.join(common.hint("shuffle_hash"), "row")
+        .mapInArrow(hashed, "row struct<doc_id: bigint, text_hash: bigint>, start int, key long, check long")
+        .withColumn("place", place),
+        "common-windows",
+    )
+    same = ["key", "check"]
+    first = windows.groupBy(*same).agg(F.min("place").alias("earliest"), F.max("place").alias("latest")).where("latest > earliest")
+    later = "place > earliest" if what.within_document else "place.doc_id > earliest.doc_id"
+    return windows.join(stage_table(first, "first-windows"), same).where(later).select("row", "start", F.lit(1).alias("count"))
+
+
 def without_repeated_passages(documents: DataFrame, what: Passages) -> DataFrame:
     """Remove every symbol inside a window that occurs earlier.
 
@@ -296,22 +341,29 @@ def without_repeated_passages(documents: DataFrame, what: Passages) -> DataFrame
     marked = stage_table(copies.withColumn("is_copy", F.lit(True)), "copies")
 
     keyed = texts.join(marked, "row", "left_anti").mapInArrow(_keys(what), f"{row}, start int, count int, key long, places byte")
-    shared = keyed.groupBy("key").agg(F.sum("places").alias("places")).where("places > 1").select("key")
+    shared = keyed.groupBy("key").agg(F.sum("places").alias("places")).where("places > 1")
+    segment, is_common = F.struct("start", "count", "key"), F.col("shared.places") > COMMON_PLACES
     wanted = stage_table(
-        keyed.join(shared, "key").groupBy("row").agg(F.collect_set(F.struct("start", "count", "key")).alias("wanted")),
+        keyed.drop("places")
+        .join(shared.alias("shared"), "key")
+        .groupBy("row")
+        .agg(F.collect_set(F.when(~is_common, segment)).alias("wanted"), F.collect_set(F.when(is_common, segment)).alias("common")),
         "repeated-keys",
     )
+    common = wanted.where(F.size("common") > 0).select("row", "common")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _merge(_cut(what)(batches))
 
     found = (
-        texts.join(wanted.hint("shuffle_hash"), "row")
+        texts.join(wanted.where(F.size("wanted") > 0).select("row", "wanted").hint("shuffle_hash"), "row")
         .mapInArrow(cut, f"key long, {row}, start int, segment binary")
         .repartition("key")
         .sortWithinPartitions("key")
         .mapInArrow(_find(what), f"{row}, start int, count int")
     )
+    if not common.isEmpty():
+        found = found.union(_repeated_common_windows(texts, common, what))
     spans = stage_table(found.groupBy("row").agg(F.collect_list(F.struct("start", "count")).alias("spans")), "repeated-passages")
     judged = spans.join(marked, "row", "full")
     return (

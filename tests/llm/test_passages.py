@@ -5,13 +5,14 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from storelens.llm import passages
-from storelens.llm.substring_index import WaveletMatrix, without_repeated_word_runs
-from storelens.llm.suffix_array import without_repeated_substrings
+from storelens.llm.substring_index import REPEATED_WORDS, WaveletMatrix, without_repeated_word_runs
+from storelens.llm.suffix_array import REPEATED_BYTES, without_repeated_substrings
 
 SCHEMA = "doc_id long, text string, start int, row string"
 
@@ -59,6 +60,23 @@ def test_matches_a_direct_search(spark, monkeypatch, by_words, shard):
     assert found == by_search(documents, by_words)
 
 
+@pytest.mark.parametrize("what", [REPEATED_WORDS, REPEATED_BYTES])
+def test_common_passages_fit_no_single_index(spark, monkeypatch, what):
+    monkeypatch.setattr(passages, "COMMON_PLACES", 10, raising=False)
+    draw = random.Random(3)
+    quoted = " ".join(f"quoted{i}" for i in range(30))
+    own = [" ".join(f"w{draw.randrange(10**9)}" for _ in range(25)) for _ in range(120)]  # made up for this test
+    documents = [*enumerate(f"{text} {quoted} {text[::-1]}" for text in own), *((200 + i, t) for i, t in made_up(4))]
+
+    def find(segments, what, search=what.find):
+        assert sum(b"quoted15" in text for text in segments[2]) <= 10
+        return search(segments, what)
+
+    df = spark.createDataFrame(documents, "doc_id long, text string")
+    result = passages.without_repeated_passages(df, replace(what, find=find))
+    assert sorted(((*r[:5], bytes(r[5])) for r in result.collect()), key=repr) == by_search(documents, what.by_words)
+
+
 @pytest.mark.parametrize("remove", [without_repeated_word_runs, without_repeated_substrings])
 def test_odd_rows(spark, remove):
     text = " ".join(f"word{i}" for i in range(30))
