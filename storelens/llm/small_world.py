@@ -17,6 +17,8 @@ FANOUT = 16
 LINKS = 16
 BUILD_BEAM = 48
 AUDITED = 64
+NEAREST = 10
+WIDE = 16  # a beam of over one in so many vectors costs more than a full comparison
 RECALL = 0.99
 QUERIES_AT_ONCE = 1024
 
@@ -136,23 +138,29 @@ class SmallWorld:
     def within(self, queries: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs (query, vector) with a cosine of ``least`` or more, in blocks.
 
-        The beam starts small and doubles until the links found for evenly
-        spread queries agree with a full comparison. A query whose whole beam
+        The beam starts small and doubles until what it finds for evenly spread
+        queries agrees with a full comparison: their links, and their nearest
+        vectors however far these are, as links may be too rare to tell. A query whose whole beam
         is similar enough may have more such vectors, so it is compared in full.
         """
         sample = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-        truth = queries[sample] @ self.vectors.T >= least
+        similar = queries[sample] @ self.vectors.T
+        truth = similar >= least
+        nearest = min(NEAREST, len(self.vectors))
+        bound = np.partition(similar, -nearest, axis=1)[:, -nearest, None] - 1e-6 if nearest else similar
         beam = 2 * LINKS
-        while self.layers and beam < len(self.vectors):
+        while self.layers and WIDE * beam < len(self.vectors):
             found, similar = self._search(queries[sample], beam)
             hits = (similar >= least).sum(axis=1)
-            if np.where(hits == beam, truth.sum(axis=1), hits).sum() >= RECALL * truth.sum():
+            near = np.where(hits == beam, nearest, np.minimum((similar >= bound).sum(axis=1), nearest))
+            links = np.where(hits == beam, truth.sum(axis=1), hits)
+            if links.sum() >= RECALL * truth.sum() and near.sum() >= RECALL * nearest * len(sample):
                 break
             beam *= 2
         for first in range(0, len(queries), QUERIES_AT_ONCE):
             some = queries[first : first + QUERIES_AT_ONCE]
             full = np.arange(len(some))
-            if self.layers and beam < len(self.vectors):
+            if self.layers and WIDE * beam < len(self.vectors):
                 found, similar = self._search(some, beam)
                 linked = similar >= least
                 full = np.flatnonzero(linked.all(axis=1))

@@ -30,6 +30,18 @@ def test_recall_of_the_graph():
     assert found.sum() >= 0.98 * truth.sum()
 
 
+def test_rare_links_are_found_in_a_poor_graph():
+    draw = np.random.default_rng(8)  # unrelated vectors made up for this test, and near copies of a few
+    vectors, queries = draw.normal(size=(3000, 32)), draw.normal(size=(1000, 32))
+    asking = np.setdiff1d(np.arange(1000), np.linspace(0, 999, 64).astype(int))[::20]
+    queries[asking] = vectors[asking] + 0.1 * queries[asking]
+    vectors, queries = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (vectors, queries))
+    graph = SmallWorld(vectors)
+    graph.layers[-1][1][:, 3:] = -1
+    found = {(q, v) for some in graph.within(queries, 0.93) for q, v in zip(*some, strict=True)}
+    assert found == set(zip(*np.nonzero(queries @ vectors.T >= 0.93), strict=True)) and len(found) == len(asking)
+
+
 @pytest.mark.parametrize("shard", [8192, 90])
 def test_matches_all_pairs(spark, shard):
     vectors = np.vstack([clustered(500, seed=3), np.tile(clustered(20, seed=4)[:1], (60, 1))])
