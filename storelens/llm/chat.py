@@ -7,7 +7,7 @@ if they have some), so only the template's own marks act as marks, and
 
 Long conversations are cut into windows of whole turns: running sums of the
 turns' tokens decide where the next window begins. Each window repeats the
-system turn, unless that fills over half of the budget, and as many of the preceding
+system turn, wherever that fits beside the new turn, and as many of the preceding
 turns as ``history`` tokens hold.
 Only assistant turns that are new in their window are open to the loss.
 
@@ -73,12 +73,12 @@ def windows(turns: Iterator[tuple[str, str, int]], budget: int, history: int) ->
         return "".join(parts), loss, len(context), used
 
     for number, turn in enumerate(turns):
-        if number == 0 and turn[0] == "system" and 2 * turn[2] <= budget:
+        if number == 0 and turn[0] == "system":
             system = turn
         if new and used + turn[2] > budget:
             yield written()
             past = [old for old in [*context, *new] if old is not system]
-            context, new = ([system] if system else []), []
+            context, new = ([system] if system and system[2] + turn[2] <= budget else []), []
             used = sum(old[2] for old in context)
             at, room = len(context), min(history, budget - used - turn[2])
             while past and past[-1][2] <= room:  # the new turn comes first; history fills what is left
@@ -86,8 +86,6 @@ def windows(turns: Iterator[tuple[str, str, int]], budget: int, history: int) ->
                 context.insert(at, old)
                 room -= old[2]
                 used += old[2]
-            if used + turn[2] > budget:
-                context, used = [], 0
         new.append(turn)
         used += turn[2]
     if new:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
-from storelens.llm.chat import TURN, conversation_digests, escape, format_conversations, unescape
+from storelens.llm.chat import TURN, conversation_digests, escape, format_conversations, unescape, windows
 
 SCHEMA = "conv_id long, turn long, role string, text string, window string, loss int"
 MARKS = ["</s>", "<s>", "[INST]", "[/INST]", "<\\s>", "[\\\\/ROLE]", "<<SYS>>", "<|im_end|>", "[ROLE]", "\\", "<", "\n"]
@@ -23,6 +23,12 @@ def test_escaping_is_reversible():
         assert not any(mark in escape(text) for mark in ["<s>", "</s>", "[INST]", "[/INST]", "[/ROLE]", "<|im_end|>"])
 
 
+def test_long_system_turn_is_repeated_where_it_fits():
+    turns = [("system", "rules", 70), ("user", "a", 20), ("assistant", "b", 25), ("user", "c", 40), ("assistant", "d", 30)]
+    found = [[text for _, text in TURN.findall(w[0])] for w in windows(iter(turns), budget=100, history=0)]  # made-up turns
+    assert found == [["rules", "a"], ["rules", "b"], ["c", "d"]]
+
+
 def test_windows_read_back(spark):
     draw = random.Random(2)
     rows = []  # turns made up for this test
