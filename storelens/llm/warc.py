@@ -55,20 +55,19 @@ class Response:
 
     warc: dict[str, str]
     status: str
-    http: dict[str, str]
+    http: list[tuple[str, str]]
     payload: bytes
 
 
-def _fields(lines: list[str]) -> dict[str, str]:
-    out: dict[str, str] = {}
-    last = None
+def _fields(lines: list[str]) -> list[tuple[str, str]]:
+    """Names and values in their order; a name can occur more than once."""
+    out: list[tuple[str, str]] = []
     for line in lines:
-        if line[:1] in (" ", "\t") and last:  # a folded line continues the one before
-            out[last] += " " + line.strip()
+        if line[:1] in (" ", "\t") and out:  # a folded line continues the one before
+            out[-1] = out[-1][0], f"{out[-1][1]} {line.strip()}"
         elif ":" in line:
             name, _, value = line.partition(":")
-            last = name.strip().lower()
-            out[last] = value.strip()
+            out.append((name.strip().lower(), value.strip()))
     return out
 
 
@@ -76,7 +75,7 @@ def parse_response(record: bytes) -> Response | None:
     """Split a response record; None for anything else."""
     head, found, rest = record.partition(b"\r\n\r\n")
     lines = head.decode(errors="replace").split("\r\n")
-    warc = _fields(lines[1:])
+    warc = dict(_fields(lines[1:]))
     if not found or not lines[0].startswith("WARC/") or warc.get("warc-type") != "response" or "warc-record-id" not in warc:
         return None
     length = warc.get("content-length", "")
@@ -94,7 +93,7 @@ def page_text(page: str) -> str:
 
 
 def _decoded(response: Response) -> str:
-    declared = CHARSET.search(response.http.get("content-type", ""))
+    declared = CHARSET.search(dict(response.http).get("content-type", ""))
     try:
         return response.payload.decode(declared[1] if declared else "utf-8", errors="replace")
     except LookupError:
@@ -113,16 +112,16 @@ def derivatives(response: Response) -> list[dict]:
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}')}>" for kind in ("metadata", "conversion")}
     page = _decoded(response)
     title = TITLE.search(page)
-    about = {
-        "converted-to": ids["conversion"],
-        "http-status": response.status,
-        **{f"http-{name}": value for name, value in response.http.items()},
-        "title": " ".join(html.unescape(title[1]).split()) if title else "",
-        "links": str(len(LINK.findall(page))),
-        "source-payload-digest": digest,
-    }
+    about = [
+        ("converted-to", ids["conversion"]),
+        ("http-status", response.status),
+        *((f"http-{name}", value) for name, value in response.http),
+        ("title", " ".join(html.unescape(title[1]).split()) if title else ""),
+        ("links", str(len(LINK.findall(page)))),
+        ("source-payload-digest", digest),
+    ]
     blocks = {
-        "metadata": ("application/warc-fields", "".join(f"{name}: {value}\r\n" for name, value in about.items())),
+        "metadata": ("application/warc-fields", "".join(f"{name}: {value}\r\n" for name, value in about)),
         "conversion": ("text/plain; charset=utf-8", page_text(page)),
     }
     out = []

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from storelens.llm.warc import derive_records, page_text, parse_response
+from storelens.llm.warc import derivatives, derive_records, page_text, parse_response
 
 # A page and its record, made up for this test.
 PAGE = (
@@ -24,6 +24,11 @@ def test_visible_text():
     assert page_text("") == "" and page_text("<p" * 3) == "<p<p<p"
 
 
+def test_repeated_headers_are_kept():
+    twice = record().replace(b"X-Folded: a\r\n b\r\n", b"Via: a\r\nVia: b\r\n c\r\n")
+    assert "http-via: a\r\nhttp-via: b c\r\n" in derivatives(parse_response(twice))[0]["block"]
+
+
 def test_derivatives(spark):
     rows = [(record(), "x"), (record(charset="latin-1"), "x"), (None, "x"), (b"", "x"), (b"WARC/1.1\r\n", "x"), (record(kind="request"), "x")]
     found = derive_records(spark.createDataFrame(rows, "record binary, record_type string")).collect()
