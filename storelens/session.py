@@ -98,12 +98,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
 
 
+# The staged tables of this process with their folders.
+_STAGED: dict[int, tuple[DataFrame, str]] = {}
+
+
 def stage_table(df: DataFrame, name: str) -> DataFrame:
     """Write a result to the shared folder as Parquet and return a read of it.
 
     This cuts the lineage, survives lost executors and gives later joins the
-    table's true size. The folder is new and goes when the application ends;
-    the write's shuffle files, which nothing reads again, go at once.
+    table's true size. The folder is new and goes with ``drop_staged`` or when
+    the application ends; the write's shuffle files, which nothing reads again,
+    go at once.
     """
     spark = df.sparkSession
     folder = f"{checkpoint_root(spark)}/staged-{uuid.uuid4().hex}-{name}"
@@ -115,7 +120,18 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
         spark.conf.unset(CLEAN_SHUFFLES) if before is None else spark.conf.set(CLEAN_SHUFFLES, before)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(folder)
+    table = spark.read.schema(df.schema).parquet(folder)
+    _STAGED[id(table)] = table, folder
+    return table
+
+
+def drop_staged(*tables: DataFrame) -> None:
+    """Remove tables of ``stage_table`` that nothing will read again, before the application ends."""
+    for table in tables:
+        folder = _STAGED.pop(id(table), (None, None))[1]
+        if folder:
+            path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 _SHIPPED: set[str] = set()
