@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm.decontamination import contaminated_documents
 from storelens.llm.near_duplicates import near_duplicate_groups
+from storelens.llm.phrases import collocations
 from storelens.llm.quality import score_quality
 from storelens.llm.repeated_lines import without_repeated_lines
 from storelens.llm.sentencepiece_codec import encode_documents
@@ -73,3 +74,8 @@ def documents_without_repeated_substrings(spark: SparkSession, folder: str) -> D
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of embeddings that point the same way, within each label."""
     return linked_vectors(read_table(spark, folder, "embeddings"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The two thousand phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, folder, "documents"))
