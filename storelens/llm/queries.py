@@ -16,6 +16,8 @@ from storelens.llm.phrases import collocations
 from storelens.llm.quality import score_quality
 from storelens.llm.repeated_lines import without_repeated_lines
 from storelens.llm.sentencepiece_codec import encode_documents
+from storelens.llm.source_divergence import source_divergence
+from storelens.llm.source_mixture import mix_sources
 from storelens.llm.substring_index import without_repeated_word_runs
 from storelens.llm.suffix_array import without_repeated_substrings
 from storelens.llm.vector_links import linked_vectors
@@ -79,3 +81,21 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The two thousand phrases of each language whose words belong together most."""
     return collocations(read_table(spark, folder, "documents"))
+
+
+def source_word_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words are from those of other sources and of its language."""
+    return source_divergence(read_table(spark, folder, "documents"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mixture takes to bring its source near a target."""
+    mixed = mix_sources(read_table(spark, folder, "documents"), F.array("source"))
+    source = F.element_at("sources", 1)
+    return mixed.select(
+        "doc_id",
+        "size",
+        source["size"].alias("source_size"),
+        source["target"].alias("target"),
+        (F.col("size") * F.col("copies")).alias("taken"),
+    )
