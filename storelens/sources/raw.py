@@ -4,13 +4,16 @@ Columns are always bound by name, never by position, and coerced to the
 declared raw types below, so a file with reordered or extra columns reads the
 same. Parquet inputs keep their pushdown and pruning: only the declared
 columns are selected and casts are plain projections over the scan.
-CSV inputs are read as text (no schema inference) and cast by name; empty
-fields and the usual words for a missing value are read as missing, as
+CSV inputs are read as text (no schema inference), each file by its own
+header, and cast by name; empty fields and the usual words for a missing value are read as missing, as
 spreadsheet and data-frame CSV readers do.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,23 +112,78 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+# A line of whole CSV fields: unquoted without quotes, or quoted with quotes doubled.
+_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WHOLE_FIELDS = f"^{_FIELD}(?:,{_FIELD})*+$"
+
+
+def csv_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Path and bytes of every CSV file below a path that holds anything."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return [tuple(row) for row in files.where("length > 0").select("path", "length").orderBy("path").collect()]
+
+
+def header_line(spark: SparkSession, file: str) -> str:
+    """The first line of a text file, which may be compressed; no more than that is read."""
+    hadoop, java = spark._jvm.org.apache.hadoop, spark._jvm.java
+    conf = spark._jsc.hadoopConfiguration()
+    path = hadoop.fs.Path(file)
+    codec = hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+    stream = path.getFileSystem(conf).open(path)
+    reader = java.io.BufferedReader(java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
+def _files_with_line_breaks(spark: SparkSession, files: list[str]) -> set[str]:
+    """Which files hold a line that is not made of whole fields, so that lines are not records."""
+    if not files:
+        return set()
+    lines = spark.read.text(files).where(F.col("value").contains('"') & ~F.col("value").rlike(_WHOLE_FIELDS))
+    found = lines.select(F.col("_metadata.file_path")).distinct().collect()
+    to_path = spark._jvm.org.apache.hadoop.fs.Path
+    return {to_path(spark._jvm.java.net.URI(row[0])).toString() for row in found}
+
+
+def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The named columns of CSV files as text, whatever the order of columns in each file.
+
+    Files are grouped by their header line, and each group is read by its own
+    header; a column that a file lacks is NULL there. Fields may hold line
+    breaks, which only a reader of the whole file can tell from ends of
+    records. So files that Spark would split are looked through once, and split
+    unless a field of theirs goes on in the next line.
+    """
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    files = csv_files(spark, path)
+    large = {file for file, length in files if length > split_bytes}
+    large -= _files_with_line_breaks(spark, sorted(large))
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(lambda file: header_line(spark, file[0]), files))
+    groups: dict[tuple[str, bool], list[str]] = {}
+    for (file, _), header in zip(files, headers):
+        groups.setdefault((header, file not in large), []).append(file)
+    parts = []
+    for (_, whole_files), members in groups.items():
+        reader = spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
+        part = reader.option("multiLine", whole_files).csv(members)
+        parts.append(part.select(*[F.col(c) if c in part.columns else F.lit(None).cast("string").alias(c) for c in columns]))
+    if not parts:
+        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_raw(spark: SparkSession, path: str, table: str, fmt: str | None = None) -> DataFrame:
-    """Read one raw table from Parquet or CSV (with a header row) by column name.
+    """Read one raw table from Parquet or CSV (with header rows) by column name.
 
-    A CSV table may be a folder of files, whose headers must agree; fields may
-    hold line breaks, so each file is read by one task.
+    A CSV table may be a folder of files with their columns in different orders.
     """
     schema = RAW_SCHEMAS[table]
     fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
     if fmt == "csv":
-        text = (
-            spark.read.option("header", True)
-            .option("enforceSchema", False)
-            .option("inferSchema", False)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .csv(path)
-        )
+        text = read_csv_text(spark, path, schema.names)
         df = text.select(*[F.when(~F.col(c).isin(*MISSING_WORDS), F.col(c)).alias(c) for c in text.columns])
     else:
         df = spark.read.parquet(path)

@@ -151,12 +151,40 @@ def test_missing_words_and_line_breaks_in_csv(spark, scratch):
     assert tuple(second)[:4] == (2, " NA", " Na", "Na")
 
 
-def test_csv_files_with_other_headers_are_refused(spark, scratch):
+def test_csv_files_are_read_by_their_own_header(spark, scratch):
     from storelens.sources.raw import read_raw
 
-    os.mkdir(f"{scratch}/stock.csv")
-    for i, header in enumerate(["product_id,current_stock", "current_stock,product_id"]):
-        with open(f"{scratch}/stock.csv/{i}.csv", "w") as file:
-            file.write(f"{header}\n1,2\n")
-    with pytest.raises(Exception, match="(?i)header"):
-        read_raw(spark, f"{scratch}/stock.csv", "stock_snapshot").collect()
+    os.mkdir(f"{scratch}/stock here.csv")
+    for name, text in {
+        "a": "product_id,current_stock,product_name\n1,2,x\n",
+        "b": "product_name,current_stock,product_id\r\n\"NA\",20,10\r\n",
+        "c": "current_stock,note,product_id\n200,ignored,100",
+        "empty": "",
+    }.items():
+        with open(f"{scratch}/stock here.csv/{name}.csv", "w", newline="") as file:
+            file.write(text)
+    stock = read_raw(spark, f"{scratch}/stock here.csv", "stock_snapshot")
+    assert rows(stock.select("product_id", "current_stock", "product_name")) == [(1, 2, "x"), (10, 20, None), (100, 200, None)]
+
+
+def test_large_csv_files_are_split_unless_fields_hold_line_breaks(spark, scratch):
+    from storelens.sources.raw import read_raw
+
+    os.mkdir(f"{scratch}/c.csv")
+    expected = []
+    for file, name in enumerate(['plain', 'a "quoted", name', "two\nlines"]):
+        with open(f"{scratch}/c.csv/{file} é.csv", "w", newline="") as out:  # made up for this test
+            out.write("customer_id,customer_name\n")
+            for i in range(2000):
+                shown = name if i == 1500 else f"n{i}"
+                expected.append((file * 2000 + i, shown))
+                out.write(f"{file * 2000 + i}," + (f'"{shown}"' if "\n" in shown else '"' + shown.replace('"', '""') + '"') + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        read = read_raw(spark, f"{scratch}/c.csv", "customer_master").select("customer_id", "customer_name")
+        assert rows(read) == sorted(expected, key=repr)
+        tasks = read.groupBy(F.spark_partition_id(), F.input_file_name().alias("file")).count().groupBy("file").count()
+        assert sorted(row["count"] > 2 for row in tasks.collect()) == [False, True, True]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
