@@ -1,175 +1,140 @@
-"""Incremental loading of the order feed in daily delivery batches.
-
-A batch is one calendar day of ``ingested_at``. Batches are applied oldest
-first and merged insert-only into the loaded orders, keyed by order id. An
-order is decided by its first delivered record (smallest ``feed_seq``): if
-that record passes cleaning it is inserted once, otherwise the order id is
-remembered as rejected, and later records of a decided order never insert or
-replace anything.
-
-State lives in one folder:
-
-- ``orders/commit=N``   rows inserted by commit N
-- ``decided/commit=N``  order ids decided by commit N (inserted or rejected)
-- ``ledger``            one small file per applied day, written last
-
-The orders of all pending days are decided and written at once, which gives
-the same rows as day by day, since feed_seq grows with delivery. Then the days
-enter the ledger one after the other, oldest first, and readers see the rows
-of a day once it is there. A stop after any day keeps the days up to it; the
-next run decides the others anew under the next commit number. Days in the
-ledger are skipped, so re-running is a no-op.
+"""Merging of the order feed into the published orders, batch by batch.
+
+A batch is one calendar day of ``ingested_at``, or one micro-batch of a
+stream. Batches are merged oldest first and insert only, keyed by order id. An
+order is decided by its first delivered record (smallest ``feed_seq``): if that
+record passes cleaning it is inserted once, otherwise the order stays out, and
+later records of a decided order never insert or replace anything.
+
+Each merge adds one part to the published orders and one to the ids decided so
+far, accepted or not, and a single commit names both together with the days or
+the micro-batch that they hold. So a stop at any point leaves the table as it
+was before the merge or as it is after it, and a restart goes on from there.
+
+A merge moves its own records and reads one narrow column of decided ids.
+Small parts are put together every so often, so that their number stays low.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
-from storelens.operators.cleaning import dedup_keep_first, parse_feed_fields, reject_reason, validate_and_price
-from storelens.session import stage_table
-from storelens.sources.published import CLEAN_ORDERS_SCHEMA
+from storelens.operators.cleaning import dedup_keep_first, validate_and_price
+from storelens.session import drop_staged, stage_table
+from storelens.sources.published import (
+    CLEAN_ORDERS_SCHEMA,
+    ORDERS,
+    ORDERS_LAYOUT,
+    PUBLISHED_ORDERS_SCHEMA,
+    TableStore,
+    with_month,
+)
 
-_LEDGER_SCHEMA = "commit_id long, day date"
-_DECIDED_SCHEMA = "order_id long, accepted boolean, ingested_at timestamp_ntz"
+DECIDED = "decided_orders"
+_DECIDED_SCHEMA = T.StructType([T.StructField("order_id", T.LongType())])
+SMALL_PARTS = 32
+MERGED = "merged-"
 
 
 class IncrementalOrderLoad:
-    """Insert-only, resumable loading of feed batches into a state folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    """Insert-only, resumable merging of feed records into a store's published orders."""
 
-    # -- state
+    def __init__(self, store: TableStore):
+        self.store = store
 
-    def _ledger(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LEDGER_SCHEMA).json(f"{self.root}/ledger")
-        except AnalysisException:
-            return None
+    def _head(self) -> dict:
+        """The latest commit; orders that a full load published know nothing of decided ids and are started anew."""
+        head = self.store.head(ORDERS)
+        if head and "decided" in head:
+            return head
+        return {"seq": head["seq"] if head else 0, "parts": [], "decided": [], "days": {}, "batch": -1}
 
     def applied_days(self) -> list[dt.date]:
-        ledger = self._ledger()
-        if ledger is None:
-            return []
-        days = ledger.filter(F.col("day").isNotNull()).select("day").distinct().orderBy("day")
-        return [r["day"] for r in days.collect()]
-
-    def _committed_ids(self) -> list[int]:
-        ledger = self._ledger()
-        if ledger is None:
-            return []
-        return [int(r["commit_id"]) for r in ledger.select("commit_id").distinct().collect()]
-
-    def _read_committed(self, folder: str, schema, ids: list[int] | None = None) -> DataFrame:
-        ids = self._committed_ids() if ids is None else ids
-        if not ids:
-            return self.spark.createDataFrame([], schema)
-        paths = [f"{self.root}/{folder}/commit={i}" for i in sorted(ids)]
-        rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/{folder}").parquet(*paths)
-        through = self._ledger().groupBy(F.col("commit_id").alias("commit")).agg(F.max("day").alias("_through"))
-        applied = F.col("_through").isNull() | (self.delivery_day() <= F.col("_through"))
-        return rows.join(through, "commit").where(applied).drop("commit", "_through")
-
-    def loaded_orders(self) -> DataFrame:
-        """The orders inserted by all committed batches."""
-        return self._read_committed("orders", CLEAN_ORDERS_SCHEMA)
-
-    def decided_ids(self, committed: list[int] | None = None) -> DataFrame:
-        return self._read_committed("decided", _DECIDED_SCHEMA, committed)
-
-    # -- loading
-
-    @staticmethod
-    def delivery_day() -> F.Column:
-        return F.to_date("ingested_at")
+        return [dt.date.fromisoformat(day) for day in sorted(self._head()["days"])]
 
-    def pending_days(self, feed: DataFrame, through: dt.date | str | None = None) -> list[dt.date]:
-        """Delivery days of the feed not yet applied, oldest first (one small aggregate)."""
-        days = feed.select(self.delivery_day().alias("day")).distinct()
+    def _pending(self, feed: DataFrame, through: dt.date | str | None) -> dict[dt.date, int]:
+        days = feed.groupBy(F.to_date("ingested_at").alias("day")).agg(F.count("*").alias("records"))
+        days = days.where("day is not null")
         if through is not None:
-            days = days.filter(F.col("day") <= F.lit(str(through)).cast("date"))
-        done = set(self.applied_days())
-        return [r["day"] for r in days.orderBy("day").collect() if r["day"] not in done]
-
-    def apply(self, feed: DataFrame, through: dt.date | str | None = None) -> int:
-        """Apply every pending delivery day up to ``through``, oldest first; returns days applied."""
-        pending = self.pending_days(feed, through)
-        if pending:
-            committed = self._committed_ids()
-            self._commit(feed, pending, max(committed, default=0) + 1, committed)
-        return len(pending)
-
-    def _commit(self, feed: DataFrame, days: list[dt.date], commit_id: int, committed: list[int]) -> None:
-        lo, hi = min(days), max(days) + dt.timedelta(days=1)
-        # The ingestion-time range reaches the Parquet scan; the exact day list
-        # then keeps only pending days.
-        batch = feed.filter(
-            (F.col("ingested_at") >= F.lit(str(lo)).cast("timestamp_ntz"))
-            & (F.col("ingested_at") < F.lit(str(hi)).cast("timestamp_ntz"))
-            & self.delivery_day().isin([str(d) for d in days])
-        )
-        self.commit_records(batch, commit_id, days, committed=committed)
+            days = days.where(F.col("day") <= F.lit(str(through)).cast("date"))
+        done = self._head()["days"]
+        found = {row["day"]: row["records"] for row in days.orderBy("day").collect()}
+        return {day: records for day, records in found.items() if done.get(str(day)) != records}
 
-    def _finished(self, folder: str) -> bool:
-        try:
-            self.spark.read.text(f"{folder}/_SUCCESS")
-            return True
-        except AnalysisException:
-            return False
+    def pending_days(self, feed: DataFrame, through: dt.date | str | None = None) -> list[dt.date]:
+        """Delivery days that the feed has more records of than were merged, oldest first."""
+        return list(self._pending(feed, through))
+
+    def apply(self, feed: DataFrame, through: dt.date | str | None = None, days_at_once: int = 366) -> int:
+        """Merge every pending delivery day up to ``through``, oldest first; returns their number.
 
-    def commit_records(
-        self,
-        records: DataFrame,
-        commit_id: int,
-        days: list[dt.date] | None = None,
-        keep_finished_writes: bool = False,
-        committed: list[int] | None = None,
-    ) -> bool:
-        """Apply one batch of raw feed records as commit ``commit_id``.
-
-        Returns False when the commit is already in the ledger. With
-        ``keep_finished_writes`` a folder whose write completed before a stop
-        is kept rather than rewritten, so files a downstream reader may have
-        seen are never replaced (the batch's content is the same on replay).
+        Up to ``days_at_once`` days that wait are merged and committed
+        together, which gives the same rows as one by one, since feed_seq
+        grows with delivery. Where orders of a full load are replaced, all days
+        that wait are one commit, so that readers never see fewer orders.
+        """
+        pending = self._pending(feed, through)
+        days = list(pending)
+        if self.store.exists(ORDERS) and not self._head()["parts"]:
+            days_at_once = max(len(days), 1)
+        for first in range(0, len(days), days_at_once):
+            batch = days[first : first + days_at_once]
+            begin, end = (F.lit(str(day)).cast("timestamp_ntz") for day in (batch[0], batch[-1] + dt.timedelta(days=1)))
+            # the range reaches the Parquet scan; the list then keeps only pending days
+            delivered = (F.col("ingested_at") >= begin) & (F.col("ingested_at") < end)
+            delivered &= F.to_date("ingested_at").isin([str(day) for day in batch])
+            self._merge(feed.where(delivered), days={str(day): pending[day] for day in batch})
+            self._put_together(DECIDED, "decided", _DECIDED_SCHEMA)
+            self._put_together(ORDERS, "parts", PUBLISHED_ORDERS_SCHEMA, **ORDERS_LAYOUT)
+        return len(days)
+
+    def apply_micro_batch(self, records: DataFrame, batch_id: int) -> bool:
+        """Merge a stream's micro-batch; False if it was merged before.
+
+        A repeated batch keeps parts that an earlier try finished, so a reader
+        that follows the folder sees every order in one file only. For the same
+        reason only the decided ids are put together.
         """
-        committed = self._committed_ids() if committed is None else committed
-        if commit_id in set(committed):
+        if batch_id <= self._head()["batch"]:
             return False
-        orders_dir = f"{self.root}/orders/commit={commit_id}"
-        decided_dir = f"{self.root}/decided/commit={commit_id}"
-        keep_orders, keep_decided = (keep_finished_writes and self._finished(d) for d in (orders_dir, decided_dir))
-        if not (keep_orders and keep_decided):
-            firsts = dedup_keep_first(records.filter(F.col("order_id").isNotNull()))
-            # Ids of this batch decided earlier: the decided table is probed with
-            # the batch's ids, which Spark broadcasts when they are small.
-            seen = self.decided_ids(committed).select("order_id").join(firsts.select("order_id"), "order_id", "left_semi")
-            new_firsts = stage_table(firsts.join(seen, "order_id", "left_anti"), "first-records")
-
-            accepted = validate_and_price(new_firsts).select(*[f.name for f in CLEAN_ORDERS_SCHEMA.fields])
-            if not keep_orders:
-                accepted.write.mode("overwrite").parquet(orders_dir)
-            decided = parse_feed_fields(new_firsts).select(
-                "order_id", reject_reason().isNull().alias("accepted"), "ingested_at"
-            )
-            decided.write.mode("overwrite").parquet(decided_dir)
-
-        for day in sorted(days or [None]):
-            self._record(commit_id, day)
+        self._merge(records, part=f"batch-{batch_id}", batch=batch_id)
+        self._put_together(DECIDED, "decided", _DECIDED_SCHEMA)
         return True
 
-    def _record(self, commit_id: int, day: dt.date | None) -> None:
-        """Enter a commit, or one day of it, in the ledger."""
-        entry = {"commit_id": commit_id} | ({"day": str(day)} if day else {})
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/ledger/{commit_id}-{day or 'all'}.json")
-        out = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).create(path, True)
-        out.write(bytearray(json.dumps(entry), "utf-8"))
-        out.close()
-
-
-__all__ = ["IncrementalOrderLoad"]
+    def _merge(
+        self, records: DataFrame, days: dict[str, int] | None = None, batch: int = -1, part: str | None = None
+    ) -> None:
+        head = self._head()
+        firsts = dedup_keep_first(records.where(F.col("order_id").isNotNull()))
+        # The decided ids are looked through with the batch's ids, which Spark broadcasts when they are small.
+        decided = self.store.read_parts(DECIDED, head["decided"], _DECIDED_SCHEMA)
+        seen = decided.join(firsts.select("order_id"), "order_id", "left_semi")
+        new = stage_table(firsts.join(seen, "order_id", "left_anti"), "first-records")
+        accepted = with_month(validate_and_price(new).select(*CLEAN_ORDERS_SCHEMA.names))
+        orders_part = self.store.write_part(ORDERS, accepted, **ORDERS_LAYOUT, part=part)
+        decided_part = self.store.write_part(DECIDED, new.select("order_id"), part=part)
+        self.store.commit(
+            ORDERS,
+            [*head["parts"], orders_part],
+            head,
+            decided=[*head["decided"], decided_part],
+            days=head["days"] | (days or {}),
+            batch=max(batch, head["batch"]),
+        )
+        drop_staged(new)
+
+    def _put_together(self, table: str, key: str, schema: T.StructType, **layout) -> None:
+        """Write many small parts of a table as one, each row once."""
+        head = self._head()
+        small = [part for part in head[key] if not part.startswith(MERGED)]
+        if len(small) < SMALL_PARTS:
+            return
+        rows = self.store.read_parts(table, small, schema)
+        merged = self.store.write_part(table, rows, **layout, part=f"{MERGED}{uuid.uuid4().hex}")
+        changed = head | {key: [*[part for part in head[key] if part.startswith(MERGED)], merged]}
+        self.store.commit(ORDERS, changed["parts"], head, **{k: changed[k] for k in ("decided", "days", "batch")})

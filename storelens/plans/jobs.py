@@ -25,7 +25,7 @@ from storelens.streaming import orders as streaming
 
 # Version of the on-disk layout of job state; state written by another layout
 # version lives in a different folder and is never read.
-STATE_LAYOUT = "v3"
+STATE_LAYOUT = "v4"
 
 # Parameters of the parameterised reports.
 TOP_PRODUCTS_LIMIT = 10
@@ -478,10 +478,10 @@ def dashboard_refresh(spark, base_dir):
 
 
 def incremental_order_load(spark, base_dir):
-    """Apply every pending delivery day of the feed, then return the loaded orders."""
-    loader = IncrementalOrderLoad(spark, workspace(spark, base_dir, "incremental"))
-    loader.apply(_feed(spark, base_dir))
-    return loader.loaded_orders()
+    """Merge every pending delivery day of the feed into the published orders, and return these."""
+    store = _store(spark, base_dir)
+    IncrementalOrderLoad(store).apply(_feed(spark, base_dir))
+    return read_published_orders(store)
 
 
 # ---------------------------------------------------------------- streaming

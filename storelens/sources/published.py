@@ -1,13 +1,16 @@
 """Published analytical tables and CSV exports.
 
-A :class:`TableStore` keeps every version of a table in a folder of its own
-and a commit log. Publishing writes the new version, and only then appends a
-commit record naming it; readers follow the latest commit. So a reader never
-sees a half-written table and keeps its files however often the table is
-replaced, a failed publish leaves the previous table in place, and publishing
-twice replaces rather than appends. Old versions stay until their owner
-removes them. Every read and write goes through Spark, so the same code runs
-on a cluster file system or object store.
+A :class:`TableStore` keeps tables as parts, each written once into a folder of
+its own, and a log with one small file per commit. A commit names all parts
+that now make up its table, so readers need only the latest one: they never see
+a half-written table, keep their files however often the table changes, and
+opening a table costs the same after any number of commits. Publishing commits
+one new part in place of all others; a load that adds to a table commits its
+new part beside them, together with whatever tells it where to go on. Two
+writers of one table cannot both commit the same step. Parts that no commit
+names any more stay until their owner removes them. Data goes through Spark,
+and the log through Spark's file systems, so the same code runs on a cluster
+file system or object store.
 
 The published orders are partitioned by order month and range-partitioned on
 (month, customer) before writing, so each file holds a contiguous range of
@@ -17,13 +20,15 @@ customer lookups skip row groups by their min/max statistics.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from storelens.session import path_exists
 
 MONTH_COLUMN = "order_month"
 
@@ -45,73 +50,121 @@ CLEAN_ORDERS_SCHEMA = T.StructType(
     ]
 )
 
-_COMMIT_SCHEMA = "seq long, version string"
+class CommitConflictError(RuntimeError):
+    """Another writer has committed to the table since this one read it."""
 
 
 class TableStore:
-    """Atomically replaced tables under one root folder."""
+    """Tables of committed parts under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _commits(self, name: str) -> str:
-        return f"{self.root}/{name}/_commits"
+    def _path(self, *parts: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path("/".join([self.root, *parts]))
 
-    def _version(self, name: str, version: str) -> str:
-        return f"{self.root}/{name}/{version}"
+    def _files(self):
+        return self._path().getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def current(self, name: str) -> tuple[int, str] | None:
-        """(commit number, version) of the table's latest publish, or None."""
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits(name))
-        except AnalysisException:
+    # -- the log
+
+    def head(self, name: str) -> dict | None:
+        """The latest commit of a table: its number ``seq``, its ``parts`` and what else was committed."""
+        log = self._path(name, "_commits")
+        files = self._files()
+        if not files.exists(log):
             return None
-        last = log.orderBy(F.desc("seq")).first()
-        return None if last is None else (int(last["seq"]), str(last["version"]))
+        names = [status.getPath().getName() for status in files.listStatus(log)]
+        names = [n for n in names if n.endswith(".json") and not n.startswith((".", "_"))]
+        if not names:
+            return None
+        stream = files.open(self._path(name, "_commits", max(names)))
+        try:
+            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def commit(self, name: str, parts: list[str], after: dict | None, **more) -> dict:
+        """Make ``parts`` the table's content, next after commit ``after``; ``more`` is kept with them."""
+        record = {"seq": 1 if after is None else after["seq"] + 1, "parts": parts, **more}
+        files = self._files()
+        written = self._path(name, "_commits", f".{uuid.uuid4().hex}")
+        out = files.create(written, False)
+        out.write(bytearray(json.dumps(record), "utf-8"))
+        out.close()
+        target = self._path(name, "_commits", f"{record['seq']:012d}.json")
+        if files.exists(target) or not files.rename(written, target):
+            raise CommitConflictError(f"table {name!r} already has a commit {record['seq']}")
+        return record
+
+    def current(self, name: str) -> tuple[int, str] | None:
+        """(commit number, newest part) of the table, or None."""
+        head = self.head(name)
+        return None if head is None else (head["seq"], head["parts"][-1])
 
     def exists(self, name: str) -> bool:
-        return self.current(name) is not None
+        return self.head(name) is not None
 
-    def path(self, name: str) -> str:
-        head = self.current(name)
-        if head is None:
-            raise FileNotFoundError(f"table {name!r} has not been published under {self.root}")
-        return self._version(name, head[1])
+    # -- the data
 
-    def publish(
+    def write_part(
         self,
         name: str,
         df: DataFrame,
         partition_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
+        part: str | None = None,
     ) -> str:
-        """Replace table ``name`` with ``df``; returns the folder now current.
+        """Write rows as a new part, which belongs to no table until it is committed.
 
-        ``cluster_by`` range-partitions rows on those columns before writing,
-        so files cover contiguous key ranges (partition columns first).
+        A part that is given a name appears at once and whole, and is kept if
+        it is already there: then an earlier try wrote it before it stopped.
         """
-        head = self.current(name)
-        seq = 1 if head is None else head[0] + 1
-        version = f"{seq}-{uuid.uuid4().hex}"
-        target = self._version(name, version)
-        out = df
+        folder = part or uuid.uuid4().hex
+        target = f"{self.root}/{name}/part={folder}"
+        if part and path_exists(self.spark, target):
+            return folder
         order = [*partition_by, *[c for c in cluster_by if c not in partition_by]]
         if order:
-            out = out.repartitionByRange(*order).sortWithinPartitions(*order)
-        writer = out.write
+            df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
-        commit = self.spark.createDataFrame([(seq, version)], _COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").json(self._commits(name))
-        return target
-
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        reader = self.spark.read
+        if not part:
+            writer.parquet(target)
+            return folder
+        aside = f"_writing-{uuid.uuid4().hex}"
+        writer.parquet(f"{self.root}/{name}/{aside}")
+        if not self._files().rename(self._path(name, aside), self._path(name, f"part={folder}")):
+            raise CommitConflictError(f"part {part!r} of table {name!r} could not be put in place")
+        return folder
+
+    def read_parts(self, name: str, parts: list[str], schema: T.StructType | None = None) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.option("basePath", f"{self.root}/{name}")
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        return reader.parquet(*[f"{self.root}/{name}/part={part}" for part in parts]).drop("part")
+
+    def publish(
+        self, name: str, df: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
+    ) -> str:
+        """Replace table ``name`` with ``df``; returns the folder now current.
+
+        ``cluster_by`` range-partitions rows on those columns before writing,
+        so files cover contiguous key ranges (partition columns first).
+        """
+        part = self.write_part(name, df, partition_by, cluster_by)
+        self.commit(name, [part], self.head(name))
+        return f"{self.root}/{name}/part={part}"
+
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        head = self.head(name)
+        if head is None:
+            raise FileNotFoundError(f"table {name!r} has not been published under {self.root}")
+        return self.read_parts(name, head["parts"], schema)
 
 
 # Published table names.
@@ -120,10 +173,16 @@ CUSTOMERS, PRODUCTS, ORDERS, INVENTORY = "customers", "products", "orders", "inv
 PUBLISHED_ORDERS_SCHEMA = T.StructType([*CLEAN_ORDERS_SCHEMA.fields, T.StructField(MONTH_COLUMN, T.StringType())])
 
 
+ORDERS_LAYOUT = {"partition_by": [MONTH_COLUMN], "cluster_by": ["customer_id"]}
+
+
+def with_month(clean: DataFrame) -> DataFrame:
+    return clean.withColumn(MONTH_COLUMN, F.date_format("order_date", "yyyy-MM"))
+
+
 def publish_orders(store: TableStore, clean: DataFrame) -> str:
     """Publish clean orders partitioned by order month, clustered by customer."""
-    with_month = clean.withColumn(MONTH_COLUMN, F.date_format("order_date", "yyyy-MM"))
-    return store.publish(ORDERS, with_month, partition_by=[MONTH_COLUMN], cluster_by=["customer_id"])
+    return store.publish(ORDERS, with_month(clean), **ORDERS_LAYOUT)
 
 
 def read_published_orders(store: TableStore, keep_month: bool = False) -> DataFrame:

@@ -3,16 +3,16 @@
 The raw feed arrives as a stream in delivery order. Three checkpointed
 queries build on one another:
 
-1. ``start_clean_orders``: each micro-batch is judged by the first-record
-   rule: within the batch, the smallest ``feed_seq`` per order id; against
-   history, order ids already decided are skipped. New valid first records
-   are appended to the clean-orders folder, and every newly decided id to the
-   decided-ids folder, under the micro-batch id; a ledger row, written last,
-   marks the micro-batch applied. Spark's checkpoint replays a micro-batch
-   that did not finish; the ledger makes the replay a no-op, and files written
-   completely before a stop are kept as they are. All of it runs as Spark
-   batch operators on the micro-batch (no per-key Python), so the cost of a
-   micro-batch is its own records plus one probe of the decided ids.
+1. ``start_clean_orders``: each micro-batch is merged into the published orders
+   of a table store by the first-record rule: within the batch, the smallest
+   ``feed_seq`` per order id; against history, order ids already decided are
+   skipped. Its new valid orders become one part of the table, which appears
+   at once and whole, and a commit names the part, the ids decided and the
+   micro-batch. Spark's checkpoint replays a micro-batch that did not finish:
+   a part already in place is kept, so a stop at any point shows no order
+   twice, neither in the table nor to a stream that follows it. All of it runs
+   as Spark batch operators on the micro-batch (no per-key Python), so the cost
+   of a micro-batch is its own records plus one look through the decided ids.
 2. ``start_daily_revenue``: reads the clean orders as a stream and keeps a
    running per-day sum and count in Spark's state store. Late records update
    their day; there is no watermark, because the state is one row per
@@ -37,7 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 from storelens.functions.money import cents_to_money, round_half_even, to_cents
 from storelens.operators.kpis import is_completed, order_month, with_growth
 from storelens.plans.incremental import IncrementalOrderLoad
-from storelens.sources.published import CLEAN_ORDERS_SCHEMA
+from storelens.sources.published import CLEAN_ORDERS_SCHEMA, ORDERS, TableStore, read_published_orders
 from storelens.sources.raw import ORDER_FEED_SCHEMA, conform
 
 
@@ -58,14 +58,14 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None
 
 
 class _ApplyMicroBatch:
-    """foreachBatch handler: one ledgered, insert-only commit per micro-batch."""
+    """foreachBatch handler: one insert-only commit per micro-batch."""
 
     def __init__(self, state_root: str):
         self.state_root = state_root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        loader = IncrementalOrderLoad(batch.sparkSession, self.state_root)
-        loader.commit_records(conform(batch, ORDER_FEED_SCHEMA), int(batch_id), keep_finished_writes=True)
+        loader = IncrementalOrderLoad(TableStore(batch.sparkSession, self.state_root))
+        loader.apply_micro_batch(conform(batch, ORDER_FEED_SCHEMA), int(batch_id))
 
 
 def _trigger(writer, available_now: bool):
@@ -80,12 +80,12 @@ def start_clean_orders(feed: DataFrame, state_root: str, checkpoint: str, availa
 
 def read_clean_sink(spark: SparkSession, state_root: str) -> DataFrame:
     """The clean orders of every applied micro-batch."""
-    return IncrementalOrderLoad(spark, state_root).loaded_orders()
+    return read_published_orders(TableStore(spark, state_root))
 
 
 def read_clean_stream(spark: SparkSession, state_root: str) -> DataFrame:
     """The clean orders as a stream: the files of each micro-batch, once."""
-    return spark.readStream.schema(CLEAN_ORDERS_SCHEMA).parquet(f"{state_root}/orders/commit=*/*.parquet")
+    return spark.readStream.schema(CLEAN_ORDERS_SCHEMA).parquet(f"{state_root}/{ORDERS}/part=batch-*/*/*.parquet")
 
 
 def _replace_table(path: str):

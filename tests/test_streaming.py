@@ -38,3 +38,29 @@ def test_stream_survives_restart_and_matches_batch(spark, scratch, sf_small):
     for query in S.start_monthly_kpis(S.read_clean_stream(spark, sink), f"{scratch}/monthly", f"{scratch}/ck_monthly"):
         query.awaitTermination()
     assert rows(S.read_monthly_kpis(spark, f"{scratch}/monthly")) == rows(K.monthly_kpis(expected))
+
+
+def test_a_stop_before_the_commit_shows_no_order_twice(spark, scratch, sf_small, monkeypatch):
+    import pytest
+
+    from storelens.sources.published import TableStore
+
+    source, sink = f"{sf_small}/order_feed.parquet", f"{scratch}/clean"
+    expected = clean_orders(read_order_feed(spark, source))
+
+    def stop(*args, **more):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(TableStore, "commit", stop)
+    with pytest.raises(Exception, match="stopped"):
+        S.start_clean_orders(S.read_feed_stream(spark, source), sink, f"{scratch}/ck").awaitTermination()
+    monkeypatch.undo()
+
+    def follow():  # a stream that already follows the folder when the first one stops
+        S.start_daily_revenue(S.read_clean_stream(spark, sink), f"{scratch}/daily", f"{scratch}/ck_d").awaitTermination()
+
+    follow()
+    S.start_clean_orders(S.read_feed_stream(spark, source), sink, f"{scratch}/ck").awaitTermination()
+    follow()
+    assert rows(S.read_clean_sink(spark, sink)) == rows(expected)
+    assert rows(S.read_daily_revenue(spark, f"{scratch}/daily").select("date", "revenue")) == rows(TS.daily_revenue(expected))
