@@ -1,18 +1,23 @@
-"""Encode texts to SentencePiece ids and back, by a streaming Viterbi search.
-
-The search walks over a text once and keeps, for each of the last few
-characters (as many as the longest piece has), the best segmentation that ends
-there. An Aho-Corasick automaton over all pieces names those that end at each
-character. As soon as all these candidates agree on an earlier boundary, the ids up
-to it are final and are handed out, so memory does not grow with the text.
+"""Encode texts to SentencePiece ids and back, by a streaming search over piece boundaries.
+
+The model merges characters to pieces by rank, so a text has exactly one right
+segmentation, and it is right if every two neighbours in it are: merging their
+joined text gives the two again. So each beginning of a text ends in exactly
+one piece that may follow the piece before it. The search walks over a text
+once and keeps that piece for each of the last few characters, as many as the
+longest piece has. An Aho-Corasick automaton over all pieces names those that
+end at each character. As soon as all ways back from these characters meet at
+one boundary, the ids up to it are final and are handed out, so memory does not
+grow with the text.
 
 Two boundaries are certain beforehand: pieces hold spaces at their start only,
 and some characters are part of no longer piece. The stretches between them
 are mostly words that come again and again, so their ids are remembered, up to
 a fixed number of stretches in each Python worker.
 
-Decoding gives back every text exactly: characters without a piece are encoded
-as their UTF-8 bytes, also the character that stands for a space in pieces.
+Ids are those of the SentencePiece library, but for one character: the one that
+stands for a space in pieces is encoded as its UTF-8 bytes, as are characters
+without a piece, so that decoding gives back every text exactly.
 """
 
 from __future__ import annotations
@@ -37,6 +42,8 @@ from storelens.session import ship_package
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 REMEMBERED = 200_000
+REMEMBERED_PAIRS = 1_000_000
+NO_PIECE = -1
 TEXTS_AT_ONCE = 500
 
 
@@ -48,20 +55,40 @@ class Vocabulary:
     byte_ids: list[int]
     texts: list[bytes]
     longest: int = 0
-    unknown_score: float = 0.0
     known: dict[str, bytes] = field(default_factory=dict)
+    pairs: dict[tuple[int, int], bool] = field(default_factory=dict)
 
     def __post_init__(self):
         self.longest = max(map(len, self.pieces))
-        self.unknown_score = min(score for _, score in self.pieces.values()) - 10.0
         self.matcher = ahocorasick.Automaton()
-        for piece, (_, score) in self.pieces.items():
-            self.matcher.add_word(piece, (len(piece), score))
+        for piece, (number, _) in self.pieces.items():
+            self.matcher.add_word(piece, (len(piece), number))
         self.matcher.make_automaton()
         joined = {c for piece in self.pieces if len(piece) > 1 for c in piece}
         alone = re.escape("".join(chr(c) for c in range(128) if chr(c) not in joined and c != 32))
         self.stretches = re.compile(f" *[^ {alone}]+|[{alone}]| +" if alone else " *[^ ]+| +").findall
 
+    def merged(self, text: str) -> list[str]:
+        """The pieces of a short text: join the neighbours of best rank, the first of equals, until none join."""
+        parts = list(text)
+        while len(parts) > 1:
+            ranks = [self.pieces.get(a + b, (0, -math.inf))[1] for a, b in zip(parts, parts[1:])]
+            best = max(ranks)
+            if best == -math.inf:
+                break
+            i = ranks.index(best)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        return parts
+
+    def may_follow(self, before: int, piece: int) -> bool:
+        """Whether merging leaves two pieces as they are where they meet; NO_PIECE joins nothing."""
+        together = [self.texts[i].decode() for i in (before, piece) if i != NO_PIECE]
+        fits = self.merged("".join(together)) == together
+        if len(self.pairs) >= REMEMBERED_PAIRS:
+            self.pairs.clear()
+        self.pairs[before, piece] = fits
+        return fits
+
 
 def read_model(model_file: str) -> bytes:
     with open(model_file, "rb") as file:
@@ -98,18 +125,17 @@ def parse_vocabulary(content: bytes) -> Vocabulary:
     return Vocabulary(pieces, byte_ids, texts)
 
 
-def best_pieces(text: str, vocabulary: Vocabulary) -> Iterator[int]:
-    """Ids of the segmentation with the highest total score, as soon as they are certain."""
-    pieces, longest, unknown_score = vocabulary.pieces, vocabulary.longest, vocabulary.unknown_score
-    done, best, back = 0, [0.0], [0]  # best and back begin at character ``done``
-    reached = 0  # they end here
+def pieces_in_order(text: str, vocabulary: Vocabulary) -> Iterator[int]:
+    """Ids of a text's pieces, as soon as they are certain."""
+    longest, pairs = vocabulary.longest, vocabulary.pairs
+    done, ending, back = 0, [NO_PIECE], [0]  # the piece that ends at each boundary from ``done`` on, and its start
+    reached, settled = 0, True  # they end here
 
     def ids(until: int) -> list[int]:
         out = []
         while until > done:
-            start = back[until - done]
-            found = pieces.get(text[start:until])
-            out.append([found[0]] if found else [vocabulary.byte_ids[b] for b in text[start:until].encode()])
+            start, piece = back[until - done], ending[until - done]
+            out.append([vocabulary.byte_ids[b] for b in text[start:until].encode()] if piece == NO_PIECE else [piece])
             until = start
         return [i for part in reversed(out) for i in part]
 
@@ -124,20 +150,27 @@ def best_pieces(text: str, vocabulary: Vocabulary) -> Iterator[int]:
                     agreed = back[agreed - done]
         return agreed
 
-    end_of_text = len(text) - 1, (0, -math.inf)
-    for last, (length, score) in chain(vocabulary.matcher.iter(text), [end_of_text] if text else []):
+    end_of_text = len(text) - 1, (0, NO_PIECE)
+    for last, (length, piece) in chain(vocabulary.matcher.iter(text), [end_of_text] if text else []):
         while reached <= last:
             if reached and reached % (4 * longest) == 0 and (agreed := agreed_boundary()) > done:
                 yield from ids(agreed)
-                del best[: agreed - done], back[: agreed - done]
+                del ending[: agreed - done], back[: agreed - done]
                 done = agreed
-            best.append(best[-1] + unknown_score)
+            ending.append(NO_PIECE)
             back.append(reached)
             reached += 1
-        total = best[reached - length - done] + score
-        if total > best[-1]:
-            best[-1] = total
-            back[-1] = reached - length
+            settled = False
+        if settled or not length:
+            continue
+        fits = length == 1  # exactly one piece fits, longer ones come first: a single character is what is left then
+        if not fits:
+            before = ending[reached - length - done]
+            fits = pairs.get((before, piece))
+            if fits is None:
+                fits = vocabulary.may_follow(before, piece)
+        if fits:
+            ending[-1], back[-1], settled = piece, reached - length, True
     yield from ids(len(text))
 
 
@@ -149,7 +182,7 @@ def encode(text: str, vocabulary: Vocabulary) -> bytes:
     for stretch in vocabulary.stretches(" " + text):
         ids = known.get(stretch)
         if ids is None:
-            ids = array("i", best_pieces(stretch, vocabulary)).tobytes()
+            ids = array("i", pieces_in_order(stretch, vocabulary)).tobytes()
             if len(known) >= REMEMBERED:
                 known.clear()
             if len(stretch) <= 64:

@@ -1,4 +1,4 @@
-"""SentencePiece encoding: exact round trips and best total scores."""
+"""SentencePiece encoding: exact round trips and the library's ids."""
 
 from __future__ import annotations
 
@@ -6,16 +6,18 @@ import random
 from dataclasses import replace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from storelens.llm.sentencepiece_codec import (
-    best_pieces,
     decode,
     decode_documents,
     default_model,
     encode,
     encode_documents,
     load_vocabulary,
+    pieces_in_order,
 )
 
 TEXTS = ["Hello  world.\nThe end", " lead", "trail ", "", "\t\r\n", "▁ is no space", "你好 ①ﬁ \U0001f600", "x" * 5000, "a\x00b", "   " * 40]
@@ -33,21 +35,16 @@ def test_round_trip(vocabulary):
         assert decode(np.frombuffer(encode(text, vocabulary), np.int32).tolist(), vocabulary) == text
 
 
-def total(ids, vocabulary):
-    score = {i: s for i, s in vocabulary.pieces.values()}
-    return sum(score[i] for i in ids)
-
-
-def test_best_total_score(vocabulary):
+def test_ids_equal_those_of_the_library(vocabulary, sf_medium):
+    library = SentencePieceProcessor(model_file=default_model())
+    texts = [t for t in pq.read_table(f"{sf_medium}/documents.parquet", columns=["text"])["text"].to_pylist() if t]
     draw = random.Random(4)
-    for length in [1, 5, 30, 400]:
-        text = " " + "".join(draw.choices("etaoinshr", k=length))
-        best = [0.0]
-        for end in range(1, len(text) + 1):  # every piece that may end here, without a window or early ids
-            best.append(max(best[s] + vocabulary.pieces[text[s:end]][1] for s in range(end) if text[s:end] in vocabulary.pieces))
-        ids = list(best_pieces(text, vocabulary))
-        assert total(ids, vocabulary) == best[-1]
-        assert ids == np.frombuffer(encode(text[1:], vocabulary), np.int32).tolist()
+    texts += ["".join(draw.choices("etaoin shr", k=length)) for length in [1, 5, 30, 400, 4000]]
+    texts += [text for text in TEXTS if text and "▁" not in text]
+    for text, ids in zip(texts, library.encode(texts, num_threads=1)):
+        assert np.frombuffer(encode(text, vocabulary), np.int32).tolist() == ids
+        if len(text) < 5000:  # without the boundaries known beforehand
+            assert list(pieces_in_order(" " + text, vocabulary)) == ids
 
 
 def test_ids_are_handed_out_before_the_end(vocabulary):
@@ -61,7 +58,7 @@ def test_ids_are_handed_out_before_the_end(vocabulary):
 
     watched = replace(vocabulary)
     watched.matcher = Watched()
-    first = next(best_pieces("the end of it all " * 500, watched))
+    first = next(pieces_in_order("the end of it all " * 500, watched))
     assert isinstance(first, int) and 0 < watched.matcher.seen < 500
 
 
