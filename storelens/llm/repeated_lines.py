@@ -1,23 +1,20 @@
-"""Remove lines that repeat an earlier line of the corpus, but for one clause or one word.
+"""Remove lines that repeat an earlier line of the corpus, but for one word.
 
-Two lines are near copies when leaving out up to one clause on either side
-makes them equal, or up to one word. A clause ends at punctuation and may hold
-at most a fifth of the line's words. Lines less what is left out are variants,
-which travel as hashes. For clauses:
-
-1. Count the 64-bit key of every variant. Most lines share none and are done.
-2. Where keys meet, confirm that the words left by the deletions are equal, and
-   so the lines that close, by a second hash from other word codes: at the scale of
-   10**12 lines, 64 bits alone would meet by chance.
-3. For each confirmed variant, keep the earliest line.
+Two lines are near copies when at most one word has to be put in, taken out or
+replaced to make them equal. A line's deletion neighbourhood is the line and
+all its variants that lack one word; near copies share a variant. These travel
+as hashes, which also hold where the word was missing. So variants only meet
+that lie one edit apart: either both lines lack a word at the same place, or one
+of them is whole. A word that moved takes two edits, and both lines stay.
 
 One variant for every word would multiply the corpus, so lines are narrowed
-down first. Two lines that differ in a word on either side still share their
-beginning, their middle or their end (see ``line_parts``). Only different lines
-that share such a part get a variant for each word, once for all their copies.
+down first. Near copies agree in their first half or in their second (see
+``line_halves``). Only different lines that share a half get variants, for the
+words of the other half, and once for all their copies.
 
-A line found in a third of all documents costs one row per task, and no pairs
-of lines are formed.
+Every hash is confirmed by a second one from other word codes: at the scale of
+10**12 lines, 64 bits alone would meet by chance. A line found in a third of all
+documents costs one row per task, and no pairs of lines are formed.
 """
 
 from __future__ import annotations
@@ -26,16 +23,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm.hashing import LOWER_ASCII, blocks, inverse_powers, mix, powers, text_bytes, word_hashes, words
 from storelens.llm.rows import row_key
-from storelens.session import ship_package, stage_table
+from storelens.session import drop_staged, ship_package, stage_table
 
 MIN_WORDS = 5
-CLAUSE_SHARE = 5
-CLAUSE_ENDS = np.isin(np.arange(256), list(b".,;:!?"))
 
 
 class Lines:
@@ -51,7 +46,6 @@ class Lines:
         self.number = np.arange(len(text)) - np.searchsorted(self.text, self.text)
         self.bound = np.append(np.searchsorted(starts, line_starts), len(starts))
         self.n_words = np.diff(self.bound)
-        self.last_bytes = data[ends - 1]
         codes = word_hashes(data, starts, ends)
         self.sums = [self._sums(codes), self._sums(mix(~codes))]
 
@@ -73,51 +67,47 @@ class Lines:
         return tuple(mix(self.part(first, low, i) + up * self.part(high, last, i)) for i in range(2))
 
 
-def clause_variants(lines: Lines, min_words: int) -> tuple[np.ndarray, ...]:
-    """Line and two hashes of every line and of its variants that lack one clause."""
-    whole = np.flatnonzero(lines.n_words >= min_words)
-    clause_end = CLAUSE_ENDS[lines.last_bytes]
-    clause_end[lines.bound[1:][lines.n_words > 0] - 1] = True
-    high = np.flatnonzero(clause_end) + 1
-    low = np.append(0, high[:-1])[: len(high)]
-    line = np.searchsorted(lines.bound, low, side="right") - 1
-    short = (lines.n_words[line] >= min_words) & ((high - low) * CLAUSE_SHARE <= lines.n_words[line])
-    line = np.concatenate([whole, line[short]])
-    order = np.argsort(line, kind="stable")
-    line = line[order]
-    low, high = (np.concatenate([lines.bound[whole], at[short]])[order] for at in (low, high))
-    return line, *lines.without(line, low, high)
-
-
-def word_variants(lines: Lines, line: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Line and two hashes of the given lines and of their variants that lack one word."""
-    n = lines.n_words[line] + 1
-    low = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(lines.bound[line], n)
-    line = np.repeat(line, n)
-    return line, *lines.without(line, low, np.minimum(low + 1, lines.bound[line + 1]))
-
-
-def line_parts(lines: Lines, line: np.ndarray) -> np.ndarray:
-    """Six keys for each line; lines that are equal but for one word on either side share one.
-
-    Let m words be left. If both gaps lie behind the first third of these, the
-    lines begin alike, and if both lie before the last third, they end alike.
-    Otherwise one gap lies in either third, and what is between them stands one
-    word further on in one of the lines. A line takes part with one word less,
-    and as it is, where only the other line loses a word.
+def line_halves(lines: Lines, line: np.ndarray) -> np.ndarray:
+    """Four keys for each line; lines that one edit makes equal share one.
+
+    Of m words, the first m // 2 are one half and the others the second. A
+    replaced word leaves one half of both lines as it is. Where a line has a
+    word more than m, taking it out leaves its first m // 2 words or its last
+    ones, so each line also has the keys of lines one word shorter.
     """
     first, last = lines.bound[line], lines.bound[line + 1]
-    m = last - first - 1
-    third, own_third = m // 3, (m + 1) // 3
-    spans = [
-        (0, m, first, first + third),
-        (1, m, last - third, last),
-        (2, m, first + third, first + m - third),
-        (2, m, first + third + 1, first + m - third + 1),
-        (0, m + 1, first, first + own_third),
-        (1, m + 1, last - own_third, last),
-    ]
-    return np.stack([mix(mix(lines.part(low, high)) + (3 * left + kind).astype(np.uint64)) for kind, left, low, high in spans], axis=1)
+    keys = []
+    for words_left in (last - first, last - first - 1):
+        half = words_left // 2
+        for second, low, high in ((0, first, first + half), (1, last - words_left + half, last)):
+            keys.append(mix(mix(lines.part(low, high)) + (2 * words_left + second).astype(np.uint64)))
+    return np.stack(keys, axis=1)
+
+
+REPLACED, WHOLE, SHORTENED = range(3)
+
+
+def variants(lines: Lines, line: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The variants of lines that share a half, given by its number in ``line_halves``.
+
+    Returns for each variant the index of its line in ``line``, what it is, and
+    two hashes: equal for lines that lack a word at the same place, and for a
+    whole line and one that was shortened to it.
+    """
+    n = lines.n_words[line]
+    shorter = shared >= 2
+    half = (n - shorter) // 2
+    begin, end = np.where(shared % 2, 0, half), np.where(shared % 2, half, n)
+    count = end - begin
+    of = np.repeat(np.arange(len(line)), count)
+    gap = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - begin, count)
+    whole = np.flatnonzero(~shorter)
+    kind = np.concatenate([np.where(shorter[of], SHORTENED, REPLACED), np.full(len(whole), WHOLE)])
+    place = np.concatenate([np.where(shorter[of], 0, gap + 1), np.zeros(len(whole), np.int64)])
+    width = np.concatenate([np.ones(len(of), np.int64), np.zeros(len(whole), np.int64)])
+    of, gap = np.concatenate([of, whole]), np.concatenate([gap, np.zeros(len(whole), np.int64)])
+    low = lines.bound[line[of]] + gap
+    return of, kind.astype(np.int8), *(mix(h + place.astype(np.uint64)) for h in lines.without(line[of], low, low + width))
 
 
 def _read(batch: pa.RecordBatch) -> Iterator[tuple[int, Lines]]:
@@ -135,46 +125,36 @@ def _longs(*hashes: np.ndarray) -> list[pa.Array]:
     return [pa.array(h.view(np.int64)) for h in hashes]
 
 
-def _clause_variants(min_words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, lines in _read(batch):
-                line, keys, checks = clause_variants(lines, min_words)
-                yield pa.record_batch([*_places(batch, first, lines, line), *_longs(keys, checks)], ["row", "line", "key", "check"])
-
-    return run
-
-
-def _line_parts(min_words: int):
+def _line_keys(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, lines in _read(batch):
                 line = np.flatnonzero(lines.n_words >= min_words)
                 hashes = lines.without(line, lines.bound[line], lines.bound[line])
-                parts = line_parts(lines, line)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(line) + 1) * parts.shape[1], pa.int32()), *_longs(parts.ravel()))
+                halves = line_halves(lines, line)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(line) + 1) * halves.shape[1], pa.int32()), *_longs(halves.ravel()))
                 yield pa.record_batch(
-                    [*_places(batch, first, lines, line), *_longs(*hashes), lists], ["row", "line", "key", "check", "parts"]
+                    [*_places(batch, first, lines, line), *_longs(*hashes), lists], ["row", "line", "key", "check", "halves"]
                 )
 
     return run
 
 
-def _word_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         wanted = batch.column("wanted")
         text_of = np.repeat(np.arange(batch.num_rows), wanted.value_lengths().to_numpy())
-        number = wanted.flatten().to_numpy()
+        number, shared = (wanted.flatten().field(name).to_numpy() for name in ("line", "half"))
         for first, lines in _read(batch):
             begin = np.searchsorted(lines.text, np.arange(lines.text[-1] + 1))
             here = (text_of >= first) & (text_of < first + len(begin))
             chosen = begin[text_of[here] - first] + number[here]
-            line, keys, checks = word_variants(lines, chosen)
+            of, kind, keys, checks = variants(lines, chosen, shared[here])
             whole = lines.without(chosen, lines.bound[chosen], lines.bound[chosen])
-            own = [np.repeat(h, lines.n_words[chosen] + 1) for h in whole]
-            row, at = _places(batch, first, lines, line)
+            row, at = _places(batch, first, lines, chosen[of])
             yield pa.record_batch(
-                [row.field("doc_id"), at, *_longs(*own, keys, checks)], ["doc_id", "line", "key", "check", "variant", "variant_check"]
+                [row.field("doc_id"), at, *_longs(*(h[of] for h in whole)), pa.array(kind), *_longs(keys, checks)],
+                ["doc_id", "line", "key", "check", "kind", "variant", "variant_check"],
             )
 
 
@@ -182,43 +162,34 @@ ROW = "row struct<doc_id: bigint, text_hash: bigint>"
 LAST_ID = 2**63 - 1
 
 
-def _but_for_a_clause(documents: DataFrame, min_words: int) -> DataFrame:
-    """Row and number of each line that repeats an earlier one but for a clause, or as a whole."""
-    variants = stage_table(
-        documents.select(row_key(), "text").mapInArrow(_clause_variants(min_words), f"{ROW}, line int, key long, check long"),
-        "line-variants",
-    )
-    shared = variants.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    place = F.struct(F.coalesce("row.doc_id", F.lit(LAST_ID)).alias("doc_id"), "line")
-    placed = stage_table(variants.join(shared, "key").withColumn("place", place), "shared-variants")
-    same = ["key", "check"]
-    first = placed.groupBy(*same).agg(F.min("place").alias("earliest"), F.max("place").alias("latest")).where("latest > earliest")
-    return placed.join(first, same).where("place > earliest").select("row", "line")
-
-
-def _but_for_a_word(documents: DataFrame, min_words: int) -> DataFrame:
-    """Row and number of each line that repeats an earlier, different one but for a word."""
-    texts = documents.select(row_key(), "text")
-    same = ["key", "check"]
-    lines = stage_table(
-        texts.mapInArrow(_line_parts(min_words), f"{ROW}, line int, key long, check long, parts array<long>"), "line-parts"
-    )
-    place = F.struct(F.coalesce("row.doc_id", F.lit(LAST_ID)).alias("doc_id"), "line", "row")
-    different = stage_table(lines.groupBy(*same).agg(F.min(place).alias("first"), F.any_value("parts").alias("parts")), "different-lines")
-    parts = different.select("first.row", "first.line", F.explode(F.array_distinct("parts")).alias("part"))
-    shared = stage_table(parts.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").select("part"), "shared-parts")
-    wanted = stage_table(parts.join(shared, "part").groupBy("row").agg(F.collect_set("line").alias("wanted")), "close-lines")
-    variants = stage_table(
+def _place(doc_id: str) -> Column:
+    return F.struct(F.coalesce(doc_id, F.lit(LAST_ID)).alias("doc_id"), "line")
+
+
+def _near_earlier_lines(texts: DataFrame, different: DataFrame) -> DataFrame:
+    """Keys of the different lines that are near copies of an earlier one, each judged by its first place."""
+    halves = different.select("first.row", "first.line", F.posexplode("halves").alias("half", "shared"))
+    # two lines that are both one word longer than what they share are two edits apart
+    shared = halves.groupBy("shared").agg(F.count("*").alias("n"), F.min("half").alias("least")).where("n > 1 and least < 2")
+    shared = stage_table(shared.select("shared"), "shared-halves")
+    wanted = halves.join(shared, "shared").groupBy("row").agg(F.collect_list(F.struct("line", "half")).alias("wanted"))
+    wanted = stage_table(wanted, "close-lines")
+    near = stage_table(
         texts.join(wanted, "row")
-        .mapInArrow(_word_variants, "doc_id long, line int, key long, check long, variant long, variant_check long")
-        .withColumn("place", F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), "line")),
-        "word-variants",
+        .mapInArrow(_variants, "doc_id long, line int, key long, check long, kind byte, variant long, variant_check long")
+        .withColumn("place", _place("doc_id"))
+        .drop("doc_id", "line"),
+        "line-variants",
     )
-    variant = ["variant", "variant_check"]
-    first = variants.groupBy(*variant).agg(F.min("place").alias("earliest"), F.max("place").alias("latest")).where("latest > earliest")
-    # a line's first copy stands for all: what is earlier than that is earlier than any
-    gone = variants.join(first, variant).where("place > earliest").select(*same).distinct()
-    return lines.join(gone, same, "left_semi").select("row", "line")
+    drop_staged(shared, wanted)
+    same = ["variant", "variant_check"]
+    earliest = [F.min(F.when(F.col("kind") == kind, F.col("place"))).alias(f"earliest_{kind}") for kind in range(3)]
+    first = near.groupBy(*same).agg(F.count("*").alias("n"), *earliest).where("n > 1").drop("n")
+    other = F.when(F.col("kind") == WHOLE, F.col(f"earliest_{SHORTENED}"))
+    other = other.when(F.col("kind") == SHORTENED, F.col(f"earliest_{WHOLE}")).otherwise(F.col(f"earliest_{REPLACED}"))
+    gone = stage_table(near.join(first, same).where(F.col("place") > other).select("key", "check").distinct(), "near-lines")
+    drop_staged(near)
+    return gone
 
 
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -229,8 +200,23 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     than ``min_words`` words stay. Documents without an id count as last.
     """
     ship_package(documents.sparkSession)
-    found = _but_for_a_word(documents, min_words).union(_but_for_a_clause(documents, min_words))
-    return found.groupBy("row").agg(F.array_sort(F.collect_set("line")).alias("lines"))
+    texts, same = documents.select(row_key(), "text"), ["key", "check"]
+    lines = stage_table(
+        texts.mapInArrow(_line_keys(min_words), f"{ROW}, line int, key long, check long, halves array<long>"), "lines"
+    )
+    place = F.struct(F.coalesce("row.doc_id", F.lit(LAST_ID)).alias("doc_id"), "line", "row")
+    different = lines.groupBy(*same).agg(
+        F.min(place).alias("first"), F.count("*").alias("copies"), F.any_value("halves").alias("halves")
+    )
+    different = stage_table(different, "different-lines")
+    # a line's first copy stands for all: what is earlier than that is earlier than any
+    gone = _near_earlier_lines(texts, different)
+    copied = different.where("copies > 1").select(*same, F.struct("first.doc_id", "first.line").alias("first"))
+    judged = stage_table(copied.join(gone.withColumn("near", F.lit(True)), same, "full"), "repeated-keys")
+    found = lines.drop("halves").join(judged, same).where(F.col("near") | (_place("row.doc_id") > F.col("first")))
+    found = stage_table(found.groupBy("row").agg(F.array_sort(F.collect_set("line")).alias("lines")), "repeated-lines")
+    drop_staged(lines, different, gone, judged)
+    return found
 
 
 def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

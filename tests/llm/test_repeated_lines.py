@@ -10,21 +10,14 @@ from storelens.llm.repeated_lines import without_repeated_lines
 SCHEMA = "doc_id long, text string, line int, removed_lines string"
 
 
-def neighbourhood(line):
-    words = re.findall(r"[^\x20\x09-\x0D]+", line.lower())
-    if len(words) < 5:
-        return set()
-    clauses, current = [], []
-    for i, word in enumerate(words):
-        current.append(word)
-        if word[-1] in ".,;:!?" or i == len(words) - 1:
-            clauses.append(current)
-            current = []
-    out = {("clause", *words), ("word", *words)}
-    for i, clause in enumerate(clauses):
-        if 5 * len(clause) <= len(words):
-            out.add(("clause", *(w for c in clauses[:i] + clauses[i + 1 :] for w in c)))
-    return out | {("word", *words[:i], *words[i + 1 :]) for i in range(len(words))}
+def word_edits(one, other):
+    """Edit distance over words, by its definition."""
+    costs = list(range(len(other) + 1))
+    for i, a in enumerate(one, 1):
+        before, costs[0] = costs[0], i
+        for j, b in enumerate(other, 1):
+            before, costs[j] = costs[j], min(before + (a != b), costs[j] + 1, costs[j - 1] + 1)
+    return costs[-1]
 
 
 def by_all_pairs(documents):
@@ -32,10 +25,13 @@ def by_all_pairs(documents):
     for doc_id, text in documents:
         kept = []
         for line in (text or "").split("\n"):
-            own = neighbourhood(line)
-            if not any(own & other for other in seen):
+            words = re.findall(r"[^\x20\x09-\x0D]+", line.lower())
+            if len(words) < 5:
                 kept.append(line)
-            seen.append(own)
+                continue
+            if not any(abs(len(words) - len(other)) < 2 and word_edits(words, other) <= 1 for other in seen):
+                kept.append(line)
+            seen.append(words)
         out.append((doc_id, None if text is None else "\n".join(kept)))
     return out
 
@@ -70,11 +66,12 @@ def test_matches_all_pairs(spark):
 def test_one_word_differs(spark):
     draw = random.Random(6)
     documents = []  # made up for this test
-    for n in [5, 6, 7, 8, 9, 13, 40] * 12:
+    for n in [5, 6, 7, 8, 9, 13, 40] * 16:
         line = [f"w{draw.randrange(10**6)}" for _ in range(n)]
         near, far = list(line), list(line)
-        taken = near.pop(draw.randrange(n))
-        near[(at := draw.randrange(n)) : at] = draw.choice([[], ["new"], [taken]])
+        taken = near.pop(at := draw.randrange(n))
+        at = draw.choice([at, at, draw.randrange(n)])
+        near[at:at] = draw.choice([[], ["new"], ["new"], [taken]])
         if draw.random() < 0.5:
             line, near = near, line
         far[0], far[-1] = "other", "words"
@@ -84,6 +81,12 @@ def test_one_word_differs(spark):
     assert cleaned(spark, documents) == sorted(expected, key=repr)
 
 
+def test_moved_words_stay(spark):
+    line = "one two three four five six".split()  # made up for this test
+    texts = [" ".join(line[1:] + line[:1]), " ".join(line), " ".join([line[1], line[0], *line[2:]]), " ".join(line[:3] + ["x"] + line[3:])]
+    assert cleaned(spark, list(enumerate(texts))) == [(0, texts[0]), (1, texts[1]), (2, texts[2]), (3, "")]
+
+
 def test_odd_rows(spark):
     line = "this line has seven words in it"
     documents = [(1, line), (1, line), (2, None), (3, ""), (4, f"{line}\n{line}"), (None, line), (5, "\n\n")]
