@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm.hashing import LOWER_ASCII, blocks, inverse_powers, mix, powers, text_bytes, word_hashes, words
-from storelens.llm.rows import row_key
+from storelens.llm.rows import mark_likely_rows, row_key
 from storelens.session import drop_staged, ship_package, stage_table
 
 MIN_WORDS = 5
@@ -175,7 +175,7 @@ def _near_earlier_lines(texts: DataFrame, different: DataFrame) -> DataFrame:
     wanted = halves.join(shared, "shared").groupBy("row").agg(F.collect_list(F.struct("line", "half")).alias("wanted"))
     wanted = stage_table(wanted, "close-lines")
     near = stage_table(
-        texts.join(wanted, "row")
+        mark_likely_rows(texts, wanted).where("likely").join(wanted, "row")
         .mapInArrow(_variants, "doc_id long, line int, key long, check long, kind byte, variant long, variant_check long")
         .withColumn("place", _place("doc_id"))
         .drop("doc_id", "line"),
@@ -227,10 +227,12 @@ def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) ->
     """
     counted = [c for c in documents.columns if c != "removed_lines"]
     packed = documents.select(row_key(), F.struct(*counted).alias("document"))
+    found = repeated_lines(documents, min_words)
+    marked = mark_likely_rows(packed, found)
     lines = F.split("document.text", "\n")
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("lines", i)), "\n")
-    return (
-        packed.join(repeated_lines(documents, min_words), "row", "left")
-        .withColumn("document", F.col("document").withField("text", F.when(F.col("lines").isNull(), F.col("document.text")).otherwise(kept)))
-        .select("document.*", F.coalesce(F.size("lines"), F.lit(0)).alias("removed_lines"))
+    cut = marked.where("likely").join(found, "row", "left").withColumn(
+        "document", F.col("document").withField("text", F.when(F.col("lines").isNull(), F.col("document.text")).otherwise(kept))
     )
+    whole = marked.where("not likely").select("document.*", F.lit(0).alias("removed_lines"))
+    return cut.select("document.*", F.coalesce(F.size("lines"), F.lit(0)).alias("removed_lines")).union(whole)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+FILTER_BITS = 1 << 26  # 8 MB, in bitmaps of 4 KB
+
+
 def row_key(id_column: str = "doc_id", text_column: str = "text") -> Column:
     """Column ``row``: a document's id with its text's hash.
 
@@ -14,3 +17,23 @@ def row_key(id_column: str = "doc_id", text_column: str = "text") -> Column:
     always share their result.
     """
     return F.struct(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_hash")).alias("row")
+
+
+def mark_likely_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """``table`` with a column ``likely``, which is false only where ``rows`` has no such ``row``.
+
+    Texts that no row of the other table belongs to then need not be moved for
+    a join. The rows set the bits of a bitmap of fixed size, which every task
+    gets; a fuller bitmap holds back fewer texts.
+    """
+
+    def bit() -> Column:
+        return F.pmod(F.xxhash64("row"), F.lit(FILTER_BITS)) + 1
+
+    bitmaps = rows.groupBy(F.bitmap_bucket_number(bit()).alias("bucket"))
+    bitmaps = bitmaps.agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit())).alias("bitmap"))
+    position = F.bitmap_bit_position(bit())
+    byte = F.hex(F.substring("bitmap", (F.floor(position / 8) + 1).cast("int"), F.lit(1)))
+    is_set = F.getbit(F.conv(byte, 16, 10).cast("long"), (position % 8).cast("int")) == 1
+    found = table.withColumn("bucket", F.bitmap_bucket_number(bit())).join(F.broadcast(bitmaps), "bucket", "left")
+    return found.withColumn("likely", F.coalesce(is_set, F.lit(False))).drop("bucket", "bitmap")
