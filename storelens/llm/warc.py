@@ -22,15 +22,15 @@ from pyspark.sql import DataFrame
 from storelens.session import ship_package
 
 RECORDS_AT_ONCE = 200
-HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|$)", re.DOTALL | re.IGNORECASE)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.DOTALL | re.IGNORECASE)
-LINK = re.compile(r"<a\s[^>]*?\bhref\s*=", re.IGNORECASE)
-BREAK = re.compile(
-    r"</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|head|header|hr|html"
-    r"|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>",
-    re.IGNORECASE,
+# Elements whose content is not shown, and those that begin and end a line.
+HIDDEN = ("script", "style", "template", "noscript")
+BLOCKS = frozenset(
+    "address article aside blockquote body br dd div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 head header hr html"
+    " li main nav ol p pre section table td th title tr ul".split()
 )
-TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
+CLOSING = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in (*HIDDEN, "title")}
+TAG_NAME = re.compile(r"</?([a-zA-Z][a-zA-Z0-9-]*)|<[/!?]")
+LINK = re.compile(r"\shref\s*=", re.IGNORECASE)
 BLANKS = re.compile(r"[^\S\n]+")
 LINES = re.compile(r" ?\n[\s]*")
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE)
@@ -85,11 +85,53 @@ def parse_response(record: bytes) -> Response | None:
     return Response(warc, http[0], _fields(http[1:]), payload)
 
 
-def page_text(page: str) -> str:
-    """The visible text of HTML, a line for each block."""
-    text = BREAK.sub("\n", HIDDEN.sub("", page))
-    text = html.unescape(TAG.sub("", text))
-    return LINES.sub("\n", BLANKS.sub(" ", text)).strip()
+@dataclass
+class Page:
+    """What a reader sees of HTML: its text with a line for each block, its title, and its number of links."""
+
+    text: str
+    title: str
+    links: int
+
+
+def read_page(page: str) -> Page:
+    """Read HTML from start to end once, however broken it is.
+
+    Comments and the content of scripts and the like are left out, to the end
+    of the page if they are not closed. What looks like a tag but never ends is text.
+    """
+    shown, title, links, at = [], None, 0, 0
+    while (tag := page.find("<", at)) >= 0:
+        shown.append(page[at:tag])
+        if page.startswith("<!--", tag):
+            end = page.find("-->", tag + 4)
+            at = end + 3 if end >= 0 else len(page)
+            continue
+        found = TAG_NAME.match(page, tag)
+        if not found:
+            shown.append("<")
+            at = tag + 1
+            continue
+        name, is_start = (found[1] or "").lower(), page[tag + 1] != "/"
+        end = page.find(">", found.end())
+        if is_start and name in HIDDEN:
+            closed = CLOSING[name].search(page, found.end())
+            at = closed.end() if closed else len(page)
+            continue
+        if end < 0:  # no later tag ends either
+            at = tag
+            break
+        if name in BLOCKS:
+            shown.append("\n")
+        if is_start and name == "a" and LINK.search(page, found.end(), end):
+            links += 1
+        if is_start and name == "title" and title is None:
+            closed = CLOSING[name].search(page, end)
+            title = page[end + 1 : closed.start()] if closed else ""
+        at = end + 1
+    shown.append(page[at:])
+    text = LINES.sub("\n", BLANKS.sub(" ", html.unescape("".join(shown)))).strip()
+    return Page(text, " ".join(html.unescape(title or "").split()), links)
 
 
 def _decoded(response: Response) -> str:
@@ -110,19 +152,18 @@ def derivatives(response: Response) -> list[dict]:
     digest = response.warc.get("warc-payload-digest") or _digest(response.payload)
     uri = response.warc.get("warc-target-uri", "")
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}')}>" for kind in ("metadata", "conversion")}
-    page = _decoded(response)
-    title = TITLE.search(page)
+    page = read_page(_decoded(response))
     about = [
         ("converted-to", ids["conversion"]),
         ("http-status", response.status),
         *((f"http-{name}", value) for name, value in response.http),
-        ("title", " ".join(html.unescape(title[1]).split()) if title else ""),
-        ("links", str(len(LINK.findall(page)))),
+        ("title", page.title),
+        ("links", str(page.links)),
         ("source-payload-digest", digest),
     ]
     blocks = {
         "metadata": ("application/warc-fields", "".join(f"{name}: {value}\r\n" for name, value in about)),
-        "conversion": ("text/plain; charset=utf-8", page_text(page)),
+        "conversion": ("text/plain; charset=utf-8", page.text),
     }
     out = []
     for kind, (content_type, block) in blocks.items():

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
-from storelens.llm.warc import derivatives, derive_records, page_text, parse_response
+from storelens.llm.warc import derivatives, derive_records, parse_response, read_page
 
 # A page and its record, made up for this test.
 PAGE = (
@@ -20,8 +21,17 @@ def record(page=PAGE, kind="response", charset="utf-8"):
 
 
 def test_visible_text():
-    assert page_text(PAGE) == "A & B\nOne twoé\nthree\n4 < 5link"
-    assert page_text("") == "" and page_text("<p" * 3) == "<p<p<p"
+    assert read_page(PAGE).text == "A & B\nOne twoé\nthree\n4 < 5link"
+    assert read_page("").text == "" and read_page("<p" * 3).text == "<p<p<p"
+
+
+def test_broken_pages_take_time_in_proportion():
+    began = time.process_time()
+    for part in ("<a ", "<title>", "<a href='x'", "<!--", "<script", "</title", "<", "<p>", "<style>x</script>", "&amp", "\n "):
+        read_page(part * (1_000_000 // len(part)))
+    assert time.process_time() - began < 30
+    broken = read_page("<title>a<p>b <!-- <a href=1> --><a class=x href = '2'>c</a><A HREF=3>d</A><a name=e><nohref>f<script>g")
+    assert (broken.text, broken.title, broken.links) == ("a\nb cdf", "", 2)
 
 
 def test_repeated_headers_are_kept():
@@ -37,7 +47,7 @@ def test_derivatives(spark):
     assert metadata.refers_to == text.refers_to == "<urn:uuid:1>" and metadata.record_id != text.record_id
     assert f"converted-to: {text.record_id}\r\n" in metadata.block
     assert "http-x-folded: a b\r\n" in metadata.block and "title: A & B\r\n" in metadata.block and "links: 1\r\n" in metadata.block
-    assert text.block == found[3].block == page_text(PAGE)
+    assert text.block == found[3].block == read_page(PAGE).text
     assert text.source_digest == "sha256:" + hashlib.sha256(parse_response(record()).payload).hexdigest()
     for r in found[:2]:
         head, _, block = bytes(r.record).partition(b"\r\n\r\n")
