@@ -17,7 +17,6 @@ FANOUT = 16
 LINKS = 16
 BUILD_BEAM = 48
 AUDITED = 64
-NEAREST = 10
 WIDE = 16  # a beam of over one in so many vectors costs more than a full comparison
 RECALL = 0.99
 QUERIES_AT_ONCE = 1024
@@ -135,26 +134,31 @@ class SmallWorld:
             left[active] = np.take_along_axis(all_left, keep, 1)
         return found, similar
 
+    def _planted(self, least: float) -> np.ndarray:
+        """Queries whose cosine with one stored vector each lies a tenth of the way from ``least`` to 1."""
+        near = self.vectors[np.unique(np.linspace(0, len(self.vectors) - 1, AUDITED).astype(int))]
+        away = np.random.default_rng(len(near)).normal(size=near.shape)
+        away -= (away * near).sum(axis=1, keepdims=True) * near
+        length = np.linalg.norm(away, axis=1, keepdims=True)
+        cosine = least + (1 - least) / 10
+        planted = cosine * near + np.sqrt(1 - cosine**2) * away / np.where(length > 0, length, 1)
+        return planted / np.linalg.norm(planted, axis=1, keepdims=True)
+
     def within(self, queries: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs (query, vector) with a cosine of ``least`` or more, in blocks.
 
-        The beam starts small and doubles until what it finds for evenly spread
-        queries agrees with a full comparison: their links, and their nearest
-        vectors however far these are, as links may be too rare to tell. A query whose whole beam
+        The beam starts small and doubles until it finds the links of evenly
+        spread queries. As links may be too rare to tell, as many queries are
+        planted just within reach of stored vectors. A query whose whole beam
         is similar enough may have more such vectors, so it is compared in full.
         """
-        sample = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-        similar = queries[sample] @ self.vectors.T
-        truth = similar >= least
-        nearest = min(NEAREST, len(self.vectors))
-        bound = np.partition(similar, -nearest, axis=1)[:, -nearest, None] - 1e-6 if nearest else similar
+        sample = queries[np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))]
+        sample = np.vstack([sample, self._planted(least)])
+        truth = (sample @ self.vectors.T >= least).sum(axis=1)
         beam = 2 * LINKS
         while self.layers and WIDE * beam < len(self.vectors):
-            found, similar = self._search(queries[sample], beam)
-            hits = (similar >= least).sum(axis=1)
-            near = np.where(hits == beam, nearest, np.minimum((similar >= bound).sum(axis=1), nearest))
-            links = np.where(hits == beam, truth.sum(axis=1), hits)
-            if links.sum() >= RECALL * truth.sum() and near.sum() >= RECALL * nearest * len(sample):
+            hits = (self._search(sample, beam)[1] >= least).sum(axis=1)
+            if np.where(hits == beam, truth, hits).sum() >= RECALL * truth.sum():
                 break
             beam *= 2
         for first in range(0, len(queries), QUERIES_AT_ONCE):
