@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm.hashing import BYTE_CODES, blocks, mix, sequence_hashes, text_bytes, word_hashes, words
-from storelens.llm.rows import row_key
-from storelens.session import ship_package, stage_table
+from storelens.llm.rows import mark_likely_rows, row_key
+from storelens.session import drop_staged, ship_package, stage_table
 
 SHARD_BYTES = 2_000_000
 COMMON_PLACES = 10_000  # a key with more places is too common for one index
@@ -314,7 +314,7 @@ def _repeated_common_windows(texts: DataFrame, common: DataFrame, what: Passages
 
     place = F.struct(F.coalesce("row.doc_id", F.lit(LAST_ID)).alias("doc_id"), "row.text_hash", "start")
     windows = stage_table(
-        texts.join(common.hint("shuffle_hash"), "row")
+        mark_likely_rows(texts, common).where("likely").drop("likely").join(common, "row")
         .mapInArrow(hashed, "row struct<doc_id: bigint, text_hash: bigint>, start int, key long, check long")
         .withColumn("place", place),
         "common-windows",
@@ -339,6 +339,7 @@ def without_repeated_passages(documents: DataFrame, what: Passages) -> DataFrame
     firsts = named.groupBy("md5").agg(F.min(place).alias("first_id"), F.max(place).alias("last_id")).where("last_id > first_id")
     copies = named.join(firsts, "md5").where(place > F.col("first_id")).select("row").distinct()
     marked = stage_table(copies.withColumn("is_copy", F.lit(True)), "copies")
+    drop_staged(named)
 
     keyed = texts.join(marked, "row", "left_anti").mapInArrow(_keys(what), f"{row}, start int, count int, key long, places byte")
     shared = keyed.groupBy("key").agg(F.sum("places").alias("places")).where("places > 1")
@@ -355,8 +356,9 @@ def without_repeated_passages(documents: DataFrame, what: Passages) -> DataFrame
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _merge(_cut(what)(batches))
 
+    held = wanted.where(F.size("wanted") > 0).select("row", "wanted")
     found = (
-        texts.join(wanted.where(F.size("wanted") > 0).select("row", "wanted").hint("shuffle_hash"), "row")
+        mark_likely_rows(texts, held).where("likely").drop("likely").join(held, "row")
         .mapInArrow(cut, f"key long, {row}, start int, segment binary")
         .repartition("key")
         .sortWithinPartitions("key")
@@ -365,9 +367,10 @@ def without_repeated_passages(documents: DataFrame, what: Passages) -> DataFrame
     if not common.isEmpty():
         found = found.union(_repeated_common_windows(texts, common, what))
     spans = stage_table(found.groupBy("row").agg(F.collect_list(F.struct("start", "count")).alias("spans")), "repeated-passages")
+    drop_staged(wanted)
     judged = spans.join(marked, "row", "full")
     return (
-        texts.join(judged.hint("shuffle_hash"), "row", "left")
+        texts.join(judged, "row", "left")
         .select("row", "text", "spans", F.coalesce("is_copy", F.lit(False)).alias("is_copy"))
         .mapInArrow(
             _strip(what), "doc_id long, n_symbols long, n_removed long, n_spans long, kept_sha256 string, kept binary"
