@@ -27,12 +27,13 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut lines that repeat an earlier line; a document that loses all its words goes."""
-    cut = without_repeated_lines(docs)
+    before = "removed_lines before"  # a column that the documents have under the name of the count
+    cut = without_repeated_lines(docs.withColumnRenamed("removed_lines", before))
     cut = cut.where("removed_lines = 0 or text rlike '[^ \\\\t-\\\\r]'")
     if "n_chars" in docs.columns:
         changed = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
         cut = cut.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+    return cut.drop("removed_lines").withColumnRenamed(before, "removed_lines").select(*docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
