@@ -12,7 +12,7 @@ import pytest
 
 from storelens.llm import passages
 from storelens.llm.substring_index import REPEATED_WORDS, WaveletMatrix, without_repeated_word_runs
-from storelens.llm.suffix_array import REPEATED_BYTES, without_repeated_substrings
+from storelens.llm.suffix_array import REPEATED_BYTES, maximal_repeats, without_repeated_substrings
 
 SCHEMA = "doc_id long, text string, start int, row string"
 
@@ -94,3 +94,35 @@ def test_wavelet_matrix_counts():
     for end in (0, 1, 63, 64, 999, 1000):
         counts = matrix.count(np.arange(37), np.full(37, end))
         assert counts.tolist() == np.bincount(symbols[:end], minlength=37).tolist()
+
+
+@pytest.mark.parametrize("window", [3, 8, 11])
+def test_maximal_repeats_with_all_occurrences(window):
+    draw = random.Random(window)
+    for _ in range(40):
+        texts = [bytes(draw.choices(b"ab\0", k=draw.randrange(window, 50))) for _ in range(draw.randrange(1, 7))]
+        places = [(i, k) for i, text in enumerate(texts) for k in range(len(text) - window + 1)]
+        found = maximal_repeats(texts, window)
+        groups = {}
+        for length, first, last in zip(found.length, found.first, found.last, strict=True):
+            where = {places[p] for p in found.places[first:last]}
+            assert len({texts[i][k : k + length] for i, k in where}) == 1 and len(where) == last - first
+            i, k = min(where)
+            groups[texts[i][k : k + length]] = where
+        assert len(groups) == len(found.length)
+
+        occurrences = {}
+        for i, k in places:
+            for end in range(k + window, len(texts[i]) + 1):
+                occurrences.setdefault(texts[i][k:end], set()).add((i, k))
+
+        def differ(around):  # the end of a text differs from everything
+            return len(set(around)) > 1 or None in around
+
+        assert groups == {
+            string: where
+            for string, where in occurrences.items()
+            if len(where) > 1
+            and differ([texts[i][k - 1] if k else None for i, k in where])
+            and differ([texts[i][k + len(string)] if k + len(string) < len(texts[i]) else None for i, k in where])
+        }
