@@ -648,3 +648,79 @@ SELECT product_id, current_stock, reorder_point, lead_time_days, units_28d, lead
             ELSE CAST(floor(reorder_point - (current_stock - lead_demand)) + 1 AS BIGINT) END AS order_units
 FROM plan
 """
+
+BOUGHT_TOGETHER_SQL = f"""
+WITH {CLEAN_ORDERS_CTE},
+buyers AS (
+  SELECT DISTINCT customer_id, product_id FROM completed WHERE product_id IN (SELECT product_id FROM product_catalog)
+),
+sizes AS (SELECT product_id, count(*) AS n FROM buyers GROUP BY product_id),
+common AS (
+  SELECT a.product_id, b.product_id AS other_product_id, count(*) AS common_customers
+  FROM buyers a JOIN buyers b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id
+  GROUP BY ALL
+),
+scored AS (
+  SELECT c.*, common_customers / CAST(s.n + o.n - common_customers AS DOUBLE) AS similarity
+  FROM common c JOIN sizes s USING (product_id) JOIN sizes o ON o.product_id = c.other_product_id
+)
+SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, other_product_id) AS rank,
+       other_product_id, common_customers, similarity
+FROM scored QUALIFY rank <= 5
+"""
+
+SALES_CUBE_SQL = f"""
+WITH {CLEAN_ORDERS_CTE},
+lines AS (
+  SELECT strftime(order_date, '%Y-%m') AS month, region, segment, category, o.order_id, o.customer_id, o.revenue, quantity
+  FROM completed o LEFT JOIN customer_master c ON c.customer_id = o.customer_id
+  LEFT JOIN product_catalog p ON p.product_id = o.product_id
+)
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(region) = 0 THEN 'region' END,
+                 CASE WHEN grouping(segment) = 0 THEN 'segment' END, CASE WHEN grouping(category) = 0 THEN 'category' END),
+       month, region, segment, category, {_cents_sum('revenue')}, sum(quantity),
+       count(DISTINCT order_id), count(DISTINCT customer_id)
+FROM lines GROUP BY CUBE (month, region, segment, category) HAVING count(*) > 0
+"""
+
+PROFIT_BRIDGE_SQL = f"""
+WITH {CLEAN_ORDERS_CTE},
+amounts AS (
+  SELECT o.product_id, strftime(order_date, '%Y-%m') AS month, o.revenue,
+         {_round2('quantity * p.selling_price')} AS listed, {_round2('quantity * unit_price')} AS charged,
+         {_round2('quantity * p.cost')} AS cost
+  FROM completed o JOIN product_catalog p ON p.product_id = o.product_id
+),
+monthly AS (
+  SELECT product_id, month, {_cents_sum('listed')} AS listed, {_cents_sum('charged')} AS charged,
+         {_cents_sum('revenue')} AS revenue, {_cents_sum('cost')} AS cost,
+         count(*) FILTER (WHERE revenue < cost) AS orders_below_cost
+  FROM amounts GROUP BY product_id, month
+)
+SELECT product_id, month, listed, charged - listed, charged - revenue, revenue, cost, revenue - cost,
+       CASE WHEN revenue <> 0 THEN (revenue - cost) / revenue END, orders_below_cost
+FROM monthly
+"""
+
+REVENUE_RESTATEMENTS_SQL = f"""
+WITH {CLEAN_ORDERS_CTE},
+months AS (
+  SELECT date_trunc('month', order_date) AS month, {_cents_sum('revenue')} AS final FROM completed GROUP BY 1
+),
+reports AS (
+  SELECT month, final, CAST(unnest(generate_series(month + INTERVAL 1 MONTH, (
+    SELECT date_trunc('month', max(greatest(order_date, ingested_at))) + INTERVAL 1 MONTH FROM completed
+  ), INTERVAL 1 MONTH)) AS DATE) AS report_date
+  FROM months
+),
+known AS (
+  SELECT r.month, r.report_date, any_value(final) AS final, coalesce({_cents_sum('revenue')}, 0) AS revenue,
+         count(order_id) AS orders
+  FROM reports r LEFT JOIN completed o ON date_trunc('month', o.order_date) = r.month AND o.ingested_at < r.report_date
+  GROUP BY r.month, r.report_date
+)
+SELECT strftime(month, '%Y-%m'), report_date, revenue, orders,
+       revenue - lag(revenue) OVER (PARTITION BY month ORDER BY report_date),
+       CASE WHEN final <> 0 THEN revenue / final END
+FROM known
+"""

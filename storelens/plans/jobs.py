@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators import anomaly, cleaning, feed_quality, forecast, generate, kpis, reports, timeseries
+from storelens.operators import anomaly, cleaning, feed_quality, forecast, generate, kpis, reports, sales_analysis, timeseries
 from storelens.plans import etl
 from storelens.plans.incremental import IncrementalOrderLoad
 from storelens.session import checkpoint_root, full_path, ship_package, stage_table
@@ -229,6 +229,25 @@ def category_revenue_mix(spark, base_dir):
     return kpis.category_revenue_mix(_sales(spark, base_dir), _catalog(spark, base_dir))
 
 
+def bought_together(spark, base_dir):
+    # Read three times: for pairs of products, and for how many bought each product and by each customer.
+    buyers = stage_table(sales_analysis.product_buyers(_sales(spark, base_dir), _catalog(spark, base_dir)), "product-buyers")
+    return sales_analysis.bought_together(buyers)
+
+
+def sales_cube(spark, base_dir):
+    return sales_analysis.sales_cube(_sales(spark, base_dir), _customers(spark, base_dir), _catalog(spark, base_dir))
+
+
+def profit_bridge(spark, base_dir):
+    return sales_analysis.profit_bridge(_sales(spark, base_dir), _catalog(spark, base_dir))
+
+
+def revenue_restatements(spark, base_dir):
+    orders = cleaning.clean_orders(_feed(spark, base_dir), keep=("status", "ingested_at"))
+    return sales_analysis.revenue_restatements(orders)
+
+
 # ---------------------------------------------------------------- series
 
 

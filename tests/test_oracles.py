@@ -40,6 +40,10 @@ CASES = {
     "order_corrections": SQL.ORDER_CORRECTIONS_SQL,
     "feed_quality_alerts": SQL.FEED_QUALITY_ALERTS_SQL,
     "reorder_plan": SQL.REORDER_PLAN_SQL,
+    "bought_together": SQL.BOUGHT_TOGETHER_SQL,
+    "sales_cube": SQL.SALES_CUBE_SQL,
+    "profit_bridge": SQL.PROFIT_BRIDGE_SQL,
+    "revenue_restatements": SQL.REVENUE_RESTATEMENTS_SQL,
     "daily_revenue": SQL.DAILY_REVENUE_SQL,
     "daily_series": SQL.DAILY_SERIES_SQL,
     "lag_calendar_features": SQL.LAG_CALENDAR_FEATURES_SQL,
