@@ -15,6 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.functions.money import cents_to_money, to_cents
 from storelens.operators import anomaly, cleaning, feed_quality, forecast, generate, kpis, reports, sales_analysis, timeseries
 from storelens.plans import etl
 from storelens.plans.incremental import IncrementalOrderLoad
@@ -322,6 +323,14 @@ def recent_anomalies(spark, base_dir):
     return reports.recent_anomalies(anomaly.detect_anomalies(_series(spark, base_dir)))
 
 
+def anomaly_drivers(spark, base_dir):
+    # Revenue per product and day gives both the series to judge and the products behind its unusual days.
+    product_days = stage_table(timeseries.daily_revenue(_sales(spark, base_dir), ("product_id",)), "product-days")
+    total = product_days.groupBy("date").agg(cents_to_money(F.sum(to_cents(F.col("revenue")))).alias("revenue"))
+    days = stage_table(anomaly.detect_anomalies(timeseries.fill_daily_gaps(total)), "judged-days")
+    return sales_analysis.anomaly_drivers(days, product_days)
+
+
 # ---------------------------------------------------------------- forecasting
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from datetime import date, timedelta
 
-from storelens.operators.sales_analysis import bought_together, product_buyers, revenue_restatements, sales_cube
+from storelens.operators.sales_analysis import anomaly_drivers, bought_together, product_buyers, revenue_restatements, sales_cube
+from storelens.plans import jobs
 
 from .conftest import rows
 
@@ -31,3 +33,29 @@ def test_without_completed_orders(spark):
     assert sales_cube(orders, customers, catalog).collect() == []
     assert revenue_restatements(orders).collect() == []
     assert bought_together(product_buyers(orders, catalog)).collect() == []
+
+
+def test_anomalous_days_beside_the_same_weekday_before(spark):
+    first, draw = date(2025, 1, 1), random.Random(9)
+    days = [first + timedelta(i) for i in range(40)]
+    flagged = [days[i] for i in (3, 10, 38)]
+    sold = {(d, p): draw.randrange(1, 9999) / 100 for d in days for p in (1, 2, 3) if draw.random() < 0.4}
+    expected = []
+    for day in flagged:
+        before = [day - timedelta(7 * k) for k in range(1, 5) if day - timedelta(7 * k) >= first]
+        for p in (1, 2, 3):
+            if any((d, p) in sold for d in [day, *before]):
+                usual = round(sum(sold.get((d, p), 0) for d in before), 2) / len(before) if before else None
+                expected.append((day, p, sold.get((day, p), 0.0), usual))
+    judged = spark.createDataFrame([(d, d in flagged) for d in days], "date date, anomaly boolean")
+    sales = spark.createDataFrame([(*k, v) for k, v in sold.items()], "date date, product_id long, revenue double")
+    assert rows(anomaly_drivers(judged, sales)) == sorted(expected, key=repr)
+    assert rows(anomaly_drivers(judged.where("not anomaly"), sales)) == []
+
+
+def test_drivers_add_up_to_the_anomalous_days(spark, sf_small):
+    anomalous = {r.date: r.revenue for r in jobs.detect_anomalies(spark, sf_small).where("anomaly").collect()}
+    total = {}
+    for r in jobs.anomaly_drivers(spark, sf_small).collect():
+        total[r.date] = round(total.get(r.date, 0) + r.revenue, 2)
+    assert anomalous and total == anomalous
