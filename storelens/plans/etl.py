@@ -245,8 +245,8 @@ def generate_raw_tables(
     inventory_df = generate.generate_inventory(product_df, seed)
     export_csv(customer_df, f"{base}/customer_master.csv")
     export_csv(product_df, f"{base}/product_catalog.csv")
-    export_csv(feed, f"{base}/order_feed.csv")
     export_csv(inventory_df, f"{base}/stock_snapshot.csv")
+    export_csv(feed, f"{base}/order_feed.csv")  # last, since its presence says that all are there
 
 
 def run_pipeline(
@@ -257,10 +257,11 @@ def run_pipeline(
     model_store: str,
     settings: ForestSettings = ForestSettings(),
     seed: int = generate.SEED,
+    **sizes: int,
 ) -> DataFrame:
     """Generate raw CSV tables when the order feed is missing, then load and retrain.
 
-    Existing raw tables are never regenerated. Returns the retrained
+    ``sizes`` are the row counts that ``generate_raw_tables`` takes. Existing raw tables are never regenerated. Returns the retrained
     forecaster's split sizes and holdout metrics.
     """
     from storelens.sources.raw import read_raw_tables
@@ -269,6 +270,6 @@ def run_pipeline(
     try:
         spark.read.option("header", True).csv(feed_path).schema
     except AnalysisException:
-        generate_raw_tables(spark, raw_dir, seed)
+        generate_raw_tables(spark, raw_dir, seed, **sizes)
     raw = RawTables.from_dict(read_raw_tables(spark, raw_dir, fmt="csv"))
     return refresh_and_retrain(store, raw, export_path, model_store, settings)

@@ -499,6 +499,14 @@ def refresh_and_retrain(spark, base_dir):
     return _load(spark, base_dir, lambda store, raw: etl.refresh_and_retrain(store, raw, export, model))
 
 
+def first_run(spark, base_dir, **sizes: int):
+    """Generate raw CSV tables in the folder if it has no orders, then load, publish and train; rows per table."""
+    prepare(spark)
+    store, export = _store(spark, base_dir), workspace(spark, base_dir, "exports", "orders_clean")
+    etl.run_pipeline(spark, base_dir, store, export, _model_store(spark, base_dir), **sizes)
+    return etl.published_counts(store)
+
+
 def dashboard_refresh(spark, base_dir):
     store = _published(spark, base_dir)
     reports_store = TableStore(spark, workspace(spark, base_dir, "reports"))
