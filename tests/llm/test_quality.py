@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from storelens.llm.quality import good_documents, kth_largest, score_quality
+from storelens.llm.quality import best_cut, good_documents, kth_largest, score_quality
 
 SCHEMA = "doc_id long, text string, log_weight string, kept int"
 
@@ -37,6 +38,29 @@ def test_held_out_accuracy(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, keep in result.items() if keep}
 
 
+def test_toxic_documents_go(spark):
+    """Insults made up for this test, in several forms, each in a few documents."""
+    texts, labels = made_up(1000)
+    draw = random.Random(4)
+    toxic = set(range(3, 1000, 7))
+    texts = [
+        (i, " ".join([text, draw.choice(["grumbolt", "vexwort"]) + draw.choice(["", "s", "ish"])]) if i in toxic else text, x, n)
+        for i, text, x, n in texts
+    ]
+    labels = [(i, good, int(i in toxic)) for i, good in labels] + [(None, 1, 1), (1, None, None)]
+    documents = spark.createDataFrame(texts, SCHEMA)
+    result = score_quality(documents, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    result = {r.doc_id: r.kept for r in result.collect()}
+    assert not any(result[i] for i in toxic)
+    clean = [i for i in result if i not in toxic and i % 5]
+    assert sum(result[i] for i in clean) >= 0.99 * len(clean)
+
+
+def test_equal_scores_stay_together():
+    scores, good = np.array([0.0] * 9 + [1.0]), np.array([False] * 4 + [True] * 6)
+    assert best_cut(scores, good) < 0
+
+
 def test_odd_rows(spark):
     documents = spark.createDataFrame(
         [(1, None, "a", 1), (2, "", "a", 1), (3, "a b", "a", 1), (3, "a b", "a", 1), (None, "c " * 50_000, "a", 1)], SCHEMA
