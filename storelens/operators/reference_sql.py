@@ -669,6 +669,22 @@ SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY similarit
 FROM scored QUALIFY rank <= 5
 """
 
+PRODUCT_RECOMMENDATIONS_SQL = f"""
+WITH {CLEAN_ORDERS_CTE},
+together AS ({BOUGHT_TOGETHER_SQL}),
+bought AS (SELECT DISTINCT customer_id, product_id FROM completed),
+offers AS (
+  SELECT b.customer_id, t.other_product_id AS product_id, max(t.similarity) AS score,
+         first(t.product_id ORDER BY t.similarity DESC, t.product_id) AS because_product_id
+  FROM bought b JOIN together t USING (product_id)
+  WHERE NOT EXISTS (FROM bought o WHERE o.customer_id = b.customer_id AND o.product_id = t.other_product_id)
+  GROUP BY ALL
+)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS rank,
+       product_id, because_product_id, score
+FROM offers QUALIFY rank <= 5
+"""
+
 SALES_CUBE_SQL = f"""
 WITH {CLEAN_ORDERS_CTE},
 lines AS (

@@ -236,6 +236,11 @@ def bought_together(spark, base_dir):
     return sales_analysis.bought_together(buyers)
 
 
+def product_recommendations(spark, base_dir):
+    buyers = stage_table(sales_analysis.product_buyers(_sales(spark, base_dir), _catalog(spark, base_dir)), "product-buyers")
+    return sales_analysis.product_recommendations(buyers, sales_analysis.bought_together(buyers))
+
+
 def sales_cube(spark, base_dir):
     return sales_analysis.sales_cube(_sales(spark, base_dir), _customers(spark, base_dir), _catalog(spark, base_dir))
 
@@ -375,6 +380,14 @@ def forecast_next_7_days(spark, base_dir):
     return forecast.forecast_next_days(model, series, checkpoint=True)
 
 
+def forecast_backtest(spark, base_dir):
+    """The seven-day forecast from every day of the test period, by a model that never saw it."""
+    series = _series(spark, base_dir)
+    split = timeseries.chronological_split(series)
+    model = forecast.fit_forecaster(split.filter(F.col("split") == "train"))
+    return forecast.backtest(model, series, split.filter(F.col("split") == "test"))
+
+
 def forecast_table(spark, base_dir):
     return reports.forecast_table(forecast_next_7_days(spark, base_dir))
 

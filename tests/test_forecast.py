@@ -4,9 +4,11 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from storelens.operators import forecast as FC
 from storelens.operators import timeseries as TS
+from storelens.plans import jobs
 
 SMALL = FC.ForestSettings(num_trees=10, max_depth=4)
 
@@ -81,6 +83,35 @@ def test_keyed_forecast_skips_short_series(spark):
     assert {r["k"] for r in out} == {"a"} and len(out) == 7
 
 
+def test_backtest_replays_forecasts_made_at_the_time(spark):
+    first = dt.date(2024, 1, 1)
+    data = [(first + dt.timedelta(days=i), float(100 + (i * 37) % 90)) for i in range(100)]
+    series = spark.createDataFrame(data, "date date, revenue double")
+    split = TS.chronological_split(series)
+    trained = FC.train_forecaster(split, SMALL)
+    got = {(r["start_date"], r["step"]): r for r in FC.backtest(trained.model, series, split.filter("split = 'test'")).collect()}
+    test = sorted(r["date"] for r in trained.holdout.collect())
+    assert sorted(got) == [(start, step) for start in test[:-6] for step in range(1, 8)]
+    revenue = dict(data)
+    for (start, step), row in got.items():
+        assert row["date"] == start + dt.timedelta(days=step - 1)
+        assert row["revenue"] == revenue[row["date"]] and row["naive_revenue"] == revenue[row["date"] - dt.timedelta(days=7)]
+    for start in (test[0], test[-7]):
+        then = FC.forecast_next_days(trained.model, series.filter(f"date < '{start}'")).collect()
+        assert [r["forecast_revenue"] for r in then] == [got[start, step]["forecast_revenue"] for step in range(1, 8)]
+    one_step = {r["date"]: max(0.0, r["prediction"]) for r in trained.holdout.collect()}
+    assert all(got[start, 1]["forecast_revenue"] == one_step[start] for start in test[:-6])
+
+
+def test_category_forecast_continues_every_series(spark, sf_small):
+    got = jobs.category_forecast(spark, sf_small).collect()
+    ends = {r["category"]: r["end"] for r in jobs.category_daily_series(spark, sf_small).groupBy("category").agg(F.max("date").alias("end")).collect()}
+    assert sorted((str(r["category"]), r["date"]) for r in got) == sorted(
+        (str(key), end + dt.timedelta(days=step)) for key, end in ends.items() for step in range(1, 8)
+    )
+    assert all(r["forecast_revenue"] >= 0 for r in got) and any(r["forecast_revenue"] > 0 for r in got)
+
+
 def test_large_forests_grow_in_parts(spark):
     split = TS.chronological_split(weekly_series(spark, 200))
     parts = FC.ForestSettings(num_trees=10, max_depth=4, nodes_at_once=128)

@@ -41,6 +41,7 @@ CASES = {
     "feed_quality_alerts": SQL.FEED_QUALITY_ALERTS_SQL,
     "reorder_plan": SQL.REORDER_PLAN_SQL,
     "bought_together": SQL.BOUGHT_TOGETHER_SQL,
+    "product_recommendations": SQL.PRODUCT_RECOMMENDATIONS_SQL,
     "sales_cube": SQL.SALES_CUBE_SQL,
     "profit_bridge": SQL.PROFIT_BRIDGE_SQL,
     "revenue_restatements": SQL.REVENUE_RESTATEMENTS_SQL,

@@ -5,7 +5,14 @@ from __future__ import annotations
 import random
 from datetime import date, timedelta
 
-from storelens.operators.sales_analysis import anomaly_drivers, bought_together, product_buyers, revenue_restatements, sales_cube
+from storelens.operators.sales_analysis import (
+    anomaly_drivers,
+    bought_together,
+    product_buyers,
+    product_recommendations,
+    revenue_restatements,
+    sales_cube,
+)
 from storelens.plans import jobs
 
 from .conftest import rows
@@ -32,7 +39,17 @@ def test_without_completed_orders(spark):
     customers = spark.createDataFrame([(1, "n", "s")], "customer_id long, region string, segment string")
     assert sales_cube(orders, customers, catalog).collect() == []
     assert revenue_restatements(orders).collect() == []
-    assert bought_together(product_buyers(orders, catalog)).collect() == []
+    buyers = product_buyers(orders, catalog)
+    assert bought_together(buyers).collect() == []
+    assert product_recommendations(buyers, bought_together(buyers)).collect() == []
+
+
+def test_recommended_products_are_new_to_the_customer(spark):
+    bought = [(1, 10), (1, 11), (2, 10), (2, 11), (2, 12), (3, 12), (3, 13), (4, 14)]
+    buyers = spark.createDataFrame(bought, "customer_id long, product_id long")
+    got = rows(product_recommendations(buyers, bought_together(buyers)))
+    # product 12 shares one of three buyers with both 10 and 11: the smaller id explains it
+    assert got == [(1, 1, 12, 10, 1 / 3), (2, 1, 13, 12, 1 / 2), (3, 1, 10, 12, 1 / 3), (3, 2, 11, 12, 1 / 3)]
 
 
 def test_anomalous_days_beside_the_same_weekday_before(spark):
