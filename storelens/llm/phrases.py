@@ -161,7 +161,9 @@ def _occurrences_of(frequent: DataFrame, occurrences: DataFrame) -> DataFrame:
     named = frequent.select("block", "index", "name")
     kept = occurrences.groupBy("block").cogroup(named.groupBy("block"))
     return stage_table(
-        kept.applyInArrow(_name_phrases, "block long, codes array<int>, names array<long>"), "phrase-places"
+        kept.applyInArrow(_name_phrases, "block long, codes array<int>, names array<long>"),
+        "phrase-places",
+        large_rows=True,
     )
 
 
@@ -216,7 +218,7 @@ def collocations(
     read = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
         _read_blocks, "block long, codes array<int>, terms array<struct<lang:string,word:string,count:long>>"
     )
-    texts = stage_table(read, "phrase-words")
+    texts = stage_table(read, "phrase-words", large_rows=True)
     words = texts.select("block", F.posexplode("terms").alias("index", "term")).select(
         "block", (F.col("index") + 1).alias("index"), "term.*"
     )

@@ -102,20 +102,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 _STAGED: dict[int, tuple[DataFrame, str]] = {}
 
 
-def stage_table(df: DataFrame, name: str) -> DataFrame:
+# Parquet's writer looks at its memory only every hundred rows, and a reader takes up to a row
+# group at once. With rows of megabytes both need a look at every row.
+LARGE_ROWS = {
+    "parquet.block.size": 16 << 20,
+    "parquet.block.size.row.check.min": 1,
+    "parquet.page.size.row.check.min": 1,
+}
+
+
+def stage_table(df: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
     """Write a result to the shared folder as Parquet and return a read of it.
 
     This cuts the lineage, survives lost executors and gives later joins the
     table's true size. The folder is new and goes with ``drop_staged`` or when
     the application ends; the write's shuffle files, which nothing reads again,
-    go at once.
+    go at once. With ``large_rows``, for rows of megabytes, a task holds a few
+    of them at a time when it writes or reads the table.
     """
     spark = df.sparkSession
     folder = f"{checkpoint_root(spark)}/staged-{uuid.uuid4().hex}-{name}"
     before = spark.conf.get(CLEAN_SHUFFLES, None)
     spark.conf.set(CLEAN_SHUFFLES, "true")
     try:
-        df.write.parquet(folder)
+        df.write.options(**(LARGE_ROWS if large_rows else {})).parquet(folder)
     finally:
         spark.conf.unset(CLEAN_SHUFFLES) if before is None else spark.conf.set(CLEAN_SHUFFLES, before)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)

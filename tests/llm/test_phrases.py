@@ -2,8 +2,10 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
+from storelens import session
 from storelens.llm import phrases
 from storelens.llm.phrases import collocations
 
@@ -60,3 +62,25 @@ def test_phrases_equal_a_count_of_every_phrase(spark, monkeypatch, max_words, mi
 
 def test_no_documents_have_no_phrases(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_a_task_holds_few_blocks_of_text_at_a_time(spark, monkeypatch):
+    monkeypatch.setitem(session.LARGE_ROWS, "parquet.block.size", 20_000)
+    draw, groups, stage_table = random.Random(1), {}, phrases.stage_table
+
+    def staged(df, name, **options):
+        table = stage_table(df, name, **options)
+        files = [pq.ParquetFile(file.removeprefix("file://")).metadata for file in table.inputFiles()]
+        groups.setdefault(name, [file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)])
+        return table
+
+    monkeypatch.setattr(phrases, "stage_table", staged)
+    texts = [" ".join(str(draw.randrange(500)) for _ in range(5000)) for _ in range(30)]
+    documents = spark.createDataFrame([(text, "en") for text in texts], "text string, lang string").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")  # a block for each text
+    try:
+        collocations(documents, max_words=2).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for name in ("phrase-words", "phrase-places"):
+        assert sum(groups[name]) == 30 and max(groups[name]) <= 3
