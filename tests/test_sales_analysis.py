@@ -33,6 +33,13 @@ def test_buyers_of_many_products_are_counted_in_slices(spark):
         assert rows(bought_together(df, per_slice=per_slice)) == sorted(expected, key=repr)
 
 
+def test_pairs_of_products_are_not_joined_again_once_counted(spark):
+    buyers = spark.createDataFrame([(1, 1), (1, 2)], "customer_id long, product_id long")
+    plan = bought_together(buyers)._jdf.queryExecution().optimizedPlan().toString()
+    above_pairs = plan[: plan.index("Aggregate [product_id")]
+    assert "Window" in above_pairs and "Join" not in above_pairs
+
+
 def test_without_completed_orders(spark):
     orders = spark.createDataFrame([], ORDERS + ", ingested_at timestamp_ntz")
     catalog = spark.createDataFrame([(1, "a")], "product_id long, category string")
