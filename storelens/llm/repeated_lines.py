@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm.hashing import LOWER_ASCII, blocks, inverse_powers, mix, powers, text_bytes, word_hashes, words
-from storelens.llm.rows import mark_likely_rows, row_key
+from storelens.llm.rows import join_likely, mark_likely_rows, row_key
 from storelens.session import drop_staged, ship_package, stage_table
 
 MIN_WORDS = 5
@@ -172,10 +172,10 @@ def _near_earlier_lines(texts: DataFrame, different: DataFrame) -> DataFrame:
     # two lines that are both one word longer than what they share are two edits apart
     shared = halves.groupBy("shared").agg(F.count("*").alias("n"), F.min("half").alias("least")).where("n > 1 and least < 2")
     shared = stage_table(shared.select("shared"), "shared-halves")
-    wanted = halves.join(shared, "shared").groupBy("row").agg(F.collect_list(F.struct("line", "half")).alias("wanted"))
+    wanted = join_likely(halves, shared, "shared").groupBy("row").agg(F.collect_list(F.struct("line", "half")).alias("wanted"))
     wanted = stage_table(wanted, "close-lines")
     near = stage_table(
-        mark_likely_rows(texts, wanted).where("likely").join(wanted, "row")
+        join_likely(texts, wanted, "row")
         .mapInArrow(_variants, "doc_id long, line int, key long, check long, kind byte, variant long, variant_check long")
         .withColumn("place", _place("doc_id"))
         .drop("doc_id", "line"),
@@ -185,10 +185,12 @@ def _near_earlier_lines(texts: DataFrame, different: DataFrame) -> DataFrame:
     same = ["variant", "variant_check"]
     earliest = [F.min(F.when(F.col("kind") == kind, F.col("place"))).alias(f"earliest_{kind}") for kind in range(3)]
     first = near.groupBy(*same).agg(F.count("*").alias("n"), *earliest).where("n > 1").drop("n")
+    first = stage_table(first, "shared-variants")
     other = F.when(F.col("kind") == WHOLE, F.col(f"earliest_{SHORTENED}"))
     other = other.when(F.col("kind") == SHORTENED, F.col(f"earliest_{WHOLE}")).otherwise(F.col(f"earliest_{REPLACED}"))
-    gone = stage_table(near.join(first, same).where(F.col("place") > other).select("key", "check").distinct(), "near-lines")
-    drop_staged(near)
+    later = join_likely(near, first, *same).where(F.col("place") > other)
+    gone = stage_table(later.select("key", "check").distinct(), "near-lines")
+    drop_staged(near, first)
     return gone
 
 
@@ -213,7 +215,7 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     gone = _near_earlier_lines(texts, different)
     copied = different.where("copies > 1").select(*same, F.struct("first.doc_id", "first.line").alias("first"))
     judged = stage_table(copied.join(gone.withColumn("near", F.lit(True)), same, "full"), "repeated-keys")
-    found = lines.drop("halves").join(judged, same).where(F.col("near") | (_place("row.doc_id") > F.col("first")))
+    found = join_likely(lines.drop("halves"), judged, *same).where(F.col("near") | (_place("row.doc_id") > F.col("first")))
     found = stage_table(found.groupBy("row").agg(F.array_sort(F.collect_set("line")).alias("lines")), "repeated-lines")
     drop_staged(lines, different, gone, judged)
     return found

@@ -19,16 +19,16 @@ def row_key(id_column: str = "doc_id", text_column: str = "text") -> Column:
     return F.struct(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_hash")).alias("row")
 
 
-def mark_likely_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """``table`` with a column ``likely``, which is false only where ``rows`` has no such ``row``.
+def mark_likely_rows(table: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
+    """``table`` with a column ``likely``, which is false only where ``rows`` has no such ``key`` (by default ``row``).
 
-    Texts that no row of the other table belongs to then need not be moved for
-    a join. The rows set the bits of a bitmap of fixed size, which every task
-    gets; a fuller bitmap holds back fewer texts.
+    What no row of the other table belongs to then need not be moved for a
+    join. The rows set the bits of a bitmap of fixed size, which every task
+    gets; a fuller bitmap holds back fewer rows.
     """
 
     def bit() -> Column:
-        return F.pmod(F.xxhash64("row"), F.lit(FILTER_BITS)) + 1
+        return F.pmod(F.xxhash64(*(key or ["row"])), F.lit(FILTER_BITS)) + 1
 
     bitmaps = rows.groupBy(F.bitmap_bucket_number(bit()).alias("bucket"))
     bitmaps = bitmaps.agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit())).alias("bitmap"))
@@ -37,3 +37,8 @@ def mark_likely_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
     is_set = F.getbit(F.conv(byte, 16, 10).cast("long"), (position % 8).cast("int")) == 1
     found = table.withColumn("bucket", F.bitmap_bucket_number(bit())).join(F.broadcast(bitmaps), "bucket", "left")
     return found.withColumn("likely", F.coalesce(is_set, F.lit(False))).drop("bucket", "bitmap")
+
+
+def join_likely(table: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
+    """The inner join of both tables; rows of ``table`` that surely find no match are not moved."""
+    return mark_likely_rows(table, rows, *key).where("likely").drop("likely").join(rows, list(key))
