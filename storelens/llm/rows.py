@@ -30,13 +30,13 @@ def mark_likely_rows(table: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
     def bit() -> Column:
         return F.pmod(F.xxhash64(*(key or ["row"])), F.lit(FILTER_BITS)) + 1
 
-    bitmaps = rows.groupBy(F.bitmap_bucket_number(bit()).alias("bucket"))
-    bitmaps = bitmaps.agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit())).alias("bitmap"))
+    bitmaps = rows.groupBy(F.bitmap_bucket_number(bit()).alias("_bucket"))
+    bitmaps = bitmaps.agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit())).alias("_bitmap"))
     position = F.bitmap_bit_position(bit())
-    byte = F.hex(F.substring("bitmap", (F.floor(position / 8) + 1).cast("int"), F.lit(1)))
+    byte = F.hex(F.substring("_bitmap", (F.floor(position / 8) + 1).cast("int"), F.lit(1)))
     is_set = F.getbit(F.conv(byte, 16, 10).cast("long"), (position % 8).cast("int")) == 1
-    found = table.withColumn("bucket", F.bitmap_bucket_number(bit())).join(F.broadcast(bitmaps), "bucket", "left")
-    return found.withColumn("likely", F.coalesce(is_set, F.lit(False))).drop("bucket", "bitmap")
+    found = table.withColumn("_bucket", F.bitmap_bucket_number(bit())).join(F.broadcast(bitmaps), "_bucket", "left")
+    return found.withColumn("likely", F.coalesce(is_set, F.lit(False))).drop("_bucket", "_bitmap")
 
 
 def join_likely(table: DataFrame, rows: DataFrame, *key: str) -> DataFrame:

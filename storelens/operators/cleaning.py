@@ -14,9 +14,10 @@ The order feed arrives with text dates and numbers, repeated order ids
 
 Keep-first is planned to survive skew: it is one aggregate per order id that
 Spark combines map-side before the shuffle, so a hot or NULL order id
-arrives as one row per task. The reject report, which must keep every row,
-joins the feed back to its first sequence numbers on ``(order_id, feed_seq)``,
-a nearly unique key.
+arrives as one row per task. Loads that keep every column shuffle only orders
+with several records (``keep_first_in_place``). The reject report, which must
+keep every row, joins the feed back to its first sequence numbers on
+``(order_id, feed_seq)``, a nearly unique key.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.money import round_half_even
 from storelens.functions.parsing import as_number, as_timestamp
+from storelens.llm.rows import mark_likely_rows
 
 ORDER_KEY = "order_id"
 SEQUENCE = "feed_seq"
@@ -128,6 +130,20 @@ def dedup_keep_first(df: DataFrame, key: str = ORDER_KEY, order_by: str = SEQUEN
     return kept.select(*[c for c in df.columns if c != _ORDINAL])
 
 
+def keep_first_in_place(df: DataFrame, key: str = ORDER_KEY, order_by: str = SEQUENCE) -> DataFrame:
+    """The rows of ``dedup_keep_first`` for wide tables in which most keys have one record.
+
+    Counting the records of each key moves keys alone. Rows whose key surely
+    has no other record then pass through, neither sorted nor shuffled; only
+    the rest is deduplicated. The input is read once more for that.
+    """
+    df, seq = _with_arrival(df, order_by)
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_records")).where("_records > 1")
+    marked = mark_likely_rows(df, repeated, key)
+    firsts = dedup_keep_first(marked.where("likely").drop("likely"), key, seq)
+    return marked.where("not likely").drop("likely", _ORDINAL).unionByName(firsts)
+
+
 def coerce_dates(feed: DataFrame) -> DataFrame:
     """Raw and parsed order date of every feed row; nothing is dropped."""
     return feed.select(

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storelens.operators.cleaning import dedup_keep_first, validate_and_price
+from storelens.operators.cleaning import keep_first_in_place, validate_and_price
 from storelens.session import drop_staged, stage_table
 from storelens.sources.published import (
     CLEAN_ORDERS_SCHEMA,
@@ -110,11 +110,13 @@ class IncrementalOrderLoad:
         self, records: DataFrame, days: dict[str, int] | None = None, batch: int = -1, part: str | None = None
     ) -> None:
         head = self._head()
-        firsts = dedup_keep_first(records.where(F.col("order_id").isNotNull()))
-        # The decided ids are looked through with the batch's ids, which Spark broadcasts when they are small.
-        decided = self.store.read_parts(DECIDED, head["decided"], _DECIDED_SCHEMA)
-        seen = decided.join(firsts.select("order_id"), "order_id", "left_semi")
-        new = stage_table(firsts.join(seen, "order_id", "left_anti"), "first-records")
+        firsts = keep_first_in_place(records.where(F.col("order_id").isNotNull()))
+        if head["decided"]:
+            # The decided ids are looked through with the batch's ids, which Spark broadcasts when they are small.
+            decided = self.store.read_parts(DECIDED, head["decided"], _DECIDED_SCHEMA)
+            seen = decided.join(records.select("order_id"), "order_id", "left_semi")
+            firsts = firsts.join(seen, "order_id", "left_anti")
+        new = stage_table(firsts, "first-records")
         accepted = with_month(validate_and_price(new).select(*CLEAN_ORDERS_SCHEMA.names))
         orders_part = self.store.write_part(ORDERS, accepted, **ORDERS_LAYOUT, part=part)
         decided_part = self.store.write_part(DECIDED, new.select("order_id"), part=part)

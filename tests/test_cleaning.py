@@ -74,6 +74,17 @@ def test_null_order_ids_form_one_group(spark):
     assert [r["feed_seq"] for r in kept] == [1]
 
 
+def test_keep_first_in_place_keeps_the_same_rows_and_moves_only_repeated_orders(spark):
+    ids = [None, None, *range(500), 3, 3, 7]
+    records = [(oid, 1, 1, "2025-01-01", "1", "10", "0", "Completed", 1000 - i) for i, oid in enumerate(ids)]
+    df = feed(spark, [*records, records[-1]])
+    kept = C.keep_first_in_place(df)
+    assert kept.columns == df.columns and rows(kept) == rows(C.dedup_keep_first(df))
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    wide = [line for line in plan.splitlines() if "Aggregate" in line and "min(struct" in line]
+    assert len(wide) == 1 and "Union" in plan
+
+
 def test_rejects_and_clean_account_for_every_row(spark, odd_dir):
     raw = read_order_feed(spark, f"{odd_dir}/order_feed.parquet")
     clean = C.clean_orders(raw)
