@@ -18,7 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from storelens.operators import generate, kpis, reports
 from storelens.operators.anomaly import detect_anomalies
-from storelens.operators.cleaning import clean_customers, clean_orders
+from storelens.operators.cleaning import clean_customers, keep_first_in_place, validate_and_price
 from storelens.operators.forecast import (
     ForestSettings,
     forecast_next_days,
@@ -27,7 +27,7 @@ from storelens.operators.forecast import (
     train_forecaster,
 )
 from storelens.operators.timeseries import chronological_split, daily_series
-from storelens.session import checkpointed
+from storelens.session import checkpointed, drop_staged, stage_table
 from storelens.sources.published import (
     CUSTOMERS,
     INVENTORY,
@@ -67,7 +67,10 @@ def publish_tables(store: TableStore, raw: RawTables) -> DataFrame:
     arrive, orphans included. Returns one row per published month partition
     with its row count, read back from the published orders.
     """
-    publish_orders(store, clean_orders(raw.order_feed))
+    # Range partitioning reads its input twice, so first records are told apart once and written.
+    firsts = stage_table(keep_first_in_place(raw.order_feed), "first-records")
+    publish_orders(store, validate_and_price(firsts))
+    drop_staged(firsts)
     store.publish(CUSTOMERS, clean_customers(raw.customer_master))
     store.publish(PRODUCTS, raw.product_catalog)
     store.publish(INVENTORY, raw.stock_snapshot)

@@ -188,3 +188,24 @@ def test_large_csv_files_are_split_unless_fields_hold_line_breaks(spark, scratch
         assert sorted(row["count"] > 2 for row in tasks.collect()) == [False, True, True]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_orders_are_told_apart_before_they_are_published(spark, scratch, monkeypatch):
+    from storelens.operators.cleaning import clean_orders
+    from storelens.plans import etl
+    from storelens.sources.published import publish_orders, read_published_orders
+    from storelens.sources.raw import read_raw_tables
+
+    etl.generate_raw_tables(spark, scratch, customers=20, products=5, orders=300, duplicates=10)
+    raw = etl.RawTables.from_dict(read_raw_tables(spark, scratch, fmt="csv"))
+    plans = []
+
+    def publish(store, clean):
+        plans.append(clean._jdf.queryExecution().optimizedPlan().toString())
+        return publish_orders(store, clean)
+
+    monkeypatch.setattr(etl, "publish_orders", publish)
+    store = TableStore(spark, f"{scratch}/published")
+    etl.publish_tables(store, raw)
+    assert "Aggregate" not in plans[0]
+    assert rows(read_published_orders(store)) == rows(clean_orders(raw.order_feed))
