@@ -237,7 +237,7 @@ def generate_raw_tables(
     base = raw_dir.rstrip("/")
     customer_df = generate.generate_customers(spark, customers, seed)
     product_df = checkpointed(generate.generate_products(spark, products, seed))
-    order_df = checkpointed(generate.generate_orders(product_df, orders, customers, seed))
+    order_df = stage_table(generate.generate_orders(product_df, orders, customers, seed), "generated-orders")
     copies = generate.noise_copies(order_df, duplicates, seed)
     feed = order_df.withColumn("feed_seq", F.col("order_id")).unionByName(
         copies.withColumn("feed_seq", F.lit(orders) + F.col("_pick_rank")).drop("_pick_rank")
@@ -250,6 +250,7 @@ def generate_raw_tables(
     export_csv(product_df, f"{base}/product_catalog.csv")
     export_csv(inventory_df, f"{base}/stock_snapshot.csv")
     export_csv(feed, f"{base}/order_feed.csv")  # last, since its presence says that all are there
+    drop_staged(order_df)
 
 
 def run_pipeline(

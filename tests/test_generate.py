@@ -6,6 +6,9 @@ import math
 from pyspark.sql import functions as F
 
 from storelens.operators import generate as G
+from storelens.plans import etl
+from storelens.session import checkpointed
+from storelens.sources.raw import read_raw_tables
 from tests.conftest import rows
 
 
@@ -62,3 +65,11 @@ def test_noise_adds_exactly_k_copies(spark):
     assert twice == 80
     assert noisy.filter(F.col("region_hint").isNotNull()).count() == 0
     assert rows(noisy.dropDuplicates()) == rows(base.withColumn("region_hint", F.lit(None).cast("string")))
+
+
+def test_generated_orders_are_not_checkpointed(spark, scratch, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(etl, "checkpointed", lambda df: sizes.append(df.count()) or checkpointed(df))
+    etl.generate_raw_tables(spark, scratch, customers=20, products=5, orders=300, duplicates=10)
+    assert sizes == [5]
+    assert read_raw_tables(spark, scratch, fmt="csv")["order_feed"].count() == 310
