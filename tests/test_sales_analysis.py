@@ -40,6 +40,32 @@ def test_pairs_of_products_are_not_joined_again_once_counted(spark):
     assert "Window" in above_pairs and "Join" not in above_pairs
 
 
+def test_buyers_of_a_popular_product_are_dealt_to_several_tasks(spark):
+    draw = random.Random(6)
+    bought = {(c, 0) for c in range(60)} | {(draw.randrange(60), draw.randrange(1, 30)) for _ in range(400)}
+    df = spark.createDataFrame(sorted(bought), "customer_id long, product_id long")
+    assert rows(bought_together(df, per_task=9, per_slice=4)) == rows(bought_together(df))
+
+
+def most_shuffled_rows(plan) -> int:
+    """The most rows that one shuffle of an executed plan has written."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return most_shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return most_shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = [most_shuffled_rows(children.apply(i)) for i in range(children.size())]
+    return max([written.get().value() if written.isDefined() else 0, *below])
+
+
+def test_pairs_of_products_are_not_shuffled(spark):
+    bought = [(c, p) for c in range(10) for p in range(100)]
+    together = bought_together(spark.createDataFrame(bought, "customer_id long, product_id long"))
+    assert len(together.collect()) == 500
+    assert 0 < most_shuffled_rows(together._jdf.queryExecution().executedPlan()) <= len(bought)
+
+
 def test_without_completed_orders(spark):
     orders = spark.createDataFrame([], ORDERS + ", ingested_at timestamp_ntz")
     catalog = spark.createDataFrame([(1, "a")], "product_id long, category string")
