@@ -121,3 +121,8 @@ def test_large_forests_grow_in_parts(spark):
     test = split.filter("split = 'test'").orderBy("date")
     first, second = ([r["prediction"] for r in FC.predict(m, test).orderBy("date").collect()] for m in (model, again))
     assert first == second and max(first) > min(first) > 0
+
+
+def test_large_training_sets_have_few_partitions():
+    rows = (500, 75_000, 1_000_000, 10_000_000)
+    assert [FC.training_partitions(FC.ForestSettings(), n) for n in rows] == [4, 8, 12, 20]
